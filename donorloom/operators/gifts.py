@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import RunSettings, TenantSettings
@@ -10,6 +10,7 @@ from ..functions.dates import fiscal_year, is_real_date
 from ..functions.text import GIFT_SENTINELS, nullify, strip_one_float_suffix
 from ..schemas import CLEAN_GIFT, RAW_GIFT
 from .conform import add_missing_columns, normalize_headers, nullify_sentinels
+from .ranking import row_number_within
 from .filters import (keep_complete_gifts, keep_latest, latest_version_order, resolve_gift_id,
                       synthetic_gift_id)
 
@@ -106,10 +107,15 @@ def gift_sequence_order() -> list[Column]:
             F.col("gift_bronze_sk").asc()]
 
 
-def donor_gift_number(gifts: DataFrame) -> DataFrame:
-    """``gift_number``: 1-based position of each gift in its donor's history."""
-    w = Window.partitionBy("client", "donor_id").orderBy(*gift_sequence_order())
-    return gifts.withColumn("gift_number", F.row_number().over(w).cast("int"))
+def donor_gift_number(gifts: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``gift_number``: 1-based position of each gift in its donor's history.
+
+    House accounts can hold a large share of all gifts, so the numbering is
+    balanced over tasks (:func:`row_number_within`) instead of a window that
+    would give each donor a single task.
+    """
+    out = row_number_within(gifts, ["client", "donor_id"], gift_sequence_order(), "gift_number", partitions)
+    return out.withColumn("gift_number", F.col("gift_number").cast("int"))
 
 
 def flag_tracked_campaign(gifts: DataFrame, raw_codes: DataFrame) -> DataFrame:
