@@ -92,3 +92,31 @@ KNOWN_TENANTS: Mapping[str, TenantSettings] = {
 # update and delete marks) is that of 2025-01-01 00:00 UTC.
 DEFAULT_RUN = RunSettings(run_ts=utc(2026, 1, 1), tenants=KNOWN_TENANTS)
 DEFAULT_MARK = utc(2025, 1, 1)
+
+
+# Example tenant rules for the rule-driven steps (suppressions, gift bands,
+# white-mail codes).  Tenants configure their own; these illustrate the shape:
+# bluefen suppresses its house donor account from reporting, every tenant
+# bands gifts by amount, and code-less gifts of a known campaign get a
+# white-mail code of that campaign.
+GIFT_BANDS = (("Under 25", float("-inf")), ("25-99", 25.0), ("100-999", 100.0), ("1000-9999", 1000.0),
+              ("10000+", 10000.0))
+
+
+def _house_account() -> Column:
+    return F.col("donor_id") == F.lit("1000")
+
+
+def _white_mail_code() -> Column:
+    return F.when(F.col("campaign_code").isNotNull(), F.concat(F.col("campaign_code"), F.lit("WHITXXX")))
+
+
+EXAMPLE_RULES_RUN = RunSettings(
+    run_ts=DEFAULT_RUN.run_ts,
+    tenants={
+        name: TenantSettings(name, first_month=t.first_month, gift_bands=GIFT_BANDS,
+                             white_mail=_white_mail_code,
+                             suppressions=(("house_account", _house_account),) if name == "bluefen" else ())
+        for name, t in KNOWN_TENANTS.items()
+    },
+)

@@ -13,15 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_MARK, DEFAULT_RUN
-from ..functions.dates import fiscal_year, parse_mail_date
+from ..config import DEFAULT_MARK, DEFAULT_RUN, EXAMPLE_RULES_RUN
+from ..functions import labels
+from ..functions.dates import fiscal_year
+from ..functions.dates import parse_mail_date as parse_mail_date_rule
+from ..functions.text import list_slot_code as list_slot_rule
 from ..functions.text import pad_source_code as pad_code_rule
+from ..functions.text import report_channel as report_channel_rule
 from ..functions.text import strip_float_zeros, strip_one_float_suffix
-from ..operators import conform, donors, filters, gifts
+from ..operators import attribution, codes, conform, donors, filters, gifts, incremental, quality, reports
+from ..schemas import RAW_GIFT, RESPONSE_CURVE
 from ..sources import tables
+from . import pipeline
 
 RUN = DEFAULT_RUN
 MARK = DEFAULT_MARK
+BANDED_RUN = EXAMPLE_RULES_RUN
 
 
 def _raw_gifts(spark: SparkSession, root: str) -> DataFrame:
@@ -129,3 +136,435 @@ def build_donor_table(spark: SparkSession, root: str) -> DataFrame:
 def donor_base(spark: SparkSession, root: str) -> DataFrame:
     """Distinct donor attribute combinations."""
     return donors.donor_base(_clean(spark, root))
+
+
+# ---- mailing plan ---------------------------------------------------------------------
+
+def _codes(spark: SparkSession, root: str) -> DataFrame:
+    return tables.load_source_codes(spark, root)
+
+
+def keep_dated_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Listed codes whose mail date parses to a fiscal year after 1900."""
+    out = filters.keep_dated_codes(_codes(spark, root), RUN.first_month("client"))
+    return out.select("client", F.col("SourceCode").alias("source_code"), "mail_date", "fy")
+
+
+def keep_coded_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Listed rows with both a campaign and a package code."""
+    return filters.keep_coded_rows(_codes(spark, root)).select("client", "SourceCode", "CampaignCode",
+                                                                "PackageCode", "Quantity")
+
+
+def rollup_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed code with the mailed quantity summed."""
+    out = codes.rollup_quantity(_codes(spark, root))
+    return out.select("client", F.col("SourceCode").alias("source_code"), F.col("Quantity").alias("quantity"),
+                      "rows")
+
+
+def synth_package_codes(spark: SparkSession, root: str) -> DataFrame:
+    """One synthetic code per campaign and package."""
+    out = codes.synth_package_codes(filters.keep_coded_rows(_codes(spark, root)))
+    return out.select("client", F.col("CampaignCode").alias("campaign_code"),
+                      F.col("PackageCode").alias("package_code"), F.col("SourceCode").alias("source_code"),
+                      F.col("Quantity").alias("quantity"))
+
+
+def synth_landing_codes(spark: SparkSession, root: str) -> DataFrame:
+    """One synthetic landing-page code per campaign."""
+    out = codes.synth_landing_codes(filters.keep_coded_rows(_codes(spark, root)))
+    return out.select("client", F.col("CampaignCode").alias("campaign_code"),
+                      F.col("PackageCode").alias("package_code"), F.col("SourceCode").alias("source_code"))
+
+
+def clean_listed_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Listed codes after the tenant code rules."""
+    return codes.clean_codes(_codes(spark, root))
+
+
+def parse_mail_date(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed mail dates of the listed codes."""
+    return _codes(spark, root).select("client", F.col("SourceCode").alias("source_code"),
+                                      F.col("MailDate").alias("mail_date_text"),
+                                      parse_mail_date_rule("MailDate").alias("mail_date"))
+
+
+def default_campaign_name(spark: SparkSession, root: str) -> DataFrame:
+    """Listed names, defaulted from fiscal year, month and package."""
+    return codes.default_campaign_name(_codes(spark, root), RUN).select(
+        "client", F.col("SourceCode").alias("source_code"), "campaign_name")
+
+
+def mail_date_features(spark: SparkSession, root: str) -> DataFrame:
+    """Mail date, its fiscal year and days to the tenant's latest gift."""
+    rng = gifts.gift_date_range(_clean(spark, root))
+    out = codes.mail_date_features(_codes(spark, root), rng, RUN)
+    return out.select("client", F.col("SourceCode").alias("source_code"), "mail_date_original", "fy",
+                      "days_to_latest_gift")
+
+
+def campaign_label(spark: SparkSession, root: str) -> DataFrame:
+    """``client_campaign`` labels of listed codes."""
+    df = codes.default_campaign_name(_codes(spark, root), RUN)
+    md = parse_mail_date_rule("MailDate")
+    df = df.withColumn("fy", fiscal_year(md, RUN.first_month("client")))
+    return df.select("client", F.col("SourceCode").alias("source_code"),
+                     labels.campaign_label(campaign_code="CampaignCode", source_code="SourceCode")
+                     .alias("client_campaign"))
+
+
+def curated_key(spark: SparkSession, root: str) -> DataFrame:
+    """Curated keys of the distinct listed codes."""
+    d = _codes(spark, root).select("client", F.col("SourceCode").alias("source_code")).distinct()
+    return d.withColumn("sc_key_curated", labels.listed_key())
+
+
+def tag_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Origin tag of each listed row."""
+    return codes.tag_origin(_codes(spark, root)).select("client", F.col("SourceCode").alias("source_code"),
+                                                         "source")
+
+
+def list_slot_code(spark: SparkSession, root: str) -> DataFrame:
+    """List-slot form of each listed code."""
+    return _codes(spark, root).select("client", F.col("SourceCode").alias("source_code"),
+                                      list_slot_rule("SourceCode", "CampaignCode").alias("slot_code"))
+
+
+def landing_package(spark: SparkSession, root: str) -> DataFrame:
+    """Upper-case listed codes with the landing package rule."""
+    df = _codes(spark, root).withColumn("raw_source_code", F.col("SourceCode"))
+    out = codes.landing_package(df)
+    return out.select("client", "raw_source_code", F.col("SourceCode").alias("source_code"),
+                      F.col("PackageCode").alias("package_code"))
+
+
+def report_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Report channel of each listed campaign."""
+    d = (_codes(spark, root).filter(F.col("CampaignCode").isNotNull())
+         .select("client", F.col("CampaignCode").alias("campaign_code")).distinct())
+    return d.withColumn("report_channel", report_channel_rule("campaign_code"))
+
+
+def fill_processed_at(spark: SparkSession, root: str) -> DataFrame:
+    """Processing times of listed rows, filled per tenant."""
+    out = conform.fill_processed_at(_codes(spark, root), RUN.run_ts)
+    return out.select("client", F.col("SourceCode").alias("source_code"), F.col("Quantity").alias("quantity"),
+                      "data_processed_at", "data_processed_at_og_sc")
+
+
+def source_code_key(spark: SparkSession, root: str) -> DataFrame:
+    """Dense zero-based keys of the listed codes per tenant."""
+    return codes.listed_code_keys(_codes(spark, root))
+
+
+def backfill_campaign_group(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent listed campaign group per campaign."""
+    return codes.backfill_campaign_group(_codes(spark, root))
+
+
+def unsourced_placeholders(spark: SparkSession, root: str) -> DataFrame:
+    """Unsourced placeholder codes per tenant and year."""
+    return codes.unsourced_placeholders(gifts.gift_date_range(_clean(spark, root)), RUN)
+
+
+def unmatched_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned gifts whose code is not listed."""
+    return codes.unmatched_codes(_clean(spark, root), _codes(spark, root)).select(
+        "gift_bronze_sk", "client", "source_code", "campaign_name", "gift_fy")
+
+
+def estimate_mail_date(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated mail dates of unlisted codes per fiscal year."""
+    un = codes.unmatched_codes(_clean(spark, root), _codes(spark, root))
+    return codes.estimate_mail_date(un, RUN)
+
+
+def inferred_campaign_label(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of codes inferred from unmatched gifts."""
+    un = codes.unmatched_codes(_clean(spark, root), _codes(spark, root))
+    d = un.select("client", "source_code", "campaign_code", "campaign_name", "gift_fy").distinct()
+    return d.withColumn("client_campaign", labels.inferred_campaign_label(fy="gift_fy"))
+
+
+def infer_missing_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension rows inferred from gifts with unlisted codes."""
+    return codes.infer_missing_codes(_clean(spark, root), _codes(spark, root), RUN)
+
+
+def build_source_code_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The source-code dimension of every tenant."""
+    return pipeline.build_source_code_dimension(_clean(spark, root), _codes(spark, root), RUN)
+
+
+# ---- attribution and facts ------------------------------------------------------------
+
+def join_gifts_to_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Listed facts attached to each cleaned gift."""
+    out = attribution.join_gifts_to_codes(_clean(spark, root), _codes(spark, root), RUN)
+    return out.select("gift_bronze_sk", "client", "gift_code", "listed", F.col("listed_quantity").cast("bigint"),
+                      "campaign_code")
+
+
+def match_curated_key(spark: SparkSession, root: str) -> DataFrame:
+    """Curated source-code key of each cleaned gift by four tiers."""
+    clean = _clean(spark, root)
+    ph = codes.unsourced_placeholders(gifts.gift_date_range(clean), RUN)
+    dim = attribution.listed_dimension_for_matching(_codes(spark, root), RUN).unionByName(
+        ph.select("client", F.col("source_code").alias("code"), F.col("campaign_name").alias("name"),
+                  F.col("campaign_code").alias("campaign"), "sc_key_curated"))
+    out = attribution.match_curated_key(clean, dim, ph)
+    return out.select("gift_bronze_sk", "client", "sc_key_curated", "match_tier")
+
+
+def resolve_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign code and name of each gift after dimension and lookups."""
+    trx = build_transactions(spark, root)
+    return trx.select("gift_bronze_sk", "client", "gift_id", "gift_code", "campaign_code", "campaign_name")
+
+
+def build_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The wide transactions table."""
+    raw = _raw_gifts(spark, root)
+    clean = gifts.clean_gifts(raw, RUN)
+    raw_codes = _codes(spark, root)
+    dim = pipeline.build_source_code_dimension(clean, raw_codes, RUN)
+    return pipeline.build_transactions(clean, raw_codes, dim, RUN, raw)
+
+
+def build_gift_table(spark: SparkSession, root: str) -> DataFrame:
+    """The gift fact."""
+    return pipeline.build_gift_table(_clean(spark, root), _codes(spark, root), RUN)
+
+
+def file_health_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned gifts with segmentation attributes (tenants' gift bands)."""
+    return gifts.file_health_attributes(_clean(spark, root), BANDED_RUN)
+
+
+def white_mail_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned gifts with white-mail codes for code-less gifts."""
+    return gifts.white_mail_codes(_clean(spark, root), BANDED_RUN).select(
+        "gift_bronze_sk", "client", "gift_id", "source_code")
+
+
+def apply_suppressions(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned gifts less those matched by the tenants' suppression rules."""
+    clean = _clean(spark, root)
+    out = None
+    for name, t in sorted(BANDED_RUN.tenants.items()):
+        part = filters.apply_suppressions(clean.filter(F.col("client") == name), t.suppressions)
+        out = part if out is None else out.unionByName(part)
+    rest = clean.filter(~F.col("client").isin(*BANDED_RUN.tenants.keys()))
+    return out.unionByName(rest)
+
+
+def budget_table(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.build_budget_table(tables.load_budget(spark, root), RUN)
+
+
+def build_budget_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed budget rows."""
+    return budget_table(spark, root)
+
+
+def passthrough_response_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Response curves with normalised headers and audit times."""
+    out = pipeline.passthrough_response_curve(tables.read_tenant_table(spark, root, "response_curve"), RUN)
+    if out is None:
+        return spark.createDataFrame([], RESPONSE_CURVE)
+    return out
+
+
+# ---- incremental ----------------------------------------------------------------------
+
+def _deletes(spark: SparkSession, root: str) -> DataFrame:
+    return tables.load_deletes(spark, root, None)
+
+
+def _stored_clean(spark: SparkSession, root: str) -> DataFrame:
+    return gifts.clean_gifts(tables.read_until_watermark(_raw_gifts(spark, root), MARK), RUN)
+
+
+def _staged_clean(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.apply_deletes(_clean(spark, root), _deletes(spark, root), MARK)
+
+
+def upsert_gifts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored cleaned gifts (as of the mark) merged with the later batch."""
+    raw = _raw_gifts(spark, root)
+    out = incremental.upsert_gifts(_stored_clean(spark, root), tables.read_since_watermark(raw, MARK), raw, RUN)
+    return out.select("gift_bronze_sk", "client", "gift_id", "donor_id", "gift_date", "gift_amount",
+                      "source_code", "campaign_code", "update_ts", "gift_fy")
+
+
+def apply_gift_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned gifts less those tombstoned after the delete mark."""
+    return _staged_clean(spark, root).select("gift_bronze_sk", "client", "gift_id", "donor_id", "gift_date",
+                                             "gift_amount")
+
+
+def donors_of_deleted_gifts(spark: SparkSession, root: str) -> DataFrame:
+    """Donors owning a gift tombstoned after the delete mark."""
+    return incremental.donors_of_deleted_gifts(_clean(spark, root), _deletes(spark, root), MARK)
+
+
+def impacted_donor_history(spark: SparkSession, root: str) -> DataFrame:
+    """Remaining gift history of every donor touched by the batch or a delete."""
+    raw = _raw_gifts(spark, root)
+    old = _stored_clean(spark, root)
+    new = _staged_clean(spark, root)
+    deleted = incremental.donors_of_deleted_gifts(_clean(spark, root), _deletes(spark, root), MARK)
+    touched = incremental.touched_donors(old, new, tables.read_since_watermark(raw, MARK), deleted)
+    return incremental.impacted_history(new, touched).select(
+        "gift_bronze_sk", "client", "gift_id", "donor_id", "gift_date", "gift_amount", "state", "zip_code")
+
+
+def drop_orphan_donors(spark: SparkSession, root: str) -> DataFrame:
+    """Stored donors that still have a gift after merges and deletes."""
+    stored = donors.build_donor_table(_stored_clean(spark, root), RUN)
+    out = incremental.drop_orphan_donors(stored, _staged_clean(spark, root))
+    return out.select("client", "donor_id")
+
+
+def next_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Next update and delete marks per tenant."""
+    return incremental.next_watermark(_raw_gifts(spark, root), _deletes(spark, root))
+
+
+def publish_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Curated gifts (as of the mark) merged with newer staged gifts."""
+    out = incremental.publish_incremental(_stored_clean(spark, root), _staged_clean(spark, root), MARK)
+    return out.select("gift_bronze_sk", "client", "gift_id", "donor_id", "gift_date", "gift_amount", "update_ts")
+
+
+def sync_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Curated gifts (as of the mark) whose key still exists in staged."""
+    out = incremental.sync_deletes(_stored_clean(spark, root), _staged_clean(spark, root))
+    return out.select("gift_bronze_sk", "client", "gift_id", "donor_id", "gift_amount")
+
+
+def max_gift_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Latest gift date per tenant in transactions and curated gifts."""
+    return incremental.max_gift_dates(_clean(spark, root), _staged_clean(spark, root))
+
+
+def sync_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Curated transactions (as of the mark) reduced to the staged columns."""
+    staged = pipeline.build_gift_table(_clean(spark, root), _codes(spark, root), RUN)
+    curated = _stored_clean(spark, root)
+    out, _ = incremental.sync_columns(curated, staged)
+    return out
+
+
+def replace_where(spark: SparkSession, root: str) -> DataFrame:
+    """Check results with one dataset's slice replaced by a rerun."""
+    raw = _raw_gifts(spark, root)
+    clean = gifts.clean_gifts(raw, RUN)
+    first = quality.union_results([quality.qa_volume(clean), quality.qa_ids_present(raw)])
+    rerun = quality.union_results([quality.qa_ids_present(raw)])
+    return incremental.replace_where(first, rerun, F.col("check").isin("missing_donor_id", "missing_gift_id"))
+
+
+def reload_on_schema_change(spark: SparkSession, root: str) -> DataFrame:
+    """Schema differences of the raw gifts against the declared raw schema,
+    and whether a full load is due."""
+    raw = _raw_gifts(spark, root)
+    changes = incremental.schema_changes(RAW_GIFT, raw.schema)
+    full = incremental.reload_on_schema_change(RAW_GIFT, raw.schema)
+    rows = [("gift_raw", c, a, b, full) for c, a, b in changes] or [("gift_raw", None, None, None, full)]
+    report = spark.createDataFrame(rows, "table_name string, column_name string, stored_type string, "
+                                         "current_type string, full_load boolean")
+    # tie the report to the scanned table: one row per tenant present
+    tenants = raw.select("client").distinct().withColumn("table_name", F.lit("gift_raw"))
+    return report.join(F.broadcast(tenants), on="table_name", how="inner")
+
+
+# ---- checks ---------------------------------------------------------------------------
+
+def _ph(spark: SparkSession, root: str) -> DataFrame:
+    return codes.unsourced_placeholders(gifts.gift_date_range(_clean(spark, root)), RUN)
+
+
+def qa_codes_populated(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_codes_populated(_codes(spark, root), _ph(spark, root), _clean(spark, root))
+
+
+def qa_placeholders(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_placeholders(_codes(spark, root), _ph(spark, root), _clean(spark, root))
+
+
+def qa_volume(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_volume(_clean(spark, root))
+
+
+def qa_ids_present(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_ids_present(_raw_gifts(spark, root))
+
+
+def qa_gift_codes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_gift_codes(_clean(spark, root))
+
+
+def qa_reconcile_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_reconcile_amounts(_raw_gifts(spark, root), _clean(spark, root))
+
+
+def qa_donor_missing(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_donor_missing(donors.build_donor_table(_clean(spark, root), RUN))
+
+
+def qa_donor_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_donor_duplicates(donors.donor_base(_clean(spark, root)))
+
+
+def qa_donor_count(spark: SparkSession, root: str) -> DataFrame:
+    clean = _clean(spark, root)
+    return quality.qa_donor_count(clean, donors.build_donor_table(clean, RUN))
+
+
+def qa_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Warnings, errors and the publish decision per tenant and dataset."""
+    raw = _raw_gifts(spark, root)
+    clean = gifts.clean_gifts(raw, RUN)
+    raw_codes = _codes(spark, root)
+    ph = codes.unsourced_placeholders(gifts.gift_date_range(clean), RUN)
+    dim = ph.withColumn("source", F.lit("unsourced fallbacks"))
+    donor = donors.build_donor_table(clean, RUN)
+    return quality.qa_gate(pipeline.run_checks(raw, raw_codes, clean, dim, donor, RUN))
+
+
+def qa_sentinel_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_sentinel_profile(_raw_gifts(spark, root))
+
+
+def qa_inferred_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_inferred_coverage(codes.infer_missing_codes(_clean(spark, root), _codes(spark, root), RUN))
+
+
+def qa_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_required_columns(_clean(spark, root), pipeline.FILE_HEALTH_COLUMNS)
+
+
+# ---- reports --------------------------------------------------------------------------
+
+def campaign_results(spark: SparkSession, root: str) -> DataFrame:
+    return reports.campaign_results(_clean(spark, root), _codes(spark, root))
+
+
+def budget_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    return reports.budget_vs_actual(budget_table(spark, root), _clean(spark, root))
+
+
+def campaign_response_actuals(spark: SparkSession, root: str) -> DataFrame:
+    curve = tables.read_tenant_table(spark, root, "response_curve")
+    return reports.campaign_response_actuals(curve, _codes(spark, root), _clean(spark, root))
+
+
+def approx_campaign_donors(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_campaign_donors(_clean(spark, root))
+
+
+def donor_retention_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    return reports.donor_retention_by_fy(_clean(spark, root))
