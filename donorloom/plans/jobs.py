@@ -10,6 +10,8 @@ UTC).  Jobs are lazy: nothing runs until the caller writes or collects.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,11 @@ from ..functions.text import pad_source_code as pad_code_rule
 from ..functions.text import report_channel as report_channel_rule
 from ..functions.text import strip_float_zeros, strip_one_float_suffix
 from ..operators import attribution, codes, conform, donors, filters, gifts, incremental, quality, reports
-from ..schemas import RAW_GIFT, RESPONSE_CURVE
+from ..schemas import GIFT, RAW_GIFT, RESPONSE_CURVE
+from ..session import checkpoint_dir
 from ..sources import tables
-from . import pipeline
+from ..streaming import gift_stream
+from . import hooks, pipeline
 
 RUN = DEFAULT_RUN
 MARK = DEFAULT_MARK
@@ -568,3 +572,104 @@ def approx_campaign_donors(spark: SparkSession, root: str) -> DataFrame:
 
 def donor_retention_by_fy(spark: SparkSession, root: str) -> DataFrame:
     return reports.donor_retention_by_fy(_clean(spark, root))
+
+
+# ---- schema steps, hooks and whole refreshes ------------------------------------------
+
+def conform_to_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned gifts conformed to the gift fact's declared schema."""
+    return conform.conform_to_schema(_clean(spark, root), GIFT)
+
+
+def rename_keep_target(spark: SparkSession, root: str) -> DataFrame:
+    """Raw gifts after a tenant rename map in which existing targets win
+    (the second gift-id spelling is kept over the first)."""
+    return conform.rename_keep_target(_raw_gifts(spark, root), {"GiftID": "Gift_ID", "ZipCode": "PostalCode"})
+
+
+def strip_tenant_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Budget lines of each tenant with its name prefix stripped from headers
+    and headers normalised."""
+    raw = tables.load_budget(spark, root)
+    tenants = sorted(RUN.tenants)
+    out = None
+    for t in tenants:
+        part = conform.normalize_headers(conform.strip_tenant_prefix(raw.filter(F.col("Client") == t), t))
+        out = part if out is None else out.unionByName(part)
+    rest = conform.normalize_headers(raw.filter(~F.col("Client").isin(*tenants)))
+    return out.unionByName(rest)
+
+
+def read_tenant_table(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per tenant of each logical input, each scanned per tenant."""
+    parts = []
+    for kind in ("gifts", "source_codes", "budget"):
+        col = tables.TABLES[kind][1]
+        for t in sorted(RUN.tenants):
+            df = tables.read_tenant_table(spark, root, kind, t)
+            if df is None:
+                continue
+            parts.append(df.groupBy(F.col(col).alias("client")).agg(F.count(F.lit(1)).alias("rows"))
+                         .select(F.lit(kind).alias("input"), "client", "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def apply_tenant_hooks(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned gifts through the example tenant's gift-code and joined-gift hooks."""
+    g = hooks.apply_tenant_hooks(_clean(spark, root), hooks.EXAMPLE_HOOKS, "gift_codes")
+    return hooks.apply_tenant_hooks(g, hooks.EXAMPLE_HOOKS, "joined_gifts")
+
+
+def apply_optional_hook(spark: SparkSession, root: str) -> DataFrame:
+    """The donor table through the optional donor hook."""
+    return hooks.apply_optional_hook(donors.build_donor_table(_clean(spark, root), RUN), hooks.add_donor_segment)
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/donorloom-{name}-{uuid.uuid4().hex}"
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild, check and publish every table; rows per layer, table and
+    tenant as written, read back."""
+    out = _run_folder(spark, "refresh")
+    pipeline.full_refresh(spark, root, out, RUN)
+    return pipeline.summarize(spark, out)
+
+
+def publish_curated(spark: SparkSession, root: str) -> DataFrame:
+    """Gate and publish: curated rows per table and tenant with the gate's
+    decision."""
+    out = _run_folder(spark, "publish")
+    gate = pipeline.full_refresh(spark, root, out, RUN)
+    decision = gate.groupBy("client").agg(F.min(F.col("publish").cast("int")).cast("boolean").alias("publish"))
+    cur = pipeline.summarize(spark, out).filter(F.col("layer") == "curated")
+    return decision.join(cur, on="client", how="left")
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The refresh as of the stored mark, brought up to date incrementally;
+    rows per layer, table and tenant as written, read back."""
+    raw = _raw_gifts(spark, root)
+    deletes = _deletes(spark, root)
+    state = _run_folder(spark, "state")
+    pipeline.refresh_from(spark, tables.read_until_watermark(raw, MARK), _codes(spark, root),
+                          tables.load_budget(spark, root), tables.read_tenant_table(spark, root, "response_curve"),
+                          deletes.filter(F.col("delete_ts") <= F.lit(MARK).cast("timestamp")), state, RUN)
+    out = _run_folder(spark, "incremental")
+    pipeline.incremental_refresh(spark, root, state, out, MARK, RUN)
+    return pipeline.summarize(spark, out)
+
+
+def gift_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned gift table maintained by the streaming upsert over the raw
+    gift records, as of the end of the stream."""
+    out = _run_folder(spark, "stream")
+    q = gift_stream.start_gift_stream(spark, root, f"{out}/table", f"{out}/checkpoint",
+                                      file_pattern="gift_raw.parquet")
+    q.awaitTermination()
+    return gift_stream.read_gift_table(spark, f"{out}/table", RUN).select(
+        "gift_bronze_sk", "client", "gift_id", "donor_id", "gift_date", "gift_amount", "update_ts")

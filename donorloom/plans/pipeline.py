@@ -199,11 +199,17 @@ def publish_curated(spark: SparkSession, layout: Layout, gate: DataFrame, tables
 
 def full_refresh(spark: SparkSession, root: str, out_root: str, settings: RunSettings) -> DataFrame:
     """Rebuild, check, write staged, gate and publish every table of every
-    tenant.  Returns the gate as written."""
-    raw = tables.load_gifts(spark, root)
-    built = build_all(spark, raw, tables.load_source_codes(spark, root), tables.load_budget(spark, root),
-                      tables.read_tenant_table(spark, root, "response_curve"),
-                      tables.read_tenant_table(spark, root, "deletes"), settings)
+    tenant from the raw tables under ``root``.  Returns the gate as written."""
+    return refresh_from(spark, tables.load_gifts(spark, root), tables.load_source_codes(spark, root),
+                        tables.load_budget(spark, root), tables.read_tenant_table(spark, root, "response_curve"),
+                        tables.load_deletes(spark, root, None), out_root, settings)
+
+
+def refresh_from(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_budget: DataFrame,
+                 curve: DataFrame | None, deletes: DataFrame, out_root: str, settings: RunSettings) -> DataFrame:
+    """:func:`full_refresh` over given raw frames (for instance the records
+    an earlier run saw)."""
+    built = build_all(spark, raw, raw_codes, raw_budget, curve, deletes, settings)
     layout = Layout(out_root)
     for t in STAGED_TABLES:
         if t in built:
@@ -213,23 +219,36 @@ def full_refresh(spark: SparkSession, root: str, out_root: str, settings: RunSet
     tables.write_table(gate, layout.meta("qa_gate"))
     gate = spark.read.parquet(layout.meta("qa_gate"))
     publish_curated(spark, layout, gate, tuple(t for t in STAGED_TABLES if t in built))
-    marks = incremental.next_watermark(raw, tables.load_deletes(spark, root, None))
+    marks = incremental.next_watermark(raw, deletes)
     tables.write_table(marks, layout.meta("watermarks"), partition_by=None)
-    fresh = incremental.max_gift_dates(built["clean"], spark.read.parquet(layout.curated("gift")))
+    fresh = incremental.max_gift_dates(
+        built["clean"], tables.read_written(spark, layout.curated("gift"), _written_schema(built["gift"])))
     tables.write_table(fresh, layout.meta("max_gift_dates"), partition_by=None)
     built["clean"].unpersist()
     return gate
 
 
+def _written_schema(df: DataFrame):
+    """Schema of ``df`` as read back from a tenant-partitioned write."""
+    from pyspark.sql import types as T
+    fields = [f for f in df.schema.fields if f.name != "client"]
+    if "client" in df.columns:
+        fields.append(T.StructField("client", T.StringType(), True))
+    return T.StructType(fields)
+
+
 def summarize(spark: SparkSession, out_root: str) -> DataFrame:
-    """Rows per (layer, table, client) of a refresh's outputs, read back."""
+    """Rows per (layer, table, client) of a refresh's outputs, read back.
+    Curated tables of tenants held back by the gate are empty."""
+    from pyspark.sql import types as T
     layout = Layout(out_root)
     parts = []
     for layer in ("staged", "curated"):
         for t in STAGED_TABLES:
             path = getattr(layout, layer)(t)
             try:
-                df = spark.read.parquet(path)
+                df = tables.read_written(spark, path, T.StructType([T.StructField("client", T.StringType())]))
+                df.schema
             except Exception:  # the table was skipped (absent input)
                 continue
             parts.append(df.groupBy("client").agg(F.count(F.lit(1)).alias("rows"))
@@ -299,14 +318,14 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     for t in out:
         staged = spark.read.parquet(layout.staged(t)).join(F.broadcast(ok), on="client", how="left_semi")
         if t in ("gift", "transactions"):
-            cur = spark.read.parquet(state.curated(t))
+            cur = tables.read_written(spark, state.curated(t), staged.schema)
             key = ["client", "gift_id"]
             newer = staged.join(rebuilt_ids, on=key, how="left_semi")
             cur = incremental.upsert(cur.select(*staged.columns), newer, key)
             cur = incremental.sync_deletes(cur, staged)
             tables.write_table(cur, layout.curated(t))
         elif t == "donor":
-            cur = spark.read.parquet(state.curated(t)).select(*staged.columns)
+            cur = tables.read_written(spark, state.curated(t), staged.schema).select(*staged.columns)
             cur = incremental.upsert(cur, staged.join(touched, on=["client", "donor_id"], how="left_semi"),
                                      ["client", "donor_id"])
             cur = incremental.drop_orphan_donors(cur, staged)

@@ -49,6 +49,8 @@ WHERE rn = 1 AND donor_id IS NOT NULL AND gift_amount IS NOT NULL AND gift_amoun
 """
 
 CLEAN_GIFTS = CLEAN_GIFTS_BODY
+GIFT_STREAM_UPSERT = ("SELECT gift_bronze_sk, client, gift_id, donor_id, gift_date, gift_amount, update_ts FROM ("
+                      + CLEAN_GIFTS_BODY + ")")
 
 
 def with_clean(select: str) -> str:
@@ -80,3 +82,541 @@ FROM (SELECT client, donor_id, count(*) AS gifts, min(gift_amount) AS min_gift_a
 JOIN ranked f ON f.client = a.client AND f.donor_id = a.donor_id AND f.fr = 1
 JOIN ranked l ON l.client = a.client AND l.donor_id = a.donor_id AND l.lr = 1
 """.replace("\n, ranked", ", ranked", 1))
+
+
+RUN_TS = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+MARK_TS = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+
+# Gift id of a raw record as resolved from its two spellings (null when missing).
+GID_SQL = ("CASE WHEN (CASE WHEN GiftID IS NULL OR GiftID IN ('nan', 'None') THEN Gift_ID ELSE GiftID END) "
+           "IN ('nan', 'None', '') THEN NULL "
+           "ELSE (CASE WHEN GiftID IS NULL OR GiftID IN ('nan', 'None') THEN Gift_ID ELSE GiftID END) END")
+KEY_SQL = f"coalesce({GID_SQL}, '_' || CAST(gift_bronze_sk AS VARCHAR))"
+DONOR_SQL = f"NULLIF(regexp_replace({_nz('DonorID')}, '\\.0$', ''), '')"
+
+# Parsed mail date: ISO first 10 characters, else month/day/year before a space.
+MAIL_DATE_SQL = ("coalesce(CASE WHEN regexp_matches(substr(MailDate, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
+                 "THEN try_strptime(substr(MailDate, 1, 10), '%Y-%m-%d') END, "
+                 "CASE WHEN regexp_matches(split_part(MailDate, ' ', 1), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') "
+                 "THEN try_strptime(split_part(MailDate, ' ', 1), '%m/%d/%Y') END)")
+
+DEDUPE_GIFTS = f"""
+SELECT gift_bronze_sk, client, gift_id, GiftAmount, DonorID, _update_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY client, {KEY_SQL}
+                               ORDER BY _update_ts DESC NULLS LAST, gift_bronze_sk DESC) AS rn,
+         {GID_SQL} AS gift_id
+  FROM gift_raw) WHERE rn = 1
+"""
+
+ASSIGN_MISSING_IDS = f"""
+SELECT gift_bronze_sk, client, {KEY_SQL} AS gift_id, {GID_SQL} IS NOT NULL AS has_real_id FROM gift_raw
+"""
+
+MERGE_ALIAS_COLUMNS = """
+SELECT gift_bronze_sk, client,
+       CASE WHEN GiftID IS NULL OR GiftID = 'nan' THEN Gift_ID ELSE GiftID END AS gift_id FROM gift_raw
+"""
+
+NULLIFY_SENTINELS = "SELECT gift_bronze_sk, client, " + ", ".join(
+    f"{_nz(c)} AS {c}" for c in ("GiftID", "Gift_ID", "DonorID")) + ", GiftAmount, " + ", ".join(
+    f"{_nz(c)} AS {c}" for c in ("SourceCode", "CampaignCode", "CampaignName", "PackageID", "ListCode",
+                                 "State", "ZipCode", "PaymentMethod")) + " FROM gift_raw"
+
+NORMALIZE_HEADERS = """
+SELECT gift_bronze_sk, client, coalesce(GiftID, Gift_ID) AS gift_id, DonorID AS donor_id, GiftDate AS gift_date,
+       GiftAmount AS gift_amount, SourceCode AS source_code, CampaignCode AS campaign_code,
+       CampaignName AS campaign_name, PackageID AS package_id, ListCode AS list_code, State AS state,
+       ZipCode AS zip_code, PaymentMethod AS payment_method, _update_ts, data_processed_at
+FROM gift_raw
+"""
+
+DROP_ZERO_GIFTS = "SELECT gift_bronze_sk, client, GiftID, GiftAmount FROM gift_raw WHERE GiftAmount <> 0"
+
+DROP_EPOCH_DATES = """
+SELECT gift_bronze_sk, client, GiftDate FROM gift_raw
+WHERE GiftDate IS NOT NULL AND CAST(GiftDate AS DATE) <> DATE '1970-01-01'
+"""
+
+GIFT_CALENDAR = f"""
+SELECT gift_bronze_sk, client, GiftDate AS gift_date, {_fy('GiftDate')} AS gift_fy,
+       CAST(year(GiftDate) AS BIGINT) AS gift_cy, CAST(month(GiftDate) AS BIGINT) AS gift_month
+FROM gift_raw WHERE GiftDate IS NOT NULL
+"""
+
+STRIP_FLOAT_SUFFIX = """
+SELECT gift_bronze_sk, regexp_replace(DonorID, '\\.0$', '') AS donor_id,
+       regexp_replace(ListCode, '\\.0+$', '') AS list_code FROM gift_raw
+"""
+
+PAD_SOURCE_CODE = """
+SELECT gift_bronze_sk,
+       CASE WHEN length(replace(SourceCode, 'nan', '')) < 14 THEN rpad(replace(SourceCode, 'nan', ''), 14, 'X')
+            ELSE replace(SourceCode, 'nan', '') END AS source_code
+FROM gift_raw
+"""
+
+LOAD_GIFTS_SINCE_WATERMARK = f"SELECT * FROM gift_raw WHERE _update_ts IS NULL OR _update_ts > {MARK_TS}"
+
+DONOR_GIFT_PROFILE = f"""
+WITH rec AS (SELECT gift_bronze_sk, client, {DONOR_SQL} AS donor_id, GiftDate, {GID_SQL} AS gid FROM gift_raw),
+prof AS (SELECT client, donor_id, min(GiftDate) AS first_gift_date, count(*) AS n, count(DISTINCT gid) AS ids
+         FROM rec WHERE donor_id IS NOT NULL AND GiftDate IS NOT NULL
+                    AND CAST(GiftDate AS DATE) <> DATE '1970-01-01'
+         GROUP BY client, donor_id)
+SELECT r.gift_bronze_sk, r.client, r.donor_id, p.first_gift_date,
+       CASE WHEN p.n IS NULL THEN NULL WHEN p.n > 1 THEN 'Multi' ELSE 'Single' END AS donor_group,
+       CASE WHEN p.n IS NULL THEN NULL WHEN p.ids > 1 THEN 'Multi' ELSE 'Single' END AS gift_history
+FROM rec r LEFT JOIN prof p ON p.client = r.client AND p.donor_id = r.donor_id
+"""
+
+GIFT_DATE_RANGE = with_clean("""
+SELECT client, min(gift_date) AS min_gift_date, max(gift_date) AS max_gift_date FROM clean_gifts GROUP BY client
+""")
+
+DONOR_BASE = with_clean("SELECT DISTINCT client, donor_id, state, zip_code FROM clean_gifts")
+
+KEEP_DATED_CODES = f"""
+SELECT client, SourceCode AS source_code, mail_date, fy FROM (
+  SELECT *, {MAIL_DATE_SQL} AS mail_date, {_fy(MAIL_DATE_SQL)} AS fy FROM source_code_raw)
+WHERE mail_date IS NOT NULL AND fy > 1900
+"""
+
+KEEP_CODED_ROWS = """
+SELECT client, SourceCode, CampaignCode, PackageCode, Quantity FROM source_code_raw
+WHERE CampaignCode IS NOT NULL AND CampaignCode NOT IN ('', ' ') AND PackageCode IS NOT NULL
+  AND PackageCode NOT IN ('', ' ')
+"""
+
+ROLLUP_QUANTITY = """
+SELECT client, SourceCode AS source_code, sum(Quantity) AS quantity, count(*) AS rows
+FROM source_code_raw GROUP BY client, SourceCode
+"""
+
+SYNTH_PACKAGE_CODES = f"""
+SELECT DISTINCT client, CampaignCode AS campaign_code, PackageCode AS package_code,
+       CampaignCode || PackageCode || 'XXX' AS source_code, CAST(NULL AS BIGINT) AS quantity
+FROM ({KEEP_CODED_ROWS})
+"""
+
+SYNTH_LANDING_CODES = f"""
+SELECT DISTINCT client, CampaignCode AS campaign_code, 'LAND' AS package_code,
+       CampaignCode || 'LANDXXX' AS source_code
+FROM ({KEEP_CODED_ROWS})
+"""
+
+PARSE_MAIL_DATE = f"""
+SELECT client, SourceCode AS source_code, MailDate AS mail_date_text, {MAIL_DATE_SQL} AS mail_date
+FROM source_code_raw
+"""
+
+_DEFAULT_NAME = (f"CASE WHEN CampaignName IS NOT NULL THEN CampaignName "
+                 f"WHEN ({MAIL_DATE_SQL}) IS NOT NULL THEN 'FY' || lpad(CAST(({_fy(MAIL_DATE_SQL)}) % 100 AS VARCHAR), 2, '0') "
+                 f"|| '_' || strftime({MAIL_DATE_SQL}, '%B') || '_' || coalesce(PackageName, '') END")
+
+DEFAULT_CAMPAIGN_NAME = f"SELECT client, SourceCode AS source_code, {_DEFAULT_NAME} AS campaign_name FROM source_code_raw"
+
+MAIL_DATE_FEATURES = with_clean(f"""
+SELECT s.client, s.SourceCode AS source_code, {MAIL_DATE_SQL} AS mail_date_original,
+       {_fy(MAIL_DATE_SQL, FIRST_MONTH_SQL.replace('client', 's.client'))} AS fy,
+       CAST(date_diff('day', CAST({MAIL_DATE_SQL} AS DATE), CAST(r.latest AS DATE)) AS INTEGER) AS days_to_latest_gift
+FROM source_code_raw s
+LEFT JOIN (SELECT client, max(gift_date) AS latest FROM clean_gifts GROUP BY client) r ON r.client = s.client
+""")
+
+CAMPAIGN_LABEL = f"""
+SELECT client, source_code,
+       CASE WHEN fy IS NOT NULL THEN base2 || '-MD_FY' || CAST(fy AS VARCHAR) ELSE base2 END AS client_campaign
+FROM (
+  SELECT client, source_code, fy,
+         CASE WHEN base = upper(client) THEN base || '-' || source_code ELSE base END AS base2
+  FROM (
+    SELECT client, SourceCode AS source_code, {_fy(MAIL_DATE_SQL)} AS fy,
+           regexp_replace(upper(client) || '-' || coalesce(CampaignCode, '')
+                          || CASE WHEN ({_DEFAULT_NAME}) IS NOT NULL THEN '-' || ({_DEFAULT_NAME}) ELSE '' END,
+                          '-$', '') AS base
+    FROM source_code_raw))
+"""
+
+CURATED_KEY = """
+SELECT DISTINCT client, SourceCode AS source_code, upper(client) || '_sc_' || coalesce(SourceCode, '') AS sc_key_curated
+FROM source_code_raw
+"""
+
+TAG_ORIGIN = """
+SELECT client, SourceCode AS source_code,
+       CASE WHEN starts_with(SourceCode, 'BUDGET_SC') THEN 'budget_missing_sc' ELSE 'load_source_codes' END AS source
+FROM source_code_raw
+"""
+
+LIST_SLOT_CODE = """
+SELECT client, SourceCode AS source_code,
+       CASE WHEN ends_with(CampaignCode, 'A') THEN substr(SourceCode, 1, 11) || '___' || substr(SourceCode, 12)
+            ELSE SourceCode || '___' END AS slot_code
+FROM source_code_raw
+"""
+
+LANDING_PACKAGE = """
+SELECT client, SourceCode AS raw_source_code, upper(SourceCode) AS source_code,
+       CASE WHEN substr(upper(SourceCode), 8, 4) = 'LAND' THEN 'LAND' ELSE PackageCode END AS package_code
+FROM source_code_raw
+"""
+
+REPORT_CHANNEL = """
+SELECT DISTINCT client, CampaignCode AS campaign_code,
+  CASE WHEN starts_with(CampaignCode, 'DM') AND right(CampaignCode, 1) IN ('R', 'E') THEN 'Renewal'
+       WHEN starts_with(CampaignCode, 'DM') AND right(CampaignCode, 1) = 'L' THEN 'Lapsed'
+       WHEN starts_with(CampaignCode, 'DM') AND right(CampaignCode, 1) = 'A' THEN 'ACQ'
+       WHEN starts_with(CampaignCode, 'SO') AND right(CampaignCode, 1) IN ('S', 'R', 'W') THEN 'Leadership'
+       WHEN starts_with(CampaignCode, 'CR') AND right(CampaignCode, 1) IN ('T', 'F') THEN 'CAT/Aflac'
+       WHEN starts_with(CampaignCode, 'CRD') THEN 'CAT/Aflac' END AS report_channel
+FROM source_code_raw WHERE CampaignCode IS NOT NULL
+"""
+
+FILL_PROCESSED_AT = f"""
+SELECT s.client, s.SourceCode AS source_code, s.Quantity AS quantity,
+       coalesce(s.data_processed_at, m.latest, {RUN_TS}) AS data_processed_at,
+       date_trunc('second', coalesce(s.data_processed_at, m.latest, {RUN_TS})) AS data_processed_at_og_sc
+FROM source_code_raw s
+LEFT JOIN (SELECT client, max(data_processed_at) AS latest FROM source_code_raw GROUP BY client) m
+  ON m.client = s.client
+"""
+
+SOURCE_CODE_KEY = """
+SELECT client, source_code,
+       CAST(dense_rank() OVER (PARTITION BY client ORDER BY CAST(source_code AS BLOB)) - 1 AS INTEGER) AS source_code_key
+FROM (SELECT DISTINCT client, SourceCode AS source_code FROM source_code_raw)
+"""
+
+BACKFILL_CAMPAIGN_GROUP = """
+SELECT client, campaign_code, campaign_group, listed_rows FROM (
+  SELECT client, campaign_code, campaign_group, n AS listed_rows,
+         row_number() OVER (PARTITION BY client, campaign_code ORDER BY n DESC, campaign_group) AS rn
+  FROM (SELECT client, CampaignCode AS campaign_code, CampaignGroup AS campaign_group, count(*) AS n
+        FROM source_code_raw
+        WHERE CampaignCode IS NOT NULL AND CampaignGroup IS NOT NULL
+          AND CampaignGroup NOT IN ('', ' ', 'NONE', 'None')
+        GROUP BY ALL))
+WHERE rn = 1
+"""
+
+_PH_BODY = f"""
+SELECT client, 'UNSOURCED-FY' || y AS source_code, 'UNSOURCED-FY' || y AS campaign_code,
+       'Unsourced FY' || y AS campaign_name, upper(client) || '-UNSOURCED-FY' || y AS client_campaign,
+       TRY_CAST(y AS INTEGER) AS fy,
+       CASE WHEN y <> 'XXXX' THEN make_timestamp(CAST(y AS BIGINT), {FIRST_MONTH_SQL}, 1, 0, 0, 0) END AS mail_date,
+       upper(client) || '_unsourced_FY' || y AS sc_key_curated
+FROM (
+  SELECT client, CAST(unnest(range(year(min(gift_date)) - 1, year(max(gift_date)) + 1)) AS VARCHAR) AS y
+  FROM clean_gifts GROUP BY client
+  UNION ALL
+  SELECT DISTINCT client, 'XXXX' FROM clean_gifts)
+"""
+
+UNSOURCED_PLACEHOLDERS = with_clean(_PH_BODY)
+
+_UNMATCHED = """
+SELECT g.* FROM clean_gifts g
+WHERE g.source_code IS NULL OR NOT EXISTS (
+  SELECT 1 FROM source_code_raw s WHERE s.client = g.client AND s.SourceCode = g.source_code)
+"""
+
+UNMATCHED_CODES = with_clean(f"SELECT gift_bronze_sk, client, source_code, campaign_name, gift_fy FROM ({_UNMATCHED})")
+
+ESTIMATE_MAIL_DATE = with_clean(f"""
+SELECT client, code_or_name, gift_fy, min(gift_date) AS est_mail_date,
+       {_fy('min(gift_date)')} AS est_fy, count(*) AS gifts
+FROM (SELECT client, gift_date,
+             CASE WHEN coalesce(source_code, campaign_name) IS NOT NULL AND gift_fy IS NOT NULL
+                  THEN coalesce(source_code, campaign_name) END AS code_or_name,
+             CASE WHEN coalesce(source_code, campaign_name) IS NOT NULL AND gift_fy IS NOT NULL
+                  THEN gift_fy END AS gift_fy
+      FROM ({_UNMATCHED}))
+GROUP BY client, code_or_name, gift_fy
+""")
+
+INFERRED_CAMPAIGN_LABEL = with_clean(f"""
+SELECT client, source_code, campaign_code, campaign_name, gift_fy,
+       CASE WHEN campaign_code IS NOT NULL AND campaign_name IS NOT NULL
+                 THEN upper(client) || '-' || campaign_code || '-' || campaign_name
+            WHEN campaign_code IS NOT NULL THEN upper(client) || '-' || campaign_code
+            WHEN campaign_name IS NOT NULL THEN upper(client) || '-CN ' || campaign_name
+            WHEN source_code IS NOT NULL THEN upper(client) || '-' || source_code
+            ELSE upper(client) END
+       || CASE WHEN gift_fy IS NOT NULL THEN '-MD_FY' || CAST(gift_fy AS VARCHAR) ELSE '' END AS client_campaign
+FROM (SELECT DISTINCT client, source_code, campaign_code, campaign_name, gift_fy FROM ({_UNMATCHED}))
+""")
+
+JOIN_GIFTS_TO_CODES = with_clean("""
+, g AS (SELECT *, CASE WHEN length(replace(source_code, 'nan', '')) < 14
+                       THEN rpad(replace(source_code, 'nan', ''), 14, 'X')
+                       ELSE replace(source_code, 'nan', '') END AS gift_code FROM clean_gifts),
+l AS (SELECT client, upper(SourceCode) AS code, sum(Quantity) AS q, count(DISTINCT CampaignCode) AS nc,
+             min(CampaignCode) AS cc FROM source_code_raw GROUP BY ALL)
+SELECT g.gift_bronze_sk, g.client, g.gift_code, l.code IS NOT NULL AS listed, CAST(l.q AS BIGINT) AS listed_quantity,
+       CASE WHEN l.nc = 1 THEN l.cc ELSE g.campaign_code END AS campaign_code
+FROM g LEFT JOIN l ON l.client = g.client AND l.code = g.gift_code
+""".replace("\n, g AS", ", g AS", 1))
+
+MATCH_CURATED_KEY = with_clean(f"""
+, ph AS ({_PH_BODY}),
+dim AS (
+  SELECT client, coalesce(trim(upper(SourceCode)), '') AS c, coalesce(trim({_DEFAULT_NAME}), '') AS n,
+         coalesce(trim(CampaignCode), '') AS p, upper(client) || '_sc_' || coalesce(upper(SourceCode), '') AS k
+  FROM source_code_raw
+  UNION ALL
+  SELECT client, coalesce(trim(source_code), ''), coalesce(trim(campaign_name), ''), coalesce(trim(campaign_code), ''),
+         sc_key_curated FROM ph),
+t1 AS (SELECT client, c, n, p, min(k) AS k FROM dim GROUP BY ALL),
+t2 AS (SELECT client, c, n, min(k) AS k FROM dim GROUP BY ALL),
+t3 AS (SELECT client, c, min(k) AS k FROM dim GROUP BY ALL),
+t4 AS (SELECT client, fy, min(sc_key_curated) AS k FROM ph WHERE fy IS NOT NULL GROUP BY ALL),
+g AS (SELECT gift_bronze_sk, client, gift_fy, coalesce(trim(source_code), '') AS c,
+             coalesce(trim(campaign_name), '') AS n, coalesce(trim(campaign_code), '') AS p FROM clean_gifts)
+SELECT g.gift_bronze_sk, g.client, coalesce(t1.k, t2.k, t3.k, t4.k) AS sc_key_curated,
+       CAST(CASE WHEN t1.k IS NOT NULL THEN 1 WHEN t2.k IS NOT NULL THEN 2 WHEN t3.k IS NOT NULL THEN 3
+                 WHEN t4.k IS NOT NULL THEN 4 END AS INTEGER) AS match_tier
+FROM g
+LEFT JOIN t1 ON t1.client = g.client AND t1.c = g.c AND t1.n = g.n AND t1.p = g.p
+LEFT JOIN t2 ON t2.client = g.client AND t2.c = g.c AND t2.n = g.n
+LEFT JOIN t3 ON t3.client = g.client AND t3.c = g.c
+LEFT JOIN t4 ON t4.client = g.client AND t4.fy = g.gift_fy
+""".replace("\n, ph AS", ", ph AS", 1))
+
+BUILD_GIFT_TABLE = with_clean(f"""
+, tracked AS (SELECT DISTINCT client, CampaignCode FROM source_code_raw WHERE CampaignCode IS NOT NULL)
+SELECT g.gift_bronze_sk, g.client, g.gift_id, g.donor_id, g.gift_date, g.gift_amount, g.source_code,
+       g.campaign_code, g.gift_fy,
+       CAST(row_number() OVER (PARTITION BY g.client, g.donor_id
+                               ORDER BY g.gift_date, g.gift_amount DESC, g.gift_id, g.gift_bronze_sk) AS INTEGER)
+         AS gift_number,
+       t.CampaignCode IS NOT NULL AS tracked_campaign, {RUN_TS} AS ingest_ts
+FROM clean_gifts g LEFT JOIN tracked t ON t.client = g.client AND t.CampaignCode = g.campaign_code
+""".replace("\n, tracked AS", ", tracked AS", 1))
+
+def _num(col: str, kind: str = "DOUBLE") -> str:
+    return f"TRY_CAST(trim({col}) AS {kind})"
+
+
+def _whole(col: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({col}), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({col}) AS BIGINT) END"
+
+
+BUILD_BUDGET_TABLE = f"""
+SELECT trim(Client) AS client, trim(Budg_Type) AS budg_type, {_whole('Budg_FY')} AS budg_fy,
+       {_whole('Budg_FYQtr')} AS budg_fy_qtr, {_whole('Budg_FYMonth')} AS budg_fy_month,
+       trim(Budg_CampaignCode) AS budg_campaign_code, trim(Budg_CampaignName) AS budg_campaign_name,
+       trim(Budg_CampaignGroup) AS budg_campaign_group, trim(Budg_Channel) AS budg_channel,
+       trim(Budg_Program) AS budg_program, Budg_MailDate AS budg_mail_date,
+       {_num('Budg_Quantity')} AS budg_quantity, {_num('Budg_Gifts')} AS budg_gifts,
+       {_num('Budg_Revenue')} AS budg_revenue, {_num('Budg_Cost')} AS budg_cost,
+       {_num('Budg_YE_Gifts')} AS budg_ye_gifts, {_num('Budg_YE_Revenue')} AS budg_ye_revenue,
+       trim(Budg_Client_CampCode) AS budg_client_campcode,
+       coalesce(Data_Processed_At, {RUN_TS}) AS data_processed_at, {RUN_TS} AS ingest_ts, {RUN_TS} AS update_ts
+FROM budget_raw
+"""
+
+PASSTHROUGH_RESPONSE_CURVE = f"""
+SELECT Client AS client, CampaignCode AS campaign_code, WeekNumber AS week_number,
+       CumResponsePct AS cum_response_pct, CumRevenuePct AS cum_revenue_pct, {RUN_TS} AS ingest_ts,
+       {RUN_TS} AS update_ts
+FROM response_curve
+"""
+
+
+def _clean_over(where: str) -> str:
+    """Cleaned gifts over the raw records matching ``where``."""
+    return CLEAN_GIFTS_BODY.replace("FROM gift_raw) r", f"FROM gift_raw WHERE {where}) r")
+
+
+_DEAD = f"SELECT DISTINCT effective_pk FROM delete_lookup WHERE table_name = 'gift' AND delete_ts > {MARK_TS}"
+_STORED = _clean_over(f"_update_ts <= {MARK_TS}")
+_STAGED = f"SELECT * FROM clean_gifts WHERE gift_bronze_sk NOT IN ({_DEAD})"
+
+UPSERT_GIFTS = with_clean("""
+SELECT gift_bronze_sk, client, gift_id, donor_id, gift_date, gift_amount, source_code, campaign_code, update_ts,
+       gift_fy FROM clean_gifts
+""")
+
+APPLY_GIFT_DELETES = with_clean(f"""
+SELECT gift_bronze_sk, client, gift_id, donor_id, gift_date, gift_amount FROM ({_STAGED})
+""")
+
+DONORS_OF_DELETED_GIFTS = with_clean(f"""
+SELECT DISTINCT client, donor_id FROM clean_gifts WHERE gift_bronze_sk IN ({_DEAD})
+""")
+
+IMPACTED_DONOR_HISTORY = with_clean(f"""
+, old AS ({_STORED}),
+new AS ({_STAGED}),
+late AS (SELECT DISTINCT client, {KEY_SQL} AS gift_id FROM gift_raw
+         WHERE _update_ts IS NULL OR _update_ts > {MARK_TS}),
+touched AS (
+  SELECT client, donor_id FROM new WHERE update_ts IS NULL OR update_ts > {MARK_TS}
+  UNION SELECT o.client, o.donor_id FROM old o JOIN late l ON l.client = o.client AND l.gift_id = o.gift_id
+  UNION SELECT DISTINCT client, donor_id FROM clean_gifts WHERE gift_bronze_sk IN ({_DEAD}))
+SELECT n.gift_bronze_sk, n.client, n.gift_id, n.donor_id, n.gift_date, n.gift_amount, n.state, n.zip_code
+FROM new n WHERE EXISTS (SELECT 1 FROM touched t WHERE t.client = n.client AND t.donor_id = n.donor_id)
+""".replace("\n, old AS", ", old AS", 1))
+
+DROP_ORPHAN_DONORS = with_clean(f"""
+, stored AS (SELECT DISTINCT client, donor_id FROM ({_STORED})),
+remaining AS ({_STAGED})
+SELECT s.client, s.donor_id FROM stored s
+WHERE EXISTS (SELECT 1 FROM remaining r WHERE r.client = s.client AND r.donor_id = s.donor_id)
+""".replace("\n, stored AS", ", stored AS", 1))
+
+NEXT_WATERMARK = """
+SELECT g.client, 'gift' AS table_name, 'staged' AS stage, max(g._update_ts) AS update_mark,
+       (SELECT max(delete_ts) FROM delete_lookup WHERE table_name = 'gift') AS delete_mark
+FROM gift_raw g GROUP BY g.client
+"""
+
+PUBLISH_INCREMENTAL = with_clean(f"""
+, cur AS ({_STORED}),
+stg AS ({_STAGED}),
+newer AS (SELECT * FROM stg WHERE update_ts IS NULL OR update_ts > {MARK_TS})
+SELECT gift_bronze_sk, client, gift_id, donor_id, gift_date, gift_amount, update_ts FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM newer n WHERE n.client = c.client AND n.gift_id = c.gift_id)
+UNION ALL
+SELECT gift_bronze_sk, client, gift_id, donor_id, gift_date, gift_amount, update_ts FROM newer
+""".replace("\n, cur AS", ", cur AS", 1))
+
+SYNC_DELETES = with_clean(f"""
+, cur AS ({_STORED}),
+stg AS ({_STAGED})
+SELECT gift_bronze_sk, client, gift_id, donor_id, gift_amount FROM cur
+WHERE gift_bronze_sk IN (SELECT gift_bronze_sk FROM stg)
+""".replace("\n, cur AS", ", cur AS", 1))
+
+MAX_GIFT_DATES = with_clean(f"""
+SELECT a.client, a.trx_parquet, b.curated FROM
+  (SELECT client, max(gift_date) AS trx_parquet FROM clean_gifts GROUP BY client) a
+  LEFT JOIN (SELECT client, max(gift_date) AS curated FROM ({_STAGED}) GROUP BY client) b ON b.client = a.client
+""")
+
+
+def _check_sql(body: str, dataset: str, check: str, level: str, failed: str) -> str:
+    return (f"SELECT client, '{dataset}' AS dataset, '{check}' AS \"check\", '{level}' AS level, "
+            f"{failed} AS failed, CAST(observed AS BIGINT) AS observed FROM ({body})")
+
+
+_CLIENTS = "SELECT client FROM source_code_raw UNION SELECT client FROM clean_gifts"
+
+QA_CODES_POPULATED = with_clean(f", ph AS ({_PH_BODY})\n" + _check_sql(f"""
+  SELECT c.client, coalesce(n.observed, 0) AS observed FROM ({_CLIENTS}) c LEFT JOIN (
+    SELECT client, count(DISTINCT code) AS observed FROM (
+      SELECT client, SourceCode AS code FROM source_code_raw UNION ALL SELECT client, source_code FROM ph)
+    WHERE length(trim(code)) > 0 GROUP BY client) n ON n.client = c.client""",
+    "source_code", "codes_populated", "error", "observed = 0"))
+
+QA_PLACEHOLDERS = with_clean(f", ph AS ({_PH_BODY})\n" + _check_sql(f"""
+  SELECT c.client, coalesce(n.observed, 0) AS observed FROM ({_CLIENTS}) c LEFT JOIN (
+    SELECT client, count(DISTINCT source_code) AS observed FROM ph GROUP BY client) n ON n.client = c.client""",
+    "source_code", "placeholders", "error", "observed = 0"))
+
+QA_VOLUME = with_clean(_check_sql("SELECT client, count(*) AS observed FROM clean_gifts GROUP BY client",
+                                  "transactions", "volume", "warning", "false"))
+
+QA_IDS_PRESENT = f"""
+SELECT client, "check", 'transactions' AS dataset, 'warning' AS level, observed > 0 AS failed, observed FROM (
+  SELECT client, 'missing_donor_id' AS "check",
+         CAST(count(*) FILTER (WHERE DonorID IS NULL OR DonorID IN ('nan', 'None', '')) AS BIGINT) AS observed
+  FROM gift_raw GROUP BY client
+  UNION ALL
+  SELECT client, 'missing_gift_id', CAST(count(*) FILTER (WHERE ({GID_SQL}) IS NULL) AS BIGINT)
+  FROM gift_raw GROUP BY client)
+"""
+
+QA_GIFT_CODES = with_clean(_check_sql(
+    "SELECT client, count(DISTINCT source_code) AS observed FROM clean_gifts GROUP BY client",
+    "gift", "gift_codes", "warning", "observed = 0"))
+
+QA_RECONCILE_AMOUNTS = with_clean("""
+, r AS (SELECT client, sum(GiftAmount) AS raw, min(GiftDate) AS lo, max(GiftDate) AS hi FROM gift_raw
+        WHERE GiftAmount > 0 AND GiftDate IS NOT NULL GROUP BY client),
+t AS (SELECT r.client, CAST(round_even(r.raw, 0) AS BIGINT) AS raw_total,
+             CAST(round_even(coalesce((SELECT sum(g.gift_amount) FROM clean_gifts g WHERE g.client = r.client
+                                        AND g.gift_date BETWEEN r.lo AND r.hi), 0), 0) AS BIGINT) AS gift_total
+      FROM r)
+SELECT client, 'gift' AS dataset, 'reconcile_amounts' AS "check", 'warning' AS level,
+       raw_total > gift_total AS failed, raw_total, gift_total FROM t
+""".replace("\n, r AS", ", r AS", 1))
+
+QA_DONOR_MISSING = with_clean(_check_sql(
+    "SELECT client, count(*) FILTER (WHERE donor_id IS NULL) AS observed FROM "
+    "(SELECT DISTINCT client, donor_id FROM clean_gifts) GROUP BY client",
+    "donor", "donor_missing", "warning", "observed > 0"))
+
+QA_DONOR_DUPLICATES = with_clean(_check_sql(
+    "SELECT client, count(*) - count(DISTINCT donor_id) AS observed FROM "
+    "(SELECT DISTINCT client, donor_id, state, zip_code FROM clean_gifts) GROUP BY client",
+    "donor", "donor_duplicates", "error", "observed > 0"))
+
+QA_DONOR_COUNT = with_clean("""
+SELECT client, 'donor' AS dataset, 'donor_count' AS "check", 'error' AS level, false AS failed,
+       count(DISTINCT donor_id) AS trx_donors, count(DISTINCT donor_id) AS donor_rows
+FROM clean_gifts GROUP BY client
+""")
+
+QA_SENTINEL_PROFILE = """
+SELECT column_name, CAST(na_values AS BIGINT) AS na_values FROM (
+  UNPIVOT (SELECT """ + ", ".join(
+    f"count(*) FILTER (WHERE {c} = '<NA>') AS {c}"
+    for c in ("client", "GiftID", "Gift_ID", "DonorID", "SourceCode", "CampaignCode", "CampaignName",
+              "PackageID", "ListCode", "State", "ZipCode", "PaymentMethod")) + """ FROM gift_raw)
+  ON COLUMNS(*) INTO NAME column_name VALUE na_values)
+"""
+
+CAMPAIGN_RESULTS = with_clean("""
+SELECT g.client, g.campaign_code, g.gifts, g.donors, g.revenue, g.revenue / g.gifts AS average_gift,
+       g.first_gift_date, g.last_gift_date, CAST(m.mailed AS BIGINT) AS mailed,
+       CASE WHEN m.mailed IS NOT NULL AND m.mailed <> 0 THEN g.gifts / m.mailed END AS response_rate
+FROM (SELECT client, campaign_code, count(*) AS gifts, count(DISTINCT donor_id) AS donors, sum(gift_amount) AS revenue,
+             min(gift_date) AS first_gift_date, max(gift_date) AS last_gift_date
+      FROM clean_gifts WHERE campaign_code IS NOT NULL GROUP BY ALL) g
+LEFT JOIN (SELECT client, CampaignCode, sum(Quantity) AS mailed FROM source_code_raw
+           WHERE CampaignCode IS NOT NULL GROUP BY ALL) m
+  ON m.client = g.client AND m.CampaignCode = g.campaign_code
+""")
+
+BUDGET_VS_ACTUAL = with_clean(f"""
+, b AS (SELECT client, budg_campaign_code AS campaign_code, sum(budg_revenue) AS budget_revenue,
+               sum(budg_gifts) AS budget_gifts
+        FROM ({BUILD_BUDGET_TABLE}) WHERE budg_type = 'Budget' AND budg_campaign_code IS NOT NULL GROUP BY ALL),
+a AS (SELECT client, campaign_code, sum(gift_amount) AS rev, count(*) AS n FROM clean_gifts
+      WHERE campaign_code IS NOT NULL GROUP BY ALL)
+SELECT b.client, b.campaign_code, b.budget_revenue, b.budget_gifts, coalesce(a.rev, 0.0) AS actual_revenue,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS actual_gifts, coalesce(a.rev, 0.0) - b.budget_revenue AS revenue_variance
+FROM b LEFT JOIN a ON a.client = b.client AND a.campaign_code = b.campaign_code
+""".replace("\n, b AS", ", b AS", 1))
+
+CAMPAIGN_RESPONSE_ACTUALS = with_clean(f"""
+, md AS (SELECT client, CampaignCode AS campaign_code, min({MAIL_DATE_SQL}) AS mail_date FROM source_code_raw
+         WHERE CampaignCode IS NOT NULL GROUP BY ALL),
+pts AS (SELECT r.Client AS client, r.CampaignCode AS campaign_code, r.WeekNumber AS week_number,
+               m.mail_date, r.CumResponsePct AS expected_cum_pct
+        FROM response_curve r LEFT JOIN md m ON m.client = r.Client AND m.campaign_code = r.CampaignCode)
+SELECT p.client, p.campaign_code, p.week_number, p.mail_date, p.expected_cum_pct,
+  CASE WHEN p.mail_date IS NOT NULL AND (SELECT count(*) FROM clean_gifts g WHERE g.client = p.client
+        AND g.campaign_code = p.campaign_code AND g.gift_date >= p.mail_date) > 0 THEN
+    100.0 * (SELECT count(*) FROM clean_gifts g WHERE g.client = p.client AND g.campaign_code = p.campaign_code
+             AND g.gift_date >= p.mail_date AND g.gift_date < p.mail_date + to_days(7 * p.week_number))
+    / (SELECT count(*) FROM clean_gifts g WHERE g.client = p.client AND g.campaign_code = p.campaign_code
+       AND g.gift_date >= p.mail_date) END AS actual_cum_pct
+FROM pts p
+""".replace("\n, md AS", ", md AS", 1))
+
+DONOR_RETENTION_BY_FY = with_clean("""
+, d AS (SELECT DISTINCT client, donor_id, gift_fy FROM clean_gifts WHERE gift_fy IS NOT NULL),
+f AS (SELECT client, donor_id, min(gift_fy) AS first_fy FROM d GROUP BY ALL),
+per AS (SELECT d.client, d.gift_fy, count(*) AS donors,
+               count(*) FILTER (WHERE f.first_fy = d.gift_fy) AS new_donors,
+               count(*) FILTER (WHERE EXISTS (SELECT 1 FROM d p WHERE p.client = d.client
+                                              AND p.donor_id = d.donor_id AND p.gift_fy = d.gift_fy - 1)) AS retained
+        FROM d JOIN f ON f.client = d.client AND f.donor_id = d.donor_id GROUP BY ALL)
+SELECT a.client, CAST(a.gift_fy AS INTEGER) AS gift_fy, a.donors, a.new_donors, a.retained,
+       CASE WHEN coalesce(b.donors, 0) > 0 THEN a.retained / b.donors END AS retention_rate
+FROM per a LEFT JOIN per b ON b.client = a.client AND b.gift_fy = a.gift_fy - 1
+""".replace("\n, d AS", ", d AS", 1))
+
+BUILD_DONOR_TABLE = DONOR_TABLE

@@ -98,6 +98,13 @@ def load_deletes(spark: SparkSession, root: str, table_name: str | None = "gift"
     return df if table_name is None else df.filter(F.col("table_name") == F.lit(table_name))
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a table written by :func:`write_table`.  An empty table
+    written with tenant partitions leaves no data file, so the schema it was
+    written with is given."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = "client") -> None:
     """Write a reporting table as Parquet, partitioned by tenant when it has
     a tenant column so later tenant filters prune whole folders.  A
