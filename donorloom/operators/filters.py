@@ -59,6 +59,12 @@ def resolve_gift_id(first: str = "GiftID", second: str = "Gift_ID",
     return F.when(gid.isin(*missing, ""), F.lit(None).cast("string")).otherwise(gid)
 
 
+def with_gift_id(df: DataFrame) -> DataFrame:
+    """Add the resolved ``gift_id``.  Column names resolve case-insensitively,
+    so the second spelling ``Gift_ID`` is folded into it and dropped."""
+    return df.withColumn("_gift_id", resolve_gift_id()).drop("Gift_ID").withColumnRenamed("_gift_id", "gift_id")
+
+
 def synthetic_gift_id(key: str = "gift_bronze_sk") -> Column:
     """Stable id of a record without a gift id: ``_`` + its load key.
 
@@ -101,9 +107,10 @@ def dedupe_gifts(df: DataFrame) -> DataFrame:
     """Keep one record per (client, gift id): the latest version.
 
     The gift id is resolved with :func:`resolve_gift_id` and added as
-    ``gift_id``; records with no gift id are all kept.
+    ``gift_id`` (see :func:`with_gift_id`); records with no gift id are all
+    kept.
     """
-    withid = df.withColumn("gift_id", resolve_gift_id())
+    withid = with_gift_id(df)
     keyed = withid.withColumn("_dedupe_id", F.coalesce(F.col("gift_id"), synthetic_gift_id()))
     out = keep_latest(keyed, ["client", "_dedupe_id"], latest_version_order())
     return out.drop("_dedupe_id")

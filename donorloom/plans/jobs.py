@@ -58,7 +58,7 @@ def dedupe_gifts(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_missing_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every record's gift id, synthetic where the record has none."""
-    df = _raw_gifts(spark, root).withColumn("gift_id", filters.resolve_gift_id())
+    df = filters.with_gift_id(_raw_gifts(spark, root))
     return filters.assign_missing_ids(df).select("gift_bronze_sk", "client", "gift_id", "has_real_id")
 
 

@@ -102,7 +102,7 @@ MAIL_DATE_SQL = ("coalesce(CASE WHEN regexp_matches(substr(MailDate, 1, 10), '^[
 
 DEDUPE_GIFTS = f"""
 SELECT gift_bronze_sk, client, gift_id, GiftAmount, DonorID, _update_ts FROM (
-  SELECT *, row_number() OVER (PARTITION BY client, {KEY_SQL}
+  SELECT * EXCLUDE (Gift_ID), row_number() OVER (PARTITION BY client, {KEY_SQL}
                                ORDER BY _update_ts DESC NULLS LAST, gift_bronze_sk DESC) AS rn,
          {GID_SQL} AS gift_id
   FROM gift_raw) WHERE rn = 1

@@ -32,9 +32,7 @@ def run_sql(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if v is pd.NaT:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
