@@ -27,8 +27,11 @@ def nullify(c: Column | str, tokens: Iterable[str] = GIFT_SENTINELS) -> Column:
 
 
 def strip_one_float_suffix(c: Column | str) -> Column:
-    """Remove one trailing ``.0`` left by a float export (``1000.0`` -> ``1000``)."""
-    return F.regexp_replace(_col(c), r"\.0$", "")
+    """Remove one trailing ``.0`` left by a float export (``1000.0`` -> ``1000``).
+    A suffix test and a substring, cheaper than a regular expression."""
+    c = _col(c)
+    return F.when(c.endswith(".0"), c.substr(F.lit(1), F.length(c) - 2)) \
+        .otherwise(c)
 
 
 def strip_float_zeros(c: Column | str) -> Column:

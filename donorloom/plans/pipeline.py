@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..config import RunSettings
 from ..functions.text import report_channel
+from ..operators.ranking import row_number_within, text_slice_key
 from ..operators import attribution, codes, conform, donors, filters, gifts, incremental, quality
 from ..schemas import BUDGET, CLEAN_GIFT, DONOR, GIFT, RESPONSE_CURVE, SOURCE_CODE
 from ..sources import tables
@@ -68,10 +69,10 @@ def build_source_code_dimension(clean: DataFrame, raw_codes: DataFrame, settings
     listed = codes.build_listed_codes(raw_codes, rng, settings)
     ph = codes.unsourced_placeholders(rng, settings)
     inferred = codes.infer_missing_codes(clean, raw_codes, settings)
-    from ..operators.ranking import row_number_within
     inferred = row_number_within(inferred, ["client"],
                                  [F.col(c).asc() for c in ("source_code", "campaign_code", "campaign_name",
-                                                           "gift_fy")], "source_code_key")
+                                                           "gift_fy")], "source_code_key",
+                                 text_slice_key("source_code"))
     inferred = conform.stamp_audit(inferred, settings.run_ts, force_processed=True)
     ph = ph.withColumn("source_code_key", F.lit(None).cast("bigint"))
     ph = conform.stamp_audit(ph, settings.run_ts, force_processed=True)
