@@ -77,11 +77,14 @@ def rollup_quantity(codes: DataFrame, code: str = "SourceCode", qty: str = "Quan
     ``Quantity`` becomes the total (null when all are null), ``_Quantity``
     keeps the surviving row's own value and ``rows`` counts the drops.  The
     surviving row is the least by its remaining columns, so the choice is
-    deterministic.
+    deterministic.  One grouped aggregate (a null code is a group of its
+    own), combined map-side.
     """
-    totals = codes.groupBy("client", code).agg(F.sum(qty).alias("_total"), F.count(F.lit(1)).alias("rows"))
-    one = dedupe_by_key(codes, ["client", code])
-    out = one.join(totals, on=["client", code], how="inner")
+    rest = [c for c in codes.columns if c not in ("client", code)]
+    row = F.struct(*[F.col(f"`{c}`") for c in rest])
+    agg = codes.groupBy("client", code).agg(F.sum(qty).alias("_total"), F.count(F.lit(1)).alias("rows"),
+                                           F.min_by(row, row).alias("_w"))
+    out = agg.select("client", code, *[F.col(f"_w.`{c}`").alias(c) for c in rest], "_total", "rows")
     return out.withColumns({"_Quantity": F.col(qty), qty: F.col("_total")}).drop("_total")
 
 
