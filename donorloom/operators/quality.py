@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import MONEY
 from ..functions.text import GIFT_SENTINELS
 from .filters import resolve_gift_id
 
@@ -87,14 +88,14 @@ def qa_reconcile_amounts(raw: DataFrame, gifts: DataFrame) -> DataFrame:
     gifts; both totals are grouped aggregates.
     """
     pos = raw.filter((F.col("GiftAmount") > 0) & F.col("GiftDate").isNotNull())
-    r = pos.groupBy("client").agg(F.sum("GiftAmount").alias("_raw"), F.min("GiftDate").alias("_lo"),
+    r = pos.groupBy("client").agg(F.sum(F.col("GiftAmount").cast(MONEY)).alias("_raw"), F.min("GiftDate").alias("_lo"),
                                   F.max("GiftDate").alias("_hi"))
     g = (gifts.join(F.broadcast(r.select("client", "_lo", "_hi")), on="client", how="inner")
          .filter((F.col("gift_date") >= F.col("_lo")) & (F.col("gift_date") <= F.col("_hi")))
-         .groupBy("client").agg(F.sum("gift_amount").alias("_gift")))
+         .groupBy("client").agg(F.sum(F.col("gift_amount").cast(MONEY)).alias("_gift")))
     j = r.join(g, on="client", how="left")
     raw_total = F.bround(F.col("_raw"), 0).cast("bigint")
-    gift_total = F.bround(F.coalesce(F.col("_gift"), F.lit(0.0)), 0).cast("bigint")
+    gift_total = F.bround(F.coalesce(F.col("_gift"), F.lit(0).cast(MONEY)), 0).cast("bigint")
     return j.select("client", F.lit("gift").alias("dataset"), F.lit("reconcile_amounts").alias("check"),
                     F.lit("warning").alias("level"), (raw_total > gift_total).alias("failed"),
                     raw_total.alias("raw_total"), gift_total.alias("gift_total"))

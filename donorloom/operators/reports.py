@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import money_sum
 from ..functions.dates import parse_mail_date
 
 
@@ -28,7 +29,7 @@ def campaign_results(gifts: DataFrame, raw_codes: DataFrame) -> DataFrame:
     g = (gifts.filter(F.col("campaign_code").isNotNull())
          .groupBy("client", "campaign_code")
          .agg(F.count(F.lit(1)).alias("gifts"), F.count_distinct("donor_id").alias("donors"),
-              F.sum("gift_amount").alias("revenue"), F.min("gift_date").alias("first_gift_date"),
+              money_sum("gift_amount").alias("revenue"), F.min("gift_date").alias("first_gift_date"),
               F.max("gift_date").alias("last_gift_date")))
     j = g.join(mailed_quantity(raw_codes), on=["client", "campaign_code"], how="left")
     return j.select(
@@ -55,9 +56,9 @@ def budget_vs_actual(budget: DataFrame, gifts: DataFrame) -> DataFrame:
     beside the actual cleaned gifts of that campaign (0 when none)."""
     b = (budget.filter((F.col("budg_type") == "Budget") & F.col("budg_campaign_code").isNotNull())
          .groupBy("client", F.col("budg_campaign_code").alias("campaign_code"))
-         .agg(F.sum("budg_revenue").alias("budget_revenue"), F.sum("budg_gifts").alias("budget_gifts")))
+         .agg(money_sum("budg_revenue").alias("budget_revenue"), money_sum("budg_gifts").alias("budget_gifts")))
     a = (gifts.filter(F.col("campaign_code").isNotNull()).groupBy("client", "campaign_code")
-         .agg(F.sum("gift_amount").alias("actual_revenue"), F.count(F.lit(1)).alias("actual_gifts")))
+         .agg(money_sum("gift_amount").alias("actual_revenue"), F.count(F.lit(1)).alias("actual_gifts")))
     j = b.join(a, on=["client", "campaign_code"], how="left")
     actual_revenue = F.coalesce(F.col("actual_revenue"), F.lit(0.0))
     return j.select("client", "campaign_code", "budget_revenue", "budget_gifts",

@@ -160,7 +160,7 @@ class Layout:
         return f"{self.root.rstrip('/')}/meta/{table}"
 
 
-STAGED_TABLES = ("transactions", "gift", "donor", "source_code", "budget", "response_curve")
+STAGED_TABLES = ("clean_gift", "transactions", "gift", "donor", "source_code", "budget", "response_curve")
 
 
 def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_budget: DataFrame,
@@ -177,6 +177,7 @@ def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_bud
     donor = donors.build_donor_table(clean, settings)
     out = {
         "clean": clean,
+        "clean_gift": clean,
         "transactions": build_transactions(clean, raw_codes, dim, settings, raw),
         "gift": build_gift_table(clean, raw_codes, settings),
         "donor": donor,
@@ -272,8 +273,7 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     raw_codes = tables.load_source_codes(spark, root)
     deletes = tables.load_deletes(spark, root, None)
 
-    old_trx = spark.read.parquet(state.staged("transactions"))
-    old_clean = old_trx.select(*[f.name for f in CLEAN_GIFT.fields])
+    old_clean = spark.read.parquet(state.staged("clean_gift")).select(*[f.name for f in CLEAN_GIFT.fields])
     old_gift = spark.read.parquet(state.staged("gift"))
     old_donor = spark.read.parquet(state.staged("donor"))
 
@@ -303,7 +303,7 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     dim = build_source_code_dimension(merged, raw_codes, settings)
     trx = build_transactions(merged, raw_codes, dim, settings, raw_all)
     checks = run_checks(raw_all, raw_codes, merged, dim, donor, settings)
-    out = {"transactions": trx, "gift": gift, "donor": donor, "source_code": dim,
+    out = {"clean_gift": merged, "transactions": trx, "gift": gift, "donor": donor, "source_code": dim,
            "budget": build_budget_table(tables.load_budget(spark, root), settings)}
     rc = passthrough_response_curve(tables.read_tenant_table(spark, root, "response_curve"), settings)
     if rc is not None:
@@ -318,7 +318,7 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     ok = publishable(gate)
     for t in out:
         staged = spark.read.parquet(layout.staged(t)).join(F.broadcast(ok), on="client", how="left_semi")
-        if t in ("gift", "transactions"):
+        if t in ("gift", "transactions", "clean_gift"):
             cur = tables.read_written(spark, state.curated(t), staged.schema)
             key = ["client", "gift_id"]
             newer = staged.join(rebuilt_ids, on=key, how="left_semi")
