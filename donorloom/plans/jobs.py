@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,10 @@ def _raw_gifts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return gifts.clean_gifts(_raw_gifts(spark, root), RUN)
+    """The cleaned gifts, persisted: most jobs read them in several branches
+    (date range, dimension, joins), and the cache is keyed by plan, so every
+    job over the same folder shares one copy."""
+    return gifts.clean_gifts(_raw_gifts(spark, root), RUN).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # ---- gifts: record-level steps ----------------------------------------------------------
@@ -331,9 +335,10 @@ def resolve_campaign(spark: SparkSession, root: str) -> DataFrame:
 def build_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The wide transactions table."""
     raw = _raw_gifts(spark, root)
-    clean = gifts.clean_gifts(raw, RUN)
+    clean = _clean(spark, root)
     raw_codes = _codes(spark, root)
-    dim = pipeline.build_source_code_dimension(clean, raw_codes, RUN)
+    # the dimension feeds three lookups of the transactions
+    dim = pipeline.build_source_code_dimension(clean, raw_codes, RUN).persist(StorageLevel.MEMORY_AND_DISK)
     return pipeline.build_transactions(clean, raw_codes, dim, RUN, raw)
 
 
@@ -465,7 +470,7 @@ def sync_columns(spark: SparkSession, root: str) -> DataFrame:
 def replace_where(spark: SparkSession, root: str) -> DataFrame:
     """Check results with one dataset's slice replaced by a rerun."""
     raw = _raw_gifts(spark, root)
-    clean = gifts.clean_gifts(raw, RUN)
+    clean = _clean(spark, root)
     first = quality.union_results([quality.qa_volume(clean), quality.qa_ids_present(raw)])
     rerun = quality.union_results([quality.qa_ids_present(raw)])
     return incremental.replace_where(first, rerun, F.col("check").isin("missing_donor_id", "missing_gift_id"))
@@ -531,7 +536,7 @@ def qa_donor_count(spark: SparkSession, root: str) -> DataFrame:
 def qa_gate(spark: SparkSession, root: str) -> DataFrame:
     """Warnings, errors and the publish decision per tenant and dataset."""
     raw = _raw_gifts(spark, root)
-    clean = gifts.clean_gifts(raw, RUN)
+    clean = _clean(spark, root)
     raw_codes = _codes(spark, root)
     ph = codes.unsourced_placeholders(gifts.gift_date_range(clean), RUN)
     dim = ph.withColumn("source", F.lit("unsourced fallbacks"))

@@ -173,9 +173,10 @@ def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_bud
     if deletes is not None:
         clean = incremental.apply_deletes(clean, deletes, delete_mark)
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    dim = build_source_code_dimension(clean, raw_codes, settings)
+    dim = build_source_code_dimension(clean, raw_codes, settings).persist(StorageLevel.MEMORY_AND_DISK)
     donor = donors.build_donor_table(clean, settings)
     out = {
+        "dimension": dim,
         "clean": clean,
         "clean_gift": clean,
         "transactions": build_transactions(clean, raw_codes, dim, settings, raw),
@@ -227,6 +228,7 @@ def refresh_from(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_
         built["clean"], tables.read_written(spark, layout.curated("gift"), _written_schema(built["gift"])))
     tables.write_table(fresh, layout.meta("max_gift_dates"), partition_by=None)
     built["clean"].unpersist()
+    built["dimension"].unpersist()
     return gate
 
 
