@@ -129,3 +129,66 @@ def donor_retention_by_fy(gifts: DataFrame) -> DataFrame:
     return out.select("client", F.col("gift_fy").cast("int"), F.col("donors").cast("bigint"),
                       F.col("new_donors").cast("bigint"), F.col("retained").cast("bigint"),
                       rate.alias("retention_rate"))
+
+
+def campaign_cost_per_dollar(gifts: DataFrame, raw_codes: DataFrame) -> DataFrame:
+    """Per (client, campaign) of the mailing plan: mailing cost (pieces times
+    package plus list cost per piece, summed over the campaign's drops),
+    revenue of its cleaned gifts, net revenue and cost per dollar raised
+    (null unless revenue is positive)."""
+    cost = (raw_codes.filter(F.col("CampaignCode").isNotNull())
+            .groupBy("client", F.col("CampaignCode").alias("campaign_code"))
+            .agg(money_sum(F.col("Quantity") * (F.coalesce(F.col("PackageCPP"), F.lit(0.0))
+                                                + F.coalesce(F.col("ListCPP"), F.lit(0.0)))).alias("cost")))
+    rev = (gifts.filter(F.col("campaign_code").isNotNull()).groupBy("client", "campaign_code")
+           .agg(money_sum("gift_amount").alias("revenue"), F.count(F.lit(1)).alias("gifts")))
+    j = cost.join(rev, on=["client", "campaign_code"], how="left")
+    revenue = F.coalesce(F.col("revenue"), F.lit(0.0))
+    return j.select("client", "campaign_code", "cost", revenue.alias("revenue"),
+                    F.coalesce(F.col("gifts"), F.lit(0)).cast("bigint").alias("gifts"),
+                    (revenue - F.col("cost")).alias("net_revenue"),
+                    F.when(revenue > 0, F.col("cost") / revenue).alias("cost_per_dollar"))
+
+
+def _donor_years(gifts: DataFrame) -> DataFrame:
+    """Giving per (client, donor, fiscal year), summed exactly."""
+    return (gifts.filter(F.col("gift_fy").isNotNull()).groupBy("client", "donor_id", "gift_fy")
+            .agg(F.sum(F.col("gift_amount").cast("decimal(38,10)")).alias("_total")))
+
+
+def donor_giving_change_by_fy(gifts: DataFrame) -> DataFrame:
+    """Per (client, fiscal year): donors who gave more, less or the same as
+    in the previous fiscal year, and donors without a gift the year before
+    (new or returning).  The previous year is an equi-join on FY - 1 of the
+    per-donor annual totals."""
+    years = _donor_years(gifts)
+    prev = years.select("client", "donor_id", (F.col("gift_fy") + 1).alias("gift_fy"),
+                        F.col("_total").alias("_prev"))
+    j = years.join(prev, on=["client", "donor_id", "gift_fy"], how="left")
+    return j.groupBy("client", "gift_fy").agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.count_if(F.col("_total") > F.col("_prev")).alias("upgraded"),
+        F.count_if(F.col("_total") < F.col("_prev")).alias("downgraded"),
+        F.count_if(F.col("_total") == F.col("_prev")).alias("unchanged"),
+        F.count_if(F.col("_prev").isNull()).alias("new_or_returning"),
+    ).select("client", F.col("gift_fy").cast("int"), *[F.col(c).cast("bigint") for c in
+                                                        ("donors", "upgraded", "downgraded", "unchanged",
+                                                         "new_or_returning")])
+
+
+def lapsed_donors_by_fy(gifts: DataFrame) -> DataFrame:
+    """Per (client, fiscal year present in the gifts): donors who gave in the
+    previous fiscal year but not in this one, and what they gave that
+    previous year.  An anti join of last year's donors against this year's."""
+    years = _donor_years(gifts)
+    fys = years.select("client", "gift_fy").distinct()
+    prev = years.select("client", "donor_id", (F.col("gift_fy") + 1).alias("gift_fy"), "_total")
+    lapsed = (prev.join(fys, on=["client", "gift_fy"], how="left_semi")
+              .join(years.select("client", "donor_id", "gift_fy"), on=["client", "donor_id", "gift_fy"],
+                    how="left_anti"))
+    agg = lapsed.groupBy("client", "gift_fy").agg(F.count(F.lit(1)).alias("lapsed_donors"),
+                                                  F.sum("_total").cast("double").alias("lapsed_prior_revenue"))
+    return (fys.join(agg, on=["client", "gift_fy"], how="left")
+            .select("client", F.col("gift_fy").cast("int"),
+                    F.coalesce(F.col("lapsed_donors"), F.lit(0)).cast("bigint").alias("lapsed_donors"),
+                    F.coalesce(F.col("lapsed_prior_revenue"), F.lit(0.0)).alias("lapsed_prior_revenue")))

@@ -678,3 +678,18 @@ def gift_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     q.awaitTermination()
     return gift_stream.read_gift_table(spark, f"{out}/table", RUN).select(
         "gift_bronze_sk", "client", "gift_id", "donor_id", "gift_date", "gift_amount", "update_ts")
+
+
+def campaign_cost_per_dollar(spark: SparkSession, root: str) -> DataFrame:
+    """Mailing cost against revenue per campaign."""
+    return reports.campaign_cost_per_dollar(_clean(spark, root), _codes(spark, root))
+
+
+def donor_giving_change_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Donors who upgraded, downgraded or kept their giving per fiscal year."""
+    return reports.donor_giving_change_by_fy(_clean(spark, root))
+
+
+def lapsed_donors_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Donors lost per fiscal year and their previous-year giving."""
+    return reports.lapsed_donors_by_fy(_clean(spark, root))

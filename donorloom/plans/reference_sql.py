@@ -620,3 +620,42 @@ FROM per a LEFT JOIN per b ON b.client = a.client AND b.gift_fy = a.gift_fy - 1
 """.replace("\n, d AS", ", d AS", 1))
 
 BUILD_DONOR_TABLE = DONOR_TABLE
+
+CAMPAIGN_COST_PER_DOLLAR = with_clean("""
+, c AS (SELECT client, CampaignCode AS campaign_code,
+               CAST(sum(CAST(Quantity * (coalesce(PackageCPP, 0) + coalesce(ListCPP, 0)) AS DECIMAL(38, 10)))
+                    AS DOUBLE) AS cost
+        FROM source_code_raw WHERE CampaignCode IS NOT NULL GROUP BY ALL),
+r AS (SELECT client, campaign_code, sum(gift_amount) AS revenue, count(*) AS gifts FROM clean_gifts
+      WHERE campaign_code IS NOT NULL GROUP BY ALL)
+SELECT c.client, c.campaign_code, c.cost, coalesce(r.revenue, 0.0) AS revenue,
+       CAST(coalesce(r.gifts, 0) AS BIGINT) AS gifts, coalesce(r.revenue, 0.0) - c.cost AS net_revenue,
+       CASE WHEN coalesce(r.revenue, 0.0) > 0 THEN c.cost / r.revenue END AS cost_per_dollar
+FROM c LEFT JOIN r ON r.client = c.client AND r.campaign_code = c.campaign_code
+""".replace("\n, c AS", ", c AS", 1))
+
+_YEARS = """, y AS (SELECT client, donor_id, gift_fy, sum(CAST(gift_amount AS DECIMAL(38, 10))) AS total
+         FROM clean_gifts WHERE gift_fy IS NOT NULL GROUP BY ALL)"""
+
+DONOR_GIVING_CHANGE_BY_FY = with_clean(_YEARS + """
+SELECT a.client, CAST(a.gift_fy AS INTEGER) AS gift_fy, count(*) AS donors,
+       count(*) FILTER (WHERE a.total > p.total) AS upgraded,
+       count(*) FILTER (WHERE a.total < p.total) AS downgraded,
+       count(*) FILTER (WHERE a.total = p.total) AS unchanged,
+       count(*) FILTER (WHERE p.total IS NULL) AS new_or_returning
+FROM y a LEFT JOIN y p ON p.client = a.client AND p.donor_id = a.donor_id AND p.gift_fy = a.gift_fy - 1
+GROUP BY ALL
+""")
+
+LAPSED_DONORS_BY_FY = with_clean(_YEARS + """
+, f AS (SELECT DISTINCT client, gift_fy FROM y)
+SELECT f.client, CAST(f.gift_fy AS INTEGER) AS gift_fy,
+       (SELECT count(*) FROM y p WHERE p.client = f.client AND p.gift_fy = f.gift_fy - 1
+          AND NOT EXISTS (SELECT 1 FROM y c WHERE c.client = p.client AND c.donor_id = p.donor_id
+                          AND c.gift_fy = f.gift_fy)) AS lapsed_donors,
+       coalesce((SELECT CAST(sum(p.total) AS DOUBLE) FROM y p WHERE p.client = f.client
+                   AND p.gift_fy = f.gift_fy - 1
+                   AND NOT EXISTS (SELECT 1 FROM y c WHERE c.client = p.client AND c.donor_id = p.donor_id
+                                   AND c.gift_fy = f.gift_fy)), 0.0) AS lapsed_prior_revenue
+FROM f
+""")
