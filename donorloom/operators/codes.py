@@ -258,9 +258,13 @@ def infer_missing_codes(gifts: DataFrame, raw_codes: DataFrame, settings: RunSet
     rows = un.select("client", "source_code", "campaign_code", "campaign_name", "gift_fy",
                      F.when(whole, con).alias("code_or_name"),
                      F.when(whole, F.col("gift_fy")).alias("_est_fy_key")).distinct()
-    est = est.select("client", "code_or_name", F.col("gift_fy").alias("_est_fy_key"),
-                     F.col("est_mail_date").alias("mail_date"), F.col("est_fy").alias("fy"))
-    rows = rows.join(est, on=["client", "code_or_name", "_est_fy_key"], how="left")
+    est = est.select(F.col("client").alias("_e_client"), F.col("code_or_name").alias("_e_con"),
+                     F.col("gift_fy").alias("_e_fy"), F.col("est_mail_date").alias("mail_date"),
+                     F.col("est_fy").alias("fy"))
+    # code-less rows form one group per tenant with null keys: a null-safe join
+    cond = ((rows.client == est._e_client) & rows.code_or_name.eqNullSafe(est._e_con)
+            & rows._est_fy_key.eqNullSafe(est._e_fy))
+    rows = rows.join(est, cond, how="left").drop("_e_client", "_e_con", "_e_fy")
     groups = backfill_campaign_group(raw_codes).select("client", "campaign_code", "campaign_group")
     rows = rows.join(groups, on=["client", "campaign_code"], how="left")
     return rows.select(

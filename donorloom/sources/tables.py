@@ -108,8 +108,10 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = "client") -> None:
     """Write a reporting table as Parquet, partitioned by tenant when it has
     a tenant column so later tenant filters prune whole folders.  A
-    ``rebalance`` hint evens out file sizes without a fixed file count."""
-    w = df.hint("rebalance").write.mode(mode)
+    ``rebalance`` hint on the tenant column groups each tenant's rows into
+    few tasks (few files per folder) while AQE still splits a large tenant
+    into evenly sized files."""
     if partition_by and partition_by in df.columns:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+        df.hint("rebalance", partition_by).write.mode(mode).partitionBy(partition_by).parquet(path)
+    else:
+        df.hint("rebalance").write.mode(mode).parquet(path)
