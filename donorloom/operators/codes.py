@@ -227,7 +227,7 @@ def build_listed_codes(raw_codes: DataFrame, date_range: DataFrame, settings: Ru
     c = c.withColumn("fy_mail_date_original", F.col("fy"))
     c = default_campaign_name(c, settings)
     c = c.drop("CampaignName")
-    c = fill_processed_at(c, settings.run_ts)
+    c = fill_processed_at(c, settings.run_ts, source=raw_codes)
     c = tag_origin(c)
     c = normalize_headers(c.withColumnRenamed("Quantity", "quantity").withColumnRenamed("_Quantity", "raw_quantity"))
     c = c.withColumns({

@@ -184,16 +184,18 @@ def cast_by_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def fill_processed_at(df: DataFrame, run_ts: dt.datetime, col: str = "data_processed_at",
-                      by: str = "client") -> DataFrame:
+                      by: str = "client", source: DataFrame | None = None) -> DataFrame:
     """Fill null processing times with the tenant's latest one, else the run time.
 
     The per-tenant maximum is an aggregate joined back by tenant.  It holds
     one row per tenant, a bound that does not grow with the data, so it is
     broadcast; a window over the tenant would put a whole tenant in one task.
     Adds
-    ``{col}_og_sc``: the filled value truncated to whole seconds.
+    ``{col}_og_sc``: the filled value truncated to whole seconds.  When the
+    times come unchanged from another frame (``source``), the maximum is
+    taken there, which keeps the plan small.
     """
-    latest = df.groupBy(by).agg(F.max(col).alias("_latest_processed"))
+    latest = (source if source is not None else df).groupBy(by).agg(F.max(col).alias("_latest_processed"))
     out = df.join(F.broadcast(latest), on=by, how="left")
     filled = F.coalesce(F.col(col), F.col("_latest_processed"), F.lit(run_ts).cast("timestamp"))
     out = out.withColumn(col, filled).drop("_latest_processed")

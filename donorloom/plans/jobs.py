@@ -337,9 +337,10 @@ def build_transactions(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw_gifts(spark, root)
     clean = _clean(spark, root)
     raw_codes = _codes(spark, root)
-    # the dimension feeds three lookups of the transactions
-    dim = pipeline.build_source_code_dimension(clean, raw_codes, RUN).persist(StorageLevel.MEMORY_AND_DISK)
-    return pipeline.build_transactions(clean, raw_codes, dim, RUN, raw)
+    rng = gifts.gift_date_range(clean)
+    listed = codes.build_listed_codes(raw_codes, rng, RUN)
+    placeholders = codes.unsourced_placeholders(rng, RUN)
+    return pipeline.build_transactions(clean, raw_codes, listed, placeholders, RUN, raw)
 
 
 def build_gift_table(spark: SparkSession, root: str) -> DataFrame:

@@ -80,35 +80,33 @@ def build_source_code_dimension(clean: DataFrame, raw_codes: DataFrame, settings
     return codes.union_code_dimension(listed, ph, inferred, SOURCE_CODE)
 
 
-def code_attributes(dimension: DataFrame) -> DataFrame:
-    """One row per (client, code) of the dimension for joining gifts,
-    listed rows preferred over placeholders and inferred rows."""
-    rank = (F.when(F.col("source") == "load_source_codes", 0).when(F.col("source") == "budget_missing_sc", 1)
-            .when(F.col("source") == "unsourced fallbacks", 2).otherwise(3))
-    d = dimension.filter(F.col("source").isin("load_source_codes", "budget_missing_sc")).select(
+def code_attributes(listed: DataFrame) -> DataFrame:
+    """One row per (client, code) of the listed dimension rows for joining
+    gifts (mailing-plan rows preferred over budget placeholders)."""
+    rank = F.when(F.col("source") == "load_source_codes", 0).otherwise(1)
+    d = listed.select(
         "client", F.col("source_code").alias("gift_code"), rank.alias("_rank"),
         F.col("campaign_code").alias("dim_campaign_code"), F.col("campaign_name").alias("dim_campaign_name"),
         "campaign_group", "package_name", F.col("mail_date").alias("mail_date"), "client_campaign")
-    one = filters.dedupe_by_key(d, ["client", "gift_code"])
-    return one.drop("_rank")
+    return filters.dedupe_by_key(d, ["client", "gift_code"]).drop("_rank")
 
 
-def build_transactions(clean: DataFrame, raw_codes: DataFrame, dimension: DataFrame,
+def build_transactions(clean: DataFrame, raw_codes: DataFrame, listed: DataFrame, placeholders: DataFrame,
                        settings: RunSettings, raw_gifts: DataFrame | None = None) -> DataFrame:
     """The wide transactions table: cleaned gifts with file-health attributes,
-    listed facts, resolved campaign, dimension attributes, report channel and
-    curated source-code key.  Every lookup holds one row per key, so the row
-    count equals the cleaned gifts."""
+    listed facts, resolved campaign, listed code attributes, report channel
+    and curated source-code key.  ``listed`` holds the listed rows of the
+    dimension and ``placeholders`` the unsourced ones.  Every lookup holds
+    one row per key, so the row count equals the cleaned gifts."""
     g = gifts.white_mail_codes(clean, settings)
     g = gifts.file_health_attributes(g, settings)
     g = attribution.join_gifts_to_codes(g, raw_codes, settings)
-    g = g.join(code_attributes(dimension), on=["client", "gift_code"], how="left")
+    g = g.join(code_attributes(listed), on=["client", "gift_code"], how="left")
     names = None
     if raw_gifts is not None:
         rec = gifts.conform_gift_records(raw_gifts)
         names = rec.select("client", "gift_id", "campaign_name").filter(F.col("gift_id").isNotNull())
-    g = attribution.resolve_campaign(g, dimension.filter(F.col("source") == "load_source_codes"), names)
-    placeholders = dimension.filter(F.col("source") == "unsourced fallbacks")
+    g = attribution.resolve_campaign(g, listed.filter(F.col("source") == "load_source_codes"), names)
     match_dim = attribution.listed_dimension_for_matching(raw_codes, settings).unionByName(
         placeholders.select("client", F.col("source_code").alias("code"), F.col("campaign_name").alias("name"),
                             F.col("campaign_code").alias("campaign"), "sc_key_curated"))
@@ -117,6 +115,15 @@ def build_transactions(clean: DataFrame, raw_codes: DataFrame, dimension: DataFr
                                                                               "dim_campaign_name")
 
 
+def transactions_from_dimension(clean: DataFrame, raw_codes: DataFrame, dimension: DataFrame,
+                                settings: RunSettings, raw_gifts: DataFrame | None = None) -> DataFrame:
+    """:func:`build_transactions` with the listed and placeholder rows taken
+    from a built (ideally stored) dimension."""
+    listed = dimension.filter(F.col("source").isin("load_source_codes", "budget_missing_sc"))
+    placeholders = dimension.filter(F.col("source") == "unsourced fallbacks")
+    return build_transactions(clean, raw_codes, listed, placeholders, settings, raw_gifts)
+
+
 # ---- checks -----------------------------------------------------------------------------
 
 def run_checks(raw: DataFrame, raw_codes: DataFrame, clean: DataFrame, dimension: DataFrame,
@@ -165,7 +172,8 @@ STAGED_TABLES = ("clean_gift", "transactions", "gift", "donor", "source_code", "
 
 def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_budget: DataFrame,
               curve: DataFrame | None, deletes: DataFrame | None, settings: RunSettings,
-              delete_mark: dt.datetime | None = None) -> dict[str, DataFrame]:
+              delete_mark: dt.datetime | None = None, stage_dimension_to: str | None = None
+              ) -> dict[str, DataFrame]:
     """Every reporting table of every tenant, lazily.  Gifts tombstoned after
     ``delete_mark`` (all, without a mark) are removed from the gift-based
     tables."""
@@ -173,13 +181,18 @@ def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_bud
     if deletes is not None:
         clean = incremental.apply_deletes(clean, deletes, delete_mark)
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    dim = build_source_code_dimension(clean, raw_codes, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    dim = build_source_code_dimension(clean, raw_codes, settings)
+    if stage_dimension_to is not None:
+        # downstream tables read the stored dimension: its lineage is cut
+        tables.write_table(dim, stage_dimension_to)
+        dim = spark.read.parquet(stage_dimension_to)
+    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
     donor = donors.build_donor_table(clean, settings)
     out = {
         "dimension": dim,
         "clean": clean,
         "clean_gift": clean,
-        "transactions": build_transactions(clean, raw_codes, dim, settings, raw),
+        "transactions": transactions_from_dimension(clean, raw_codes, dim, settings, raw),
         "gift": build_gift_table(clean, raw_codes, settings),
         "donor": donor,
         "source_code": dim,
@@ -212,10 +225,11 @@ def refresh_from(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_
                  curve: DataFrame | None, deletes: DataFrame, out_root: str, settings: RunSettings) -> DataFrame:
     """:func:`full_refresh` over given raw frames (for instance the records
     an earlier run saw)."""
-    built = build_all(spark, raw, raw_codes, raw_budget, curve, deletes, settings)
     layout = Layout(out_root)
+    built = build_all(spark, raw, raw_codes, raw_budget, curve, deletes, settings,
+                      stage_dimension_to=layout.staged("source_code"))
     for t in STAGED_TABLES:
-        if t in built:
+        if t in built and t != "source_code":
             tables.write_table(built[t], layout.staged(t))
     tables.write_table(built["checks"], layout.meta("qa_results"))
     gate = quality.qa_gate(spark.read.parquet(layout.meta("qa_results")))
@@ -303,7 +317,9 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
 
     # the dimension and transactions depend on all gifts: rebuilt from the merged gifts
     dim = build_source_code_dimension(merged, raw_codes, settings)
-    trx = build_transactions(merged, raw_codes, dim, settings, raw_all)
+    tables.write_table(dim, layout.staged("source_code"))
+    dim = spark.read.parquet(layout.staged("source_code"))
+    trx = transactions_from_dimension(merged, raw_codes, dim, settings, raw_all)
     checks = run_checks(raw_all, raw_codes, merged, dim, donor, settings)
     out = {"clean_gift": merged, "transactions": trx, "gift": gift, "donor": donor, "source_code": dim,
            "budget": build_budget_table(tables.load_budget(spark, root), settings)}
@@ -311,7 +327,8 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     if rc is not None:
         out["response_curve"] = rc
     for t, df in out.items():
-        tables.write_table(df, layout.staged(t))
+        if t != "source_code":
+            tables.write_table(df, layout.staged(t))
     tables.write_table(checks, layout.meta("qa_results"))
     gate = quality.qa_gate(spark.read.parquet(layout.meta("qa_results")))
     tables.write_table(gate, layout.meta("qa_gate"))
