@@ -9,11 +9,13 @@ layer only the tenants whose checks raised no error.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,9 +147,16 @@ def run_checks(raw: DataFrame, raw_codes: DataFrame, clean: DataFrame, dimension
     return quality.union_results([c for c in checks if c is not None])
 
 
-def publishable(gate: DataFrame, hold_code_errors: bool = True) -> DataFrame:
-    """Tenants whose checks raised no error."""
-    return gate.filter("publish").select("client").distinct()
+def publishable(gate: DataFrame, settings: RunSettings | None = None) -> DataFrame:
+    """Tenants whose checks raised no error.  A tenant that allows
+    source-code errors publishes despite errors of the ``source_code``
+    dataset alone."""
+    allow = [n for n, t in (settings.tenants.items() if settings else []) if t.allow_code_errors]
+    blocking = gate.filter(F.col("errors") > 0)
+    if allow:
+        blocking = blocking.filter(~(F.col("client").isin(*allow) & (F.col("dataset") == "source_code")))
+    return gate.select("client").distinct().join(blocking.select("client").distinct(), on="client",
+                                                 how="left_anti")
 
 
 # ---- refresh ----------------------------------------------------------------------------
@@ -205,9 +214,10 @@ def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_bud
     return out
 
 
-def publish_curated(spark: SparkSession, layout: Layout, gate: DataFrame, tables_: tuple[str, ...]) -> None:
+def publish_curated(spark: SparkSession, layout: Layout, gate: DataFrame, tables_: tuple[str, ...],
+                    settings: RunSettings | None = None) -> None:
     """Copy the staged tables of tenants allowed to publish to curated."""
-    ok = publishable(gate)
+    ok = publishable(gate, settings)
     for t in tables_:
         staged = spark.read.parquet(layout.staged(t))
         tables.write_table(staged.join(F.broadcast(ok), on="client", how="left_semi"), layout.curated(t))
@@ -235,7 +245,9 @@ def refresh_from(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_
     gate = quality.qa_gate(spark.read.parquet(layout.meta("qa_results")))
     tables.write_table(gate, layout.meta("qa_gate"))
     gate = spark.read.parquet(layout.meta("qa_gate"))
-    publish_curated(spark, layout, gate, tuple(t for t in STAGED_TABLES if t in built))
+    publish_curated(spark, layout, gate, tuple(t for t in STAGED_TABLES if t in built), settings)
+    raw_schema = spark.createDataFrame([(raw.schema.json(),)], "raw_gift_schema string")
+    tables.write_table(raw_schema, layout.meta("raw_schema"), partition_by=None)
     marks = incremental.next_watermark(raw, deletes)
     tables.write_table(marks, layout.meta("watermarks"), partition_by=None)
     fresh = incremental.max_gift_dates(
@@ -267,13 +279,23 @@ def summarize(spark: SparkSession, out_root: str) -> DataFrame:
             try:
                 df = tables.read_written(spark, path, T.StructType([T.StructField("client", T.StringType())]))
                 df.schema
-            except Exception:  # the table was skipped (absent input)
+            except AnalysisException:  # the table was skipped (absent input)
                 continue
             parts.append(df.groupBy("client").agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "client", "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
+def stored_raw_schema(spark: SparkSession, layout: Layout):
+    """The raw gift schema a refresh was built from, or ``None``."""
+    from pyspark.sql import types as T
+    try:
+        row = spark.read.parquet(layout.meta("raw_schema")).first()
+    except AnalysisException:  # no schema stored by that refresh
+        return None
+    return None if row is None else T.StructType.fromJson(json.loads(row[0]))
+
+
 def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_root: str,
                         mark: dt.datetime, settings: RunSettings) -> DataFrame:
     """Bring the gift, donor and freshness tables of ``state_root`` (a
@@ -285,6 +307,9 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     state = Layout(state_root)
     layout = Layout(out_root)
     raw_all = tables.load_gifts(spark, root)
+    if incremental.reload_on_schema_change(stored_raw_schema(spark, state), raw_all.schema):
+        # a changed raw schema cannot be merged into tables built from the old one
+        return full_refresh(spark, root, out_root, settings)
     batch = tables.read_since_watermark(raw_all, mark)
     raw_codes = tables.load_source_codes(spark, root)
     deletes = tables.load_deletes(spark, root, None)
@@ -334,7 +359,7 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     tables.write_table(gate, layout.meta("qa_gate"))
     gate = spark.read.parquet(layout.meta("qa_gate"))
 
-    ok = publishable(gate)
+    ok = publishable(gate, settings)
     for t in out:
         staged = spark.read.parquet(layout.staged(t)).join(F.broadcast(ok), on="client", how="left_semi")
         if t in ("gift", "transactions", "clean_gift"):

@@ -251,3 +251,23 @@ def test_qa_gate_errors_block_warnings_do_not(spark):
             for r in quality.qa_gate(res).collect()}
     assert gate[("a", "gift")] == (1, 0, True)
     assert gate[("b", "donor")] == (0, 1, False) and gate[("b", "gift")] == (0, 0, False)
+
+
+def test_tenant_may_publish_despite_code_errors(spark):
+    from donorloom.plans.pipeline import publishable
+    gate = spark.createDataFrame([("a", "source_code", 0, 1, False), ("a", "gift", 0, 0, False),
+                                  ("b", "source_code", 0, 1, False), ("c", "donor", 2, 0, True)],
+                                 "client string, dataset string, warnings bigint, errors bigint, publish boolean")
+    settings = RunSettings(run_ts=utc(2026, 1, 1),
+                           tenants={"a": TenantSettings("a", allow_code_errors=True), "b": TenantSettings("b")})
+    assert sorted(r[0] for r in publishable(gate, settings).collect()) == ["a", "c"]
+    assert sorted(r[0] for r in publishable(gate).collect()) == ["c"]
+
+
+def test_schema_change_forces_full_load():
+    from donorloom.schemas import RAW_GIFT
+    from pyspark.sql import types as T
+    assert incremental.reload_on_schema_change(None, RAW_GIFT)
+    assert not incremental.reload_on_schema_change(RAW_GIFT, RAW_GIFT)
+    changed = T.StructType(RAW_GIFT.fields[:-1] + [T.StructField("extra", T.StringType())])
+    assert incremental.reload_on_schema_change(RAW_GIFT, changed)
