@@ -119,8 +119,12 @@ def pad_source_code(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_gifts_since_watermark(spark: SparkSession, root: str) -> DataFrame:
-    """Raw gifts loaded after the stored update mark, or without load time."""
-    return tables.load_gifts(spark, root, mark=MARK)
+    """Raw gifts loaded after each tenant's update mark of the previous run
+    (the latest load time it saw, at or before the run's mark), or without
+    load time."""
+    raw = _raw_gifts(spark, root)
+    marks = incremental.next_watermark(tables.read_until_watermark(raw, MARK), _deletes(spark, root))
+    return tables.read_since_marks(raw, marks)
 
 
 def donor_gift_profile(spark: SparkSession, root: str) -> DataFrame:

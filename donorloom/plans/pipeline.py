@@ -286,6 +286,14 @@ def summarize(spark: SparkSession, out_root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def stored_marks(spark: SparkSession, layout: Layout) -> DataFrame | None:
+    """The update marks per tenant stored by a refresh, or ``None``."""
+    try:
+        return spark.read.parquet(layout.meta("watermarks")).filter(F.col("table_name") == "gift")
+    except AnalysisException:  # that refresh stored no marks
+        return None
+
+
 def stored_raw_schema(spark: SparkSession, layout: Layout):
     """The raw gift schema a refresh was built from, or ``None``."""
     from pyspark.sql import types as T
@@ -299,8 +307,9 @@ def stored_raw_schema(spark: SparkSession, layout: Layout):
 def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_root: str,
                         mark: dt.datetime, settings: RunSettings) -> DataFrame:
     """Bring the gift, donor and freshness tables of ``state_root`` (a
-    refresh as of ``mark``) up to date with raw records loaded after the mark
-    and tombstones made after it.  Rebuilds touched gift ids from their raw
+    refresh as of ``mark``) up to date with raw records loaded after each
+    tenant's stored update mark (all records of a tenant without one) and
+    tombstones made after ``mark``.  Rebuilds touched gift ids from their raw
     history and recomputes touched donors from their full remaining history,
     so the result equals a full rebuild.  Writes staged and curated tables
     under ``out_root`` and returns the gate."""
@@ -310,7 +319,7 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     if incremental.reload_on_schema_change(stored_raw_schema(spark, state), raw_all.schema):
         # a changed raw schema cannot be merged into tables built from the old one
         return full_refresh(spark, root, out_root, settings)
-    batch = tables.read_since_watermark(raw_all, mark)
+    batch = tables.read_since_marks(raw_all, stored_marks(spark, state))
     raw_codes = tables.load_source_codes(spark, root)
     deletes = tables.load_deletes(spark, root, None)
 

@@ -57,6 +57,28 @@ def read_since_watermark(df: DataFrame, mark: dt.datetime | None, col: str = "_u
     return df.filter(F.col(col).isNull() | (F.col(col) > F.lit(mark).cast("timestamp")))
 
 
+def read_since_marks(df: DataFrame, marks: DataFrame | None, col: str = "_update_ts") -> DataFrame:
+    """Records loaded after their tenant's stored update mark, or with no
+    load time; a tenant without a stored mark is read in full.
+
+    ``marks`` holds one row per tenant (``client``, ``update_mark``); that
+    bounded table is read on the driver and turned into one predicate per
+    tenant, so the filter reaches the Parquet scan and row groups loaded
+    before the mark are skipped by their statistics.
+    """
+    if marks is None:
+        return df
+    rows = [(r["client"], r["update_mark"]) for r in
+            marks.select("client", "update_mark").filter(F.col("update_mark").isNotNull()).distinct().collect()]
+    if not rows:
+        return df
+    ts = F.col(col)
+    keep = F.col("client").isNull() | ~F.col("client").isin(*[c for c, _ in rows])
+    for client, mark in rows:
+        keep = keep | ((F.col("client") == F.lit(client)) & (ts.isNull() | (ts > F.lit(mark).cast("timestamp"))))
+    return df.filter(keep)
+
+
 def read_until_watermark(df: DataFrame, mark: dt.datetime, col: str = "_update_ts") -> DataFrame:
     """Records loaded at or before ``mark``: what an earlier run saw."""
     return df.filter(F.col(col) <= F.lit(mark).cast("timestamp"))

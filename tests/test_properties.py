@@ -119,4 +119,6 @@ def test_plans_stay_in_the_jvm_and_never_use_one_partition(spark, small_dir):
 
 def test_mark_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(jobs.load_gifts_since_watermark(spark, small_dir))
-    assert "PushedFilters" in plan and "_update_ts" in plan.split("PushedFilters")[1][:300]
+    assert "PushedFilters" in plan
+    pushed = plan.split("PushedFilters")[1].split("ReadSchema")[0]
+    assert "_update_ts" in pushed and "client" in pushed
