@@ -118,6 +118,7 @@ def test_plans_stay_in_the_jvm_and_never_use_one_partition(spark, small_dir):
 
 
 def test_mark_filter_reaches_the_scan(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = _plan(jobs.load_gifts_since_watermark(spark, small_dir))
     assert "PushedFilters" in plan
     pushed = plan.split("PushedFilters")[1].split("ReadSchema")[0]
