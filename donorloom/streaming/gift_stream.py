@@ -14,6 +14,7 @@ cleaning filters.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,13 +61,57 @@ def start_gift_stream(spark: SparkSession, source: str, table_root: str, checkpo
     return w.start()
 
 
-def read_gift_table(spark: SparkSession, table_root: str, settings: RunSettings) -> DataFrame:
-    """The cleaned gifts as of the last completed micro-batch."""
-    changes = spark.read.parquet(f"{table_root.rstrip('/')}/changes")
+def _latest(changes: DataFrame) -> DataFrame:
+    """Newest emitted version per (client, gift id), by micro-batch id."""
     cols = [c for c in changes.columns if c not in ("client", "gift_id", "_batch")]
     latest = changes.groupBy("client", "gift_id").agg(
-        F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col("_batch")).alias("w"))
-    win = latest.select("client", "gift_id", *[F.col(f"w.`{c}`").alias(c) for c in cols])
+        F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col("_batch")).alias("w"),
+        F.max("_batch").alias("_batch"))
+    return latest.select("client", "gift_id", *[F.col(f"w.`{c}`").alias(c) for c in cols], "_batch")
+
+
+def _snapshot_mark(spark: SparkSession, table_root: str) -> int | None:
+    """Micro-batch id up to which the newest snapshot folds the changes."""
+    path = f"{table_root.rstrip('/')}/snapshots"
+    try:
+        row = spark.read.parquet(path).agg(F.max("upto")).first()
+    except AnalysisException:  # no snapshot yet
+        return None
+    return None if row is None else row[0]
+
+
+def current_versions(spark: SparkSession, table_root: str) -> DataFrame:
+    """Latest version of every gift: the newest snapshot plus the change
+    folders of later micro-batches (older folders are pruned by their
+    ``_batch`` partition value and never read)."""
+    root = table_root.rstrip("/")
+    changes = spark.read.parquet(f"{root}/changes")
+    upto = _snapshot_mark(spark, root)
+    if upto is None:
+        return _latest(changes)
+    snap = (spark.read.parquet(f"{root}/snapshots").filter(F.col("upto") == F.lit(upto)).drop("upto")
+            .select(*changes.columns))
+    return _latest(snap.unionByName(changes.filter(F.col("_batch") > F.lit(upto))))
+
+
+def compact_gift_table(spark: SparkSession, table_root: str) -> int | None:
+    """Fold all change folders into a new snapshot (one row per gift) and
+    return the micro-batch id it covers.  Safe while the stream runs: the
+    snapshot covers only batches already written, and readers keep using
+    the previous snapshot until the new one is complete."""
+    root = table_root.rstrip("/")
+    versions = current_versions(spark, root).persist()
+    upto = versions.agg(F.max("_batch")).first()[0]
+    if upto is not None:
+        versions.withColumn("upto", F.lit(upto).cast("bigint")).write.mode("overwrite") \
+            .parquet(f"{root}/snapshots/upto={upto}")
+    versions.unpersist()
+    return upto
+
+
+def read_gift_table(spark: SparkSession, table_root: str, settings: RunSettings) -> DataFrame:
+    """The cleaned gifts as of the last completed micro-batch."""
+    win = current_versions(spark, table_root).drop("_batch")
     kept = keep_complete_gifts(win)
     out = gift_calendar(kept.withColumnRenamed("_update_ts", "update_ts"), settings)
     return out.select(*[f.name for f in CLEAN_GIFT.fields])

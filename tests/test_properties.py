@@ -98,6 +98,7 @@ def test_stream_equals_batch_across_batches_and_restart(spark, small_dir, tmp_pa
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     q = gift_stream.start_gift_stream(spark, src + "/*", table, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
+    assert gift_stream.compact_gift_table(spark, table) is not None
     for p in (1, 0):
         parts.filter(F.col("_p") == p).drop("_p").write.mode("overwrite").parquet(f"{src}/part{p}")
     q = gift_stream.start_gift_stream(spark, src + "/*", table, ckpt, max_files_per_trigger=1)
