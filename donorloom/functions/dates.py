@@ -57,3 +57,12 @@ def month_name(date: Column | str) -> Column:
 def days_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole calendar days from ``earlier`` to ``later`` (negative if reversed)."""
     return F.datediff(F.to_date(_col(later)), F.to_date(_col(earlier)))
+
+
+def wall_clock_seconds(c: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 of a zone-less timestamp, read from its
+    date and clock parts, so no session time zone (and no daylight-saving
+    gap) is involved; increases with the timestamp."""
+    c = _col(c)
+    return (F.unix_date(F.to_date(c)).cast("double") * 86400.0 + F.hour(c) * 3600.0 + F.minute(c) * 60.0
+            + F.date_part(F.lit("SECOND"), c).cast("double"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import money_sum
-from ..functions.dates import parse_mail_date
+from ..functions.dates import parse_mail_date, wall_clock_seconds
 
 
 def mailed_quantity(raw_codes: DataFrame) -> DataFrame:
@@ -86,8 +86,7 @@ def campaign_response_actuals(curve: DataFrame, raw_codes: DataFrame, gifts: Dat
     c = curve.select(F.col("Client").alias("client"), F.col("CampaignCode").alias("campaign_code"),
                      F.col("WeekNumber").alias("week_number"), F.col("CumResponsePct").alias("expected_cum_pct"))
     md = campaign_mail_dates(raw_codes)
-    seconds = (F.unix_micros(F.col("gift_date").cast("timestamp"))
-               - F.unix_micros(F.col("mail_date").cast("timestamp"))) / F.lit(1_000_000)
+    seconds = wall_clock_seconds("gift_date") - wall_clock_seconds("mail_date")
     hist = (gifts.join(md, on=["client", "campaign_code"], how="inner")
             .filter(F.col("mail_date").isNotNull() & (F.col("gift_date") >= F.col("mail_date")))
             .groupBy("client", "campaign_code", F.floor(seconds / F.lit(7 * 86400)).alias("week"))

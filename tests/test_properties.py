@@ -124,3 +124,23 @@ def test_mark_filter_reaches_the_scan(spark, small_dir):
     assert "PushedFilters" in plan
     pushed = plan.split("PushedFilters")[1].split("ReadSchema")[0]
     assert "_update_ts" in pushed and "client" in pushed
+
+
+def test_sliced_numbering_ignores_the_session_time_zone(spark):
+    import datetime as dt
+    # made-up gifts of one donor around a daylight-saving gap
+    base = dt.datetime(2024, 3, 10, 1, 0)
+    rows = [("acme", "7", str(i), base + dt.timedelta(minutes=7 * i), float(i % 5), i) for i in range(60)]
+    df = spark.createDataFrame(rows, "client string, donor_id string, gift_id string, gift_date timestamp_ntz, "
+                                     "gift_amount double, gift_bronze_sk long")
+    order = gifts.gift_sequence_order()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = row_number_within(df, ["client", "donor_id"], order, "n", time_slice_key("gift_date"),
+                                rows_per_slice=5)
+        want = df.withColumn("n", F.row_number().over(Window.partitionBy("client", "donor_id").orderBy(*order))
+                             .cast("long"))
+        same_rows(got, want)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
