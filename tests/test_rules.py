@@ -217,7 +217,9 @@ def test_orphan_donor_removed(spark):
 
 
 def test_dedupe_prefers_latest_then_highest_key(spark):
-    ts = lambda d: dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+    def ts(d):
+        return dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+
     raw = spark.createDataFrame([(1, "acme", "5", None, 10.0, ts(2)), (2, "acme", "5", None, 20.0, ts(1)),
                                  (3, "acme", "5", None, 30.0, None), (4, "acme", "6", None, 1.0, ts(1)),
                                  (5, "acme", "6", None, 2.0, ts(1)), (6, "acme", None, "nan", 3.0, None),
