@@ -20,6 +20,7 @@ def money_sum(c: Column | str) -> Column:
 
 
 def money_avg(c: Column | str) -> Column:
-    """Exact, order-independent mean of an amount, as a double."""
+    """Order-independent mean of an amount: the exact sum, as a double,
+    divided by the number of amounts."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.avg(c.cast(MONEY)).cast("double")
+    return money_sum(c) / F.count(c)

@@ -75,7 +75,7 @@ SELECT a.client, a.donor_id, a.gifts, a.min_gift_amount, a.max_gift_amount, a.do
        CASE WHEN (date_diff('day', CAST(f.gift_date AS DATE), CAST(l.gift_date AS DATE)) + 1) / 365.0 >= 2
             THEN '1' ELSE '0' END AS core_donor
 FROM (SELECT client, donor_id, count(*) AS gifts, min(gift_amount) AS min_gift_amount,
-             max(gift_amount) AS max_gift_amount, avg(gift_amount) AS donor_average_gift,
+             max(gift_amount) AS max_gift_amount, CAST(sum(CAST(gift_amount AS DECIMAL(38, 10))) AS DOUBLE) / count(gift_amount) AS donor_average_gift,
              min(gift_date) FILTER (WHERE gift_amount >= 10000) AS min_major_gift_date,
              max(gift_date) FILTER (WHERE gift_amount >= 10000) AS max_major_gift_date
       FROM clean_gifts GROUP BY client, donor_id) a
@@ -532,10 +532,10 @@ QA_GIFT_CODES = with_clean(_check_sql(
     "gift", "gift_codes", "warning", "observed = 0"))
 
 QA_RECONCILE_AMOUNTS = with_clean("""
-, r AS (SELECT client, sum(GiftAmount) AS raw, min(GiftDate) AS lo, max(GiftDate) AS hi FROM gift_raw
+, r AS (SELECT client, sum(CAST(GiftAmount AS DECIMAL(38, 10))) AS raw, min(GiftDate) AS lo, max(GiftDate) AS hi FROM gift_raw
         WHERE GiftAmount > 0 AND GiftDate IS NOT NULL GROUP BY client),
 t AS (SELECT r.client, CAST(round_even(r.raw, 0) AS BIGINT) AS raw_total,
-             CAST(round_even(coalesce((SELECT sum(g.gift_amount) FROM clean_gifts g WHERE g.client = r.client
+             CAST(round_even(coalesce((SELECT sum(CAST(g.gift_amount AS DECIMAL(38, 10))) FROM clean_gifts g WHERE g.client = r.client
                                         AND g.gift_date BETWEEN r.lo AND r.hi), 0), 0) AS BIGINT) AS gift_total
       FROM r)
 SELECT client, 'gift' AS dataset, 'reconcile_amounts' AS "check", 'warning' AS level,
@@ -571,7 +571,7 @@ CAMPAIGN_RESULTS = with_clean("""
 SELECT g.client, g.campaign_code, g.gifts, g.donors, g.revenue, g.revenue / g.gifts AS average_gift,
        g.first_gift_date, g.last_gift_date, CAST(m.mailed AS BIGINT) AS mailed,
        CASE WHEN m.mailed IS NOT NULL AND m.mailed <> 0 THEN g.gifts / m.mailed END AS response_rate
-FROM (SELECT client, campaign_code, count(*) AS gifts, count(DISTINCT donor_id) AS donors, sum(gift_amount) AS revenue,
+FROM (SELECT client, campaign_code, count(*) AS gifts, count(DISTINCT donor_id) AS donors, CAST(sum(CAST(gift_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue,
              min(gift_date) AS first_gift_date, max(gift_date) AS last_gift_date
       FROM clean_gifts WHERE campaign_code IS NOT NULL GROUP BY ALL) g
 LEFT JOIN (SELECT client, CampaignCode, sum(Quantity) AS mailed FROM source_code_raw
@@ -580,10 +580,10 @@ LEFT JOIN (SELECT client, CampaignCode, sum(Quantity) AS mailed FROM source_code
 """)
 
 BUDGET_VS_ACTUAL = with_clean(f"""
-, b AS (SELECT client, budg_campaign_code AS campaign_code, sum(budg_revenue) AS budget_revenue,
-               sum(budg_gifts) AS budget_gifts
+, b AS (SELECT client, budg_campaign_code AS campaign_code, CAST(sum(CAST(budg_revenue AS DECIMAL(38, 10))) AS DOUBLE) AS budget_revenue,
+               CAST(sum(CAST(budg_gifts AS DECIMAL(38, 10))) AS DOUBLE) AS budget_gifts
         FROM ({BUILD_BUDGET_TABLE}) WHERE budg_type = 'Budget' AND budg_campaign_code IS NOT NULL GROUP BY ALL),
-a AS (SELECT client, campaign_code, sum(gift_amount) AS rev, count(*) AS n FROM clean_gifts
+a AS (SELECT client, campaign_code, CAST(sum(CAST(gift_amount AS DECIMAL(38, 10))) AS DOUBLE) AS rev, count(*) AS n FROM clean_gifts
       WHERE campaign_code IS NOT NULL GROUP BY ALL)
 SELECT b.client, b.campaign_code, b.budget_revenue, b.budget_gifts, coalesce(a.rev, 0.0) AS actual_revenue,
        CAST(coalesce(a.n, 0) AS BIGINT) AS actual_gifts, coalesce(a.rev, 0.0) - b.budget_revenue AS revenue_variance
@@ -626,7 +626,7 @@ CAMPAIGN_COST_PER_DOLLAR = with_clean("""
                CAST(sum(CAST(Quantity * (coalesce(PackageCPP, 0) + coalesce(ListCPP, 0)) AS DECIMAL(38, 10)))
                     AS DOUBLE) AS cost
         FROM source_code_raw WHERE CampaignCode IS NOT NULL GROUP BY ALL),
-r AS (SELECT client, campaign_code, sum(gift_amount) AS revenue, count(*) AS gifts FROM clean_gifts
+r AS (SELECT client, campaign_code, CAST(sum(CAST(gift_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue, count(*) AS gifts FROM clean_gifts
       WHERE campaign_code IS NOT NULL GROUP BY ALL)
 SELECT c.client, c.campaign_code, c.cost, coalesce(r.revenue, 0.0) AS revenue,
        CAST(coalesce(r.gifts, 0) AS BIGINT) AS gifts, coalesce(r.revenue, 0.0) - c.cost AS net_revenue,

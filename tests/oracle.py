@@ -63,7 +63,12 @@ def rows(pdf: pd.DataFrame, columns=None) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, f"{x:.3f}" if isinstance(x, float) else str(x)) for x in r))
 
 
+EXACT = os.environ.get("ORACLE_EXACT") == "1"
+
+
 def _same(a, b) -> bool:
+    if EXACT:
+        return a == b
     if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     return a == b
