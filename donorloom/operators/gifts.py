@@ -130,6 +130,22 @@ def flag_tracked_campaign(gifts: DataFrame, raw_codes: DataFrame) -> DataFrame:
     return out.withColumn("tracked_campaign", F.coalesce(F.col("_tracked"), F.lit(False))).drop("_tracked")
 
 
+def gift_level(amount: Column, settings: RunSettings, client: str = "client") -> Column:
+    """The tenant's gift-level band of an amount: the label of the highest
+    band whose lower bound the amount reaches (null without bands)."""
+    expr = None
+    for tenant, t in sorted(settings.tenants.items()):
+        if not t.gift_bands:
+            continue
+        inner = None
+        for label, lower in sorted(t.gift_bands, key=lambda b: b[1], reverse=True):
+            cond = amount >= F.lit(lower)
+            inner = F.when(cond, F.lit(label)) if inner is None else inner.when(cond, F.lit(label))
+        cond = F.col(client) == F.lit(tenant)
+        expr = F.when(cond, inner) if expr is None else expr.when(cond, inner)
+    return F.lit(None).cast("string") if expr is None else expr
+
+
 def file_health_attributes(gifts: DataFrame, settings: RunSettings) -> DataFrame:
     """Segmentation attributes of each gift and its donor.
 
@@ -140,18 +156,8 @@ def file_health_attributes(gifts: DataFrame, settings: RunSettings) -> DataFrame
     the donor's first gift amount.  The first gift per donor is an aggregate
     joined back by donor.
     """
-    bands_by_tenant = {n: t.gift_bands for n, t in settings.tenants.items() if t.gift_bands}
-
     def band(amount: Column) -> Column:
-        expr = None
-        for tenant, bands in sorted(bands_by_tenant.items()):
-            inner = None
-            for label, lower in sorted(bands, key=lambda b: b[1], reverse=True):
-                cond = amount >= F.lit(lower)
-                inner = F.when(cond, F.lit(label)) if inner is None else inner.when(cond, F.lit(label))
-            cond = F.col("client") == F.lit(tenant)
-            expr = F.when(cond, inner) if expr is None else expr.when(cond, inner)
-        return F.lit(None).cast("string") if expr is None else expr
+        return gift_level(amount, settings)
 
     first = (gifts.groupBy("client", "donor_id")
              .agg(F.min_by(F.col("gift_amount"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import money_sum
+from ..functions import MONEY, money_sum
 from ..functions.dates import parse_mail_date, wall_clock_seconds
 
 
@@ -191,3 +191,28 @@ def lapsed_donors_by_fy(gifts: DataFrame) -> DataFrame:
             .select("client", F.col("gift_fy").cast("int"),
                     F.coalesce(F.col("lapsed_donors"), F.lit(0)).cast("bigint").alias("lapsed_donors"),
                     F.coalesce(F.col("lapsed_prior_revenue"), F.lit(0.0)).alias("lapsed_prior_revenue")))
+
+
+def donor_cohort_revenue(gifts: DataFrame) -> DataFrame:
+    """Per (client, cohort, fiscal year): donors whose first gift fell in the
+    cohort fiscal year and who gave in that fiscal year, and their revenue.
+    Gifts are first reduced to one row per donor and fiscal year, so the
+    join to each donor's cohort carries a few rows per donor, not every gift."""
+    years = (gifts.filter(F.col("gift_fy").isNotNull()).groupBy("client", "donor_id", "gift_fy")
+             .agg(F.sum(F.col("gift_amount").cast(MONEY)).alias("_total")))
+    cohort = years.groupBy("client", "donor_id").agg(F.min("gift_fy").alias("cohort_fy"))
+    j = years.join(cohort, on=["client", "donor_id"], how="inner")
+    return (j.groupBy("client", "cohort_fy", "gift_fy")
+            .agg(F.count(F.lit(1)).alias("donors"), F.sum("_total").cast("double").alias("revenue"))
+            .select("client", F.col("cohort_fy").cast("int"), F.col("gift_fy").cast("int"),
+                    F.col("donors").cast("bigint"), "revenue"))
+
+
+def campaign_gift_level_mix(gifts: DataFrame, settings) -> DataFrame:
+    """Per (client, campaign, gift level): gifts and revenue, by the tenant's
+    gift-level bands."""
+    from .gifts import gift_level
+    g = gifts.filter(F.col("campaign_code").isNotNull()).withColumn("gift_level",
+                                                                    gift_level(F.col("gift_amount"), settings))
+    return (g.groupBy("client", "campaign_code", "gift_level")
+            .agg(F.count(F.lit(1)).alias("gifts"), money_sum("gift_amount").alias("revenue")))

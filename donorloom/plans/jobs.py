@@ -698,3 +698,13 @@ def donor_giving_change_by_fy(spark: SparkSession, root: str) -> DataFrame:
 def lapsed_donors_by_fy(spark: SparkSession, root: str) -> DataFrame:
     """Donors lost per fiscal year and their previous-year giving."""
     return reports.lapsed_donors_by_fy(_clean(spark, root))
+
+
+def donor_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Active donors and revenue per first-gift cohort and fiscal year."""
+    return reports.donor_cohort_revenue(_clean(spark, root))
+
+
+def campaign_gift_level_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Gifts and revenue per campaign and gift level (the tenants' bands)."""
+    return reports.campaign_gift_level_mix(_clean(spark, root), BANDED_RUN)

@@ -659,3 +659,22 @@ SELECT f.client, CAST(f.gift_fy AS INTEGER) AS gift_fy,
                                    AND c.gift_fy = f.gift_fy)), 0.0) AS lapsed_prior_revenue
 FROM f
 """)
+
+DONOR_COHORT_REVENUE = with_clean(_YEARS + """
+, c AS (SELECT client, donor_id, min(gift_fy) AS cohort_fy FROM y GROUP BY ALL)
+SELECT y.client, CAST(c.cohort_fy AS INTEGER) AS cohort_fy, CAST(y.gift_fy AS INTEGER) AS gift_fy,
+       count(*) AS donors, CAST(sum(y.total) AS DOUBLE) AS revenue
+FROM y JOIN c ON c.client = y.client AND c.donor_id = y.donor_id
+GROUP BY ALL
+""")
+
+# Gift-level bands of the example tenant rules: every tenant uses the same bands.
+CAMPAIGN_GIFT_LEVEL_MIX = with_clean("""
+SELECT client, campaign_code,
+       CASE WHEN gift_amount >= 10000 THEN '10000+' WHEN gift_amount >= 1000 THEN '1000-9999'
+            WHEN gift_amount >= 100 THEN '100-999' WHEN gift_amount >= 25 THEN '25-99' ELSE 'Under 25' END
+         AS gift_level,
+       count(*) AS gifts, CAST(sum(CAST(gift_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue
+FROM clean_gifts WHERE campaign_code IS NOT NULL
+GROUP BY ALL
+""")
