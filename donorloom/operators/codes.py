@@ -224,6 +224,9 @@ def build_listed_codes(raw_codes: DataFrame, date_range: DataFrame, settings: Ru
     c = clean_codes(raw_codes)
     c = mail_date_features(c, date_range, settings)
     c = c.filter(F.col("fy") > 1900)
+    # keys come from the dated codes before the label steps, a smaller plan
+    keys = dense_rank_within(c.select("client", F.col("SourceCode").alias("source_code")).distinct(),
+                             ["client"], "source_code", "source_code_key")
     c = c.withColumn("fy_mail_date_original", F.col("fy"))
     c = default_campaign_name(c, settings)
     c = c.drop("CampaignName")
@@ -238,8 +241,6 @@ def build_listed_codes(raw_codes: DataFrame, date_range: DataFrame, settings: Ru
         "fy_month_sc": F.trim(F.month("mail_date_original").cast("string")),
         "fy_quarter_sc": F.trim(F.quarter("mail_date_original").cast("string")),
     })
-    keys = dense_rank_within(c.select("client", "source_code").distinct(), ["client"], "source_code",
-                             "source_code_key")
     return c.join(keys, on=["client", "source_code"], how="left")
 
 
