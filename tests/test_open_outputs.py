@@ -88,3 +88,20 @@ def test_tenant_hooks_repair_codes(spark, small_dir):
 def test_optional_hook_adds_segment(spark, small_dir):
     out = jobs.apply_optional_hook(spark, small_dir)
     assert out.filter(F.col("donor_segment").isNull()).count() == 0
+
+
+def test_dimension_keys_are_dense_per_tenant(spark, small_dir):
+    dim = jobs.build_source_code_dimension(spark, small_dir)
+    listed = dim.filter(F.col("source").isin("load_source_codes", "budget_missing_sc"))
+    per = listed.groupBy("client").agg(F.count_distinct("source_code").alias("codes"),
+                                       F.count_distinct("source_code_key").alias("keys"),
+                                       F.min("source_code_key").alias("lo"), F.max("source_code_key").alias("hi"))
+    for r in per.collect():
+        assert r["codes"] == r["keys"] == r["hi"] + 1 and r["lo"] == 0
+    inferred = dim.filter(F.col("source") == "inferred from trx")
+    per = inferred.groupBy("client").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("source_code_key").alias("k"),
+                                         F.min("source_code_key").alias("lo"), F.max("source_code_key").alias("hi"))
+    for r in per.collect():
+        assert r["n"] == r["k"] == r["hi"] and r["lo"] == 1
+    placeholders = dim.filter(F.col("source") == "unsourced fallbacks")
+    assert placeholders.filter(~F.col("sc_key_curated").contains("_unsourced_FY")).count() == 0
