@@ -216,3 +216,25 @@ def campaign_gift_level_mix(gifts: DataFrame, settings) -> DataFrame:
                                                                     gift_level(F.col("gift_amount"), settings))
     return (g.groupBy("client", "campaign_code", "gift_level")
             .agg(F.count(F.lit(1)).alias("gifts"), money_sum("gift_amount").alias("revenue")))
+
+
+def source_code_results(gifts: DataFrame, raw_codes: DataFrame, settings) -> DataFrame:
+    """Per listed source code (segment, upper case): pieces mailed, the
+    cleaned gifts whose repaired code is that code, their donors and
+    revenue, and the response rate (null without a positive quantity).
+    Both sides are reduced to one row per code before the join."""
+    from ..functions.text import pad_source_code
+    mailed = (raw_codes.filter(F.col("SourceCode").isNotNull())
+              .groupBy("client", F.upper("SourceCode").alias("source_code"))
+              .agg(F.sum("Quantity").alias("mailed")))
+    code = pad_source_code("source_code", settings.code_width, settings.code_fill)
+    got = (gifts.filter(F.col("source_code").isNotNull()).groupBy("client", code.alias("source_code"))
+           .agg(F.count(F.lit(1)).alias("gifts"), F.count_distinct("donor_id").alias("donors"),
+                money_sum("gift_amount").alias("revenue")))
+    j = mailed.join(got, on=["client", "source_code"], how="left")
+    gifts_n = F.coalesce(F.col("gifts"), F.lit(0)).cast("bigint")
+    return j.select("client", "source_code", F.col("mailed").cast("bigint"), gifts_n.alias("gifts"),
+                    F.coalesce(F.col("donors"), F.lit(0)).cast("bigint").alias("donors"),
+                    F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
+                    F.when(F.col("mailed").isNotNull() & (F.col("mailed") != 0), gifts_n / F.col("mailed"))
+                    .alias("response_rate"))

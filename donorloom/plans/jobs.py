@@ -708,3 +708,8 @@ def donor_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
 def campaign_gift_level_mix(spark: SparkSession, root: str) -> DataFrame:
     """Gifts and revenue per campaign and gift level (the tenants' bands)."""
     return reports.campaign_gift_level_mix(_clean(spark, root), BANDED_RUN)
+
+
+def source_code_results(spark: SparkSession, root: str) -> DataFrame:
+    """Gifts, donors, revenue and response rate per listed source code."""
+    return reports.source_code_results(_clean(spark, root), _codes(spark, root), RUN)

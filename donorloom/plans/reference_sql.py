@@ -678,3 +678,18 @@ SELECT client, campaign_code,
 FROM clean_gifts WHERE campaign_code IS NOT NULL
 GROUP BY ALL
 """)
+
+SOURCE_CODE_RESULTS = with_clean("""
+, m AS (SELECT client, upper(SourceCode) AS source_code, sum(Quantity) AS mailed FROM source_code_raw
+        WHERE SourceCode IS NOT NULL GROUP BY ALL),
+g AS (SELECT client,
+             CASE WHEN length(replace(source_code, 'nan', '')) < 14 THEN rpad(replace(source_code, 'nan', ''), 14, 'X')
+                  ELSE replace(source_code, 'nan', '') END AS source_code,
+             count(*) AS gifts, count(DISTINCT donor_id) AS donors,
+             CAST(sum(CAST(gift_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue
+      FROM clean_gifts WHERE source_code IS NOT NULL GROUP BY ALL)
+SELECT m.client, m.source_code, CAST(m.mailed AS BIGINT) AS mailed, CAST(coalesce(g.gifts, 0) AS BIGINT) AS gifts,
+       CAST(coalesce(g.donors, 0) AS BIGINT) AS donors, coalesce(g.revenue, 0.0) AS revenue,
+       CASE WHEN m.mailed IS NOT NULL AND m.mailed <> 0 THEN coalesce(g.gifts, 0) / m.mailed END AS response_rate
+FROM m LEFT JOIN g ON g.client = m.client AND g.source_code = m.source_code
+""".replace("\n, m AS", ", m AS", 1))
