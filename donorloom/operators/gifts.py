@@ -60,10 +60,25 @@ def clean_gifts(raw: DataFrame, settings: RunSettings) -> DataFrame:
     missing or the 1970-01-01 marker.  Records without a gift id are each a
     gift of their own with a synthetic ``_`` id.  Refunds stay.
     """
+    return clean_from_versions(latest_versions(raw), settings)
+
+
+def keyed_records(raw: DataFrame) -> DataFrame:
+    """Conformed raw records keyed by (client, gift id), synthetic ids filled."""
     rec = conform_gift_records(raw)
-    rec = rec.withColumn("gift_id", F.coalesce(F.col("gift_id"), synthetic_gift_id()))
-    win = keep_latest(rec, ["client", "gift_id"], latest_version_order())
-    kept = keep_complete_gifts(win)
+    return rec.withColumn("gift_id", F.coalesce(F.col("gift_id"), synthetic_gift_id()))
+
+
+def latest_versions(raw: DataFrame) -> DataFrame:
+    """The latest conformed version of every (client, gift id), before the
+    cleaning filters.  Stored beside the gift tables, it lets a later batch
+    be merged without rereading superseded raw versions."""
+    return keep_latest(keyed_records(raw), ["client", "gift_id"], latest_version_order())
+
+
+def clean_from_versions(versions: DataFrame, settings: RunSettings) -> DataFrame:
+    """Cleaned gifts from the latest versions: the filters, then the calendar."""
+    kept = keep_complete_gifts(versions)
     out = gift_calendar(kept.withColumnRenamed("_update_ts", "update_ts"), settings)
     return out.select(*[f.name for f in CLEAN_GIFT.fields])
 

@@ -76,6 +76,23 @@ def upsert_gifts(stored: DataFrame, batch_raw: DataFrame, history_raw: DataFrame
     return rest.unionByName(rebuilt.select(*stored.columns))
 
 
+def upsert_versions(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
+    """Merge a batch of raw records into the stored latest versions.
+
+    For each (client, gift id) the batch touches, the stored version and the
+    batch's versions compete by load order; untouched versions are carried
+    over.  Only the stored table and the batch are read, never the raw
+    history.  Replaying a batch changes nothing.
+    """
+    from .filters import keep_latest, latest_version_order
+    from .gifts import keyed_records
+    recs = keyed_records(batch_raw).select(*stored.columns)
+    touched = recs.select("client", "gift_id").distinct()
+    old = stored.join(touched, on=["client", "gift_id"], how="left_semi")
+    new = keep_latest(old.unionByName(recs), ["client", "gift_id"], latest_version_order())
+    return stored.join(touched, on=["client", "gift_id"], how="left_anti").unionByName(new.select(*stored.columns))
+
+
 def apply_deletes(target: DataFrame, deletes: DataFrame, mark: dt.datetime | None,
                   table_name: str = "gift", key: str = "gift_bronze_sk") -> DataFrame:
     """Remove rows whose key is tombstoned for ``table_name`` after ``mark``."""

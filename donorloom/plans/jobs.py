@@ -406,9 +406,12 @@ def _staged_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_gifts(spark: SparkSession, root: str) -> DataFrame:
-    """Stored cleaned gifts (as of the mark) merged with the later batch."""
+    """The stored gifts (as of the mark) merged with the later batch: the
+    batch is merged into the stored latest versions, which are then cleaned."""
     raw = _raw_gifts(spark, root)
-    out = incremental.upsert_gifts(_stored_clean(spark, root), tables.read_since_watermark(raw, MARK), raw, RUN)
+    stored = gifts.latest_versions(tables.read_until_watermark(raw, MARK))
+    merged = incremental.upsert_versions(stored, tables.read_since_watermark(raw, MARK))
+    out = gifts.clean_from_versions(merged, RUN)
     return out.select("gift_bronze_sk", "client", "gift_id", "donor_id", "gift_date", "gift_amount",
                       "source_code", "campaign_code", "update_ts", "gift_fy")
 

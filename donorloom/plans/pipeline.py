@@ -176,7 +176,7 @@ class Layout:
         return f"{self.root.rstrip('/')}/meta/{table}"
 
 
-STAGED_TABLES = ("clean_gift", "transactions", "gift", "donor", "source_code", "budget", "response_curve")
+STAGED_TABLES = ("gift_versions", "clean_gift", "transactions", "gift", "donor", "source_code", "budget", "response_curve")
 
 
 def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_budget: DataFrame,
@@ -186,7 +186,8 @@ def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_bud
     """Every reporting table of every tenant, lazily.  Gifts tombstoned after
     ``delete_mark`` (all, without a mark) are removed from the gift-based
     tables."""
-    clean = gifts.clean_gifts(raw, settings)
+    versions = gifts.latest_versions(raw)
+    clean = gifts.clean_from_versions(versions, settings)
     if deletes is not None:
         clean = incremental.apply_deletes(clean, deletes, delete_mark)
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
@@ -200,6 +201,7 @@ def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_bud
     out = {
         "dimension": dim,
         "clean": clean,
+        "gift_versions": versions,
         "clean_gift": clean,
         "transactions": transactions_from_dimension(clean, raw_codes, dim, settings, raw),
         "gift": build_gift_table(clean, raw_codes, settings),
@@ -245,7 +247,8 @@ def refresh_from(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_
     gate = quality.qa_gate(spark.read.parquet(layout.meta("qa_results")))
     tables.write_table(gate, layout.meta("qa_gate"))
     gate = spark.read.parquet(layout.meta("qa_gate"))
-    publish_curated(spark, layout, gate, tuple(t for t in STAGED_TABLES if t in built), settings)
+    publish_curated(spark, layout, gate, tuple(t for t in STAGED_TABLES if t in built and t != "gift_versions"),
+                    settings)
     raw_schema = spark.createDataFrame([(raw.schema.json(),)], "raw_gift_schema string")
     tables.write_table(raw_schema, layout.meta("raw_schema"), partition_by=None)
     marks = incremental.next_watermark(raw, deletes)
@@ -309,9 +312,10 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     """Bring the gift, donor and freshness tables of ``state_root`` (a
     refresh as of ``mark``) up to date with raw records loaded after each
     tenant's stored update mark (all records of a tenant without one) and
-    tombstones made after ``mark``.  Rebuilds touched gift ids from their raw
-    history and recomputes touched donors from their full remaining history,
-    so the result equals a full rebuild.  Writes staged and curated tables
+    tombstones made after ``mark``.  Merges the batch into the stored latest
+    versions of each gift id (no raw history is reread), rebuilds the touched
+    gift ids from them and recomputes touched donors from their full
+    remaining history, so the result equals a full rebuild.  Writes staged and curated tables
     under ``out_root`` and returns the gate."""
     state = Layout(state_root)
     layout = Layout(out_root)
@@ -329,7 +333,14 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
 
     deleted_donors = incremental.donors_of_deleted_gifts(old_clean, deletes, mark)
     rebuilt_ids = incremental.raw_gift_keys(batch).distinct()
-    merged = incremental.upsert_gifts(old_clean, batch, raw_all, settings)
+    old_versions = spark.read.parquet(state.staged("gift_versions"))
+    versions = incremental.upsert_versions(old_versions.select(*gifts.latest_versions(raw_all).columns), batch)
+    tables.write_table(versions, layout.staged("gift_versions"))
+    versions = spark.read.parquet(layout.staged("gift_versions"))
+    rebuilt = gifts.clean_from_versions(versions.join(rebuilt_ids, on=["client", "gift_id"], how="left_semi"),
+                                        settings)
+    merged = old_clean.join(rebuilt_ids, on=["client", "gift_id"], how="left_anti").unionByName(
+        rebuilt.select(*old_clean.columns))
     merged = incremental.apply_deletes(merged, deletes, None)
     merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     touched = incremental.touched_donors(old_clean, merged, batch, deleted_donors).persist()

@@ -50,6 +50,11 @@ def test_upsert_replay_changes_nothing(spark, small_dir):
     twice = incremental.upsert_gifts(once, batch, raw, DEFAULT_RUN)
     same_rows(once, twice)
     same_rows(once, gifts.clean_gifts(raw, DEFAULT_RUN))
+    versions = gifts.latest_versions(tables.read_until_watermark(raw, DEFAULT_MARK))
+    v1 = incremental.upsert_versions(versions, batch)
+    v2 = incremental.upsert_versions(v1, batch)
+    same_rows(v1, v2)
+    same_rows(gifts.clean_from_versions(v1, DEFAULT_RUN), gifts.clean_gifts(raw, DEFAULT_RUN))
 
 
 def test_partitioning_changes_nothing(spark, small_dir):
