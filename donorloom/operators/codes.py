@@ -3,9 +3,7 @@ codes inferred from gifts."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,8 +13,8 @@ from ..functions.labels import (campaign_label, inferred_campaign_label, inferre
                                 placeholder_key)
 from ..functions.text import (CODE_SENTINELS, is_landing_code, list_slot_code, nullify,
                               strip_float_zeros)
-from .conform import conform_to_schema, fill_processed_at, normalize_headers, stamp_audit
-from .filters import dedupe_by_key, is_blank_code, keep_coded_rows
+from .conform import conform_to_schema, fill_processed_at, normalize_headers
+from .filters import dedupe_by_key, keep_coded_rows
 from .ranking import dense_rank_within
 
 

@@ -8,7 +8,6 @@ aggregates; they run when the results are written.
 
 from __future__ import annotations
 
-import datetime as dt
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +22,7 @@ from ..config import RunSettings
 from ..functions.text import report_channel
 from ..operators.ranking import row_number_within, text_slice_key
 from ..operators import attribution, codes, conform, donors, filters, gifts, incremental, quality
-from ..schemas import BUDGET, CLEAN_GIFT, DONOR, GIFT, RESPONSE_CURVE, SOURCE_CODE
+from ..schemas import BUDGET, CLEAN_GIFT, GIFT, RESPONSE_CURVE, SOURCE_CODE
 from ..sources import tables
 
 # Raw budget headers whose snake-case form is fixed explicitly.
