@@ -375,6 +375,7 @@ def apply_suppressions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def budget_table(spark: SparkSession, root: str) -> DataFrame:
+    """Typed budget rows (shared by the budget jobs)."""
     return pipeline.build_budget_table(tables.load_budget(spark, root), RUN)
 
 
@@ -505,38 +506,47 @@ def _ph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qa_codes_populated(spark: SparkSession, root: str) -> DataFrame:
+    """Error check: the dimension holds a non-empty code."""
     return quality.qa_codes_populated(_codes(spark, root), _ph(spark, root), _clean(spark, root))
 
 
 def qa_placeholders(spark: SparkSession, root: str) -> DataFrame:
+    """Error check: the dimension holds an unsourced placeholder."""
     return quality.qa_placeholders(_codes(spark, root), _ph(spark, root), _clean(spark, root))
 
 
 def qa_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Number of dated cleaned gifts per tenant; never fails."""
     return quality.qa_volume(_clean(spark, root))
 
 
 def qa_ids_present(spark: SparkSession, root: str) -> DataFrame:
+    """Warnings for records with a missing donor id or gift id."""
     return quality.qa_ids_present(_raw_gifts(spark, root))
 
 
 def qa_gift_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Warning when a tenant's gifts carry no source code."""
     return quality.qa_gift_codes(_clean(spark, root))
 
 
 def qa_reconcile_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Warning when positive raw amounts exceed the gift table's net amount."""
     return quality.qa_reconcile_amounts(_raw_gifts(spark, root), _clean(spark, root))
 
 
 def qa_donor_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Warning for donor rows with a null donor id."""
     return quality.qa_donor_missing(donors.build_donor_table(_clean(spark, root), RUN))
 
 
 def qa_donor_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Error when donor attribute rows outnumber donor keys."""
     return quality.qa_donor_duplicates(donors.donor_base(_clean(spark, root)))
 
 
 def qa_donor_count(spark: SparkSession, root: str) -> DataFrame:
+    """Error when donor rows differ from the distinct donors of the gifts."""
     clean = _clean(spark, root)
     return quality.qa_donor_count(clean, donors.build_donor_table(clean, RUN))
 
@@ -553,37 +563,45 @@ def qa_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qa_sentinel_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Count of the ``<NA>`` placeholder per raw text column."""
     return quality.qa_sentinel_profile(_raw_gifts(spark, root))
 
 
 def qa_inferred_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Inferred codes per tenant and how many got a campaign group."""
     return quality.qa_inferred_coverage(codes.infer_missing_codes(_clean(spark, root), _codes(spark, root), RUN))
 
 
 def qa_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Presence and null counts of the file-health columns per tenant."""
     return quality.qa_required_columns(_clean(spark, root), pipeline.FILE_HEALTH_COLUMNS)
 
 
 # ---- reports --------------------------------------------------------------------------
 
 def campaign_results(spark: SparkSession, root: str) -> DataFrame:
+    """Gifts, donors, revenue and response rate per campaign."""
     return reports.campaign_results(_clean(spark, root), _codes(spark, root))
 
 
 def budget_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Budgeted against actual revenue and gifts per campaign."""
     return reports.budget_vs_actual(budget_table(spark, root), _clean(spark, root))
 
 
 def campaign_response_actuals(spark: SparkSession, root: str) -> DataFrame:
+    """Expected response-curve points beside actual cumulative shares."""
     curve = tables.read_tenant_table(spark, root, "response_curve")
     return reports.campaign_response_actuals(curve, _codes(spark, root), _clean(spark, root))
 
 
 def approx_campaign_donors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct donors per campaign (HyperLogLog++, 1%)."""
     return reports.approx_campaign_donors(_clean(spark, root))
 
 
 def donor_retention_by_fy(spark: SparkSession, root: str) -> DataFrame:
+    """Active, new and retained donors and retention rate per fiscal year."""
     return reports.donor_retention_by_fy(_clean(spark, root))
 
 
