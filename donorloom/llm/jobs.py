@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import near_duplicates, packing
+from . import contamination, near_duplicates, packing
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +26,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with at least 75% of their five-word shingles in
     common, directly or over others; the first of each group is kept."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items found in each."""
+    return contamination.contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
