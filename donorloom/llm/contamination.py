@@ -107,7 +107,7 @@ def contained_items(documents: DataFrame, items: DataFrame, percent: int = 75, w
 
     def search(block: pa.Table):
         ids = block["id"].combine_chunks()
-        hashes = [np.array(s, np.int64).view(np.uint64) for s in block["shingles"].to_pylist()]
+        hashes = [s.values.to_numpy().view(np.uint64) for s in block["shingles"]]
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(hashes)

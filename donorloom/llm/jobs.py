@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import contamination, near_duplicates, packing
+from . import contamination, line_dedup, line_quality, near_duplicates, ngram_ratio, packing
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +31,29 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items found in each."""
     return contamination.contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that match an earlier line of the corpus,
+    with the numbers of the lines taken out."""
+    documents = read_table(spark, folder, "documents")
+    repeated = line_dedup.repeated_lines(documents)
+    cleaned = line_dedup.without_lines(documents.select("doc_id", "text"), repeated)
+    return cleaned.join(repeated, "doc_id", "left").select("doc_id", "text", F.coalesce("repeated", F.array().cast("array<int>")).alias("removed_lines"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, from a model of the quality labels
+    that never saw the held-out fifth."""
+    documents = read_table(spark, folder, "documents")
+    model = line_quality.train(documents, read_table(spark, folder, "labels"))
+    score = line_quality.scored(documents.select("doc_id", "text"), model)
+    return score.select("doc_id", (line_quality.fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts of every document, and whether it stays: it passes the rules
+    and resembles the documents labelled good and not toxic."""
+    documents = read_table(spark, folder, "documents")
+    trusted = read_table(spark, folder, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0")
+    return ngram_ratio.judged(documents, ngram_ratio.log_ratios(documents, trusted))

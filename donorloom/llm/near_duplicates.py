@@ -124,13 +124,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     (A-Z as a-z) have at least ``percent`` hundredths of their union in common.
     ``component_id`` is the smallest id reachable over links; ``kept`` marks that
     document.  A text with fewer words is one shingle; one without words, or
-    null, has none and is linked with nothing.  Ids are unique integers; other
-    columns are ignored.
+    null, has none and is linked with nothing, and so is a row without an id.
+    Ids are otherwise unique integers; other columns are ignored.
     """
     stage = Stage(documents.sparkSession)
     documents = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     signed = stage.write(signatures(documents, width), "signatures")
-    member = signed.filter("n_shingles > 0").groupBy("set1", "set2").agg(F.min("id").alias("first_id"))
+    member = signed.filter("n_shingles > 0 and id is not null").groupBy("set1", "set2").agg(F.min("id").alias("first_id"))
     first = stage.write(signed.join(member.select(F.col("first_id").alias("id")), "id", "left_semi"), "distinct")
     slim = first.drop("set1", "set2", "bands")
 
@@ -156,6 +156,6 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     classes = member.select("set1", "set2", F.col("first_id").alias("component_id"))
     classes = relabel(relabel(classes, "component_id", groups), "component_id", joined)
-    component = F.coalesce("component_id", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return (signed.select("id", "n_shingles", "set1", "set2").join(classes, ["set1", "set2"], "left")
-            .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")))
+            .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")))

@@ -108,10 +108,14 @@ def split_words(texts: Texts, fold_case: bool = False) -> Words:
     last = word.copy()
     last[:-1] &= ~word[1:] | first[1:]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return Words(span_hashes(data, starts, ends, fold_case), starts, ends, np.searchsorted(starts, at))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """The hash of each span of bytes, the same wherever it stands."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_FOLDED if fold_case else _CODES)[data] * powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, at))
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts])
 
 
 def shingles(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
