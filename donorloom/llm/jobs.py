@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import contamination, line_dedup, line_quality, near_duplicates, ngram_ratio, packing
+from . import contamination, line_dedup, line_quality, near_duplicates, ngram_ratio, packing, resharding
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +57,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     trusted = read_table(spark, folder, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0")
     return ngram_ratio.judged(documents, ngram_ratio.log_ratios(documents, trusted))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of near equal bytes, moving as few as possible.
+    A document's present shard is the number of its part file, modulo 16."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    part = F.regexp_extract(F.element_at(F.split("_metadata.file_path", "/"), -1), r"^part-(\d+)", 1)
+    rows = read_table(spark, folder, "documents").select(
+        "doc_id", (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.coalesce(part.try_cast("long") % 16, F.lit(0)).cast("int").alias("old_shard"))
+    placed = resharding.reshard(rows, "doc_id", "size", "old_shard", 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")

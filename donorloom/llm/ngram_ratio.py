@@ -20,7 +20,7 @@ from .counters import hashed_counts
 from .words import SHINGLE_WORDS, Texts, chunks, mix, shingles, span_hashes, split_words
 
 BUCKETS = 1 << 16
-THRESHOLD = -0.1
+THRESHOLD = -0.25
 RULES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
