@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import contamination, line_dedup, line_quality, near_duplicates, ngram_ratio, packing, resharding
+from . import contamination, line_dedup, line_quality, matching_model, near_duplicates, ngram_ratio, packing, resharding
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +69,18 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(part.try_cast("long") % 16, F.lit(0)).cast("int").alias("old_shard"))
     placed = resharding.reshard(rows, "doc_id", "size", "old_shard", 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+BLOCK_BYTES = 64 << 20
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a model by partial matching
+    and under word frequencies, both learnt without the held-out tenth."""
+    documents = read_table(spark, folder, "documents")
+    mean = documents.agg(F.avg(F.octet_length("text"))).first()[0] or 0
+    rows = max(1, int(BLOCK_BYTES / (mean + 1)))
+    held_out = line_quality.fold("doc_id", 10) == 0
+    blocks = documents.select(F.struct("doc_id", held_out.alias("held_out")).alias("id"), "text", (~held_out).alias("training"),
+                              F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / rows)).alias("block"))
+    return matching_model.scores(blocks, "id").select("id.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
