@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import contamination, line_dedup, line_quality, matching_model, near_duplicates, ngram_ratio, packing, resharding
+from . import contamination, line_dedup, line_quality, matching_model, near_duplicates, ngram_ratio, packing, page_text, resharding, token_counts
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +84,13 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     blocks = documents.select(F.struct("doc_id", held_out.alias("held_out")).alias("id"), "text", (~held_out).alias("training"),
                               F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / rows)).alias("block"))
     return matching_model.scores(blocks, "id").select("id.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def web_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return page_text.page_texts(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return token_counts.token_counts(read_table(spark, folder, "documents"), packing.tokenizer_file("piece_bpe_32k.model"))
