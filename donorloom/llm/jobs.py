@@ -38,8 +38,7 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     with the numbers of the lines taken out."""
     documents = read_table(spark, folder, "documents")
     repeated = line_dedup.repeated_lines(documents)
-    cleaned = line_dedup.without_lines(documents.select("doc_id", "text"), repeated)
-    return cleaned.join(repeated, "doc_id", "left").select("doc_id", "text", F.coalesce("repeated", F.array().cast("array<int>")).alias("removed_lines"))
+    return line_dedup.without_lines(documents.select("doc_id", "text"), repeated, removed_column="removed_lines")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

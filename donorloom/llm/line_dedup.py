@@ -100,11 +100,9 @@ def may_match(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & (overlap * (100 + percent) >= percent * (nx + ny))
 
 
-def matched(pairs: DataFrame, documents: DataFrame, percent: int, width: int, stage: Stage) -> DataFrame:
-    """The places ``x`` of those ``pairs`` (``x``, ``y``: structs with ``id`` and
-    ``line``) whose full sets are similar enough."""
-    pairs = stage.write(pairs.select(*(F.struct(f"{c}.id", f"{c}.line").alias(c) for c in "xy")).distinct(), "pairs")
-    wanted = pairs.selectExpr("stack(2, x, y) place").select("place.*").groupBy("id").agg(F.collect_set("line").alias("lines"))
+def full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``place`` and ``shingles`` of the ``wanted`` lines (``id``, ``line``)."""
+    wanted = wanted.groupBy("id").agg(F.collect_set("line").alias("lines"))
     kind = documents.schema["id"].dataType.simpleString()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,11 +110,22 @@ def matched(pairs: DataFrame, documents: DataFrame, percent: int, width: int, st
             lines = batch.column(2)
             keys = np.repeat(np.arange(len(lines)), pc.list_value_length(lines).to_numpy()) << 32 | lines.flatten().to_numpy()
             for row, number, found, at in line_sets(batch.column(1), width, _UNORDERED):
-                for i in np.flatnonzero(np.isin(row << 32 | number, keys)):
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(row[i], 1), pa.array([number[i]], pa.int32()), pa.ListArray.from_arrays(pa.array([0, at[i + 1] - at[i]], pa.int32()), _signed(found[at[i]:at[i + 1]]))], ["id", "line", "shingles"])
+                chosen = np.isin(row << 32 | number, keys)
+                sizes = np.diff(at)
+                ends = np.concatenate([[0], np.cumsum(sizes[chosen])])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row[chosen])), pa.array(number[chosen], pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(found[np.repeat(chosen, sizes)]))], ["id", "line", "shingles"])
+
+    found = documents.join(wanted, "id").select("id", "text", "lines").mapInArrow(sets, f"id {kind}, line int, shingles array<long>")
+    return found.select(F.struct("id", "line").alias("place"), "shingles")
 
-    found = stage.write(documents.join(wanted, "id").select("id", "text", "lines").mapInArrow(sets, f"id {kind}, line int, shingles array<long>"), "sets")
-    sides = [found.select(F.struct("id", "line").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "xy"]
+
+def matched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The places ``x`` of those ``pairs`` (``x``, ``y``: structs with ``id`` and
+    ``line``) whose full sets are similar enough."""
+    pairs = pairs.select(*(F.struct(f"{c}.id", f"{c}.line").alias(c) for c in "xy")).distinct()
+    sides = [sets.select(F.col("place").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "xy"]
     common = F.size(F.array_intersect("x_set", "y_set"))
     return (pairs.join(sides[0], "x").join(sides[1], "y")
             .filter(100 * common >= percent * (F.size("x_set") + F.size("y_set") - common)).select("x.*").distinct())
@@ -147,24 +156,29 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     shared = stage.write(shared.filter("size > 1").drop("size"), "shared")
     place = [F.col("x.id").alias("id"), F.col("x.line").alias("line")]
     later = shared.filter("x.id != y.id or x.line != y.line")
-    near = matched(later.filter(may_match("x", "y", percent)), documents, percent, width, stage)
+    sets = stage.write(full_sets(documents, shared.select(*place).distinct(), width), "sets")
+    near = stage.write(matched(later.filter(may_match("x", "y", percent)), sets, percent), "near")
     open_lines = later.select("shingle", "x", *place).join(near, ["id", "line"], "left_anti").select("shingle", "x")
     earlier = shared.select("shingle", F.col("x").alias("y"))
     rest = open_lines.join(earlier, "shingle").filter("y.id < x.id or y.id = x.id and y.line < x.line").filter(may_match("x", "y", percent))
-    near = near.unionAll(matched(rest, documents, percent, width, stage))
+    near = near.unionAll(matched(rest, sets, percent))
 
     copies = (line_prefixes(documents, _UNORDERED, 100, width).select("id", "line", "set1", "set2")
               .join(classes.filter("copies > 1").select("set1", "set2", "place"), ["set1", "set2"])
               .filter("id != place.id or line != place.line").select("id", "line"))
-    return (copies.unionAll(near).groupBy(F.col("id").alias(id_column)).agg(F.array_sort(F.collect_set("line")).alias("repeated")))
+    found = copies.unionAll(near).groupBy(F.col("id").alias(id_column)).agg(F.array_sort(F.collect_set("line")).alias("repeated"))
+    return stage.write(found, "repeated")
 
 
-def without_lines(documents: DataFrame, repeated: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_lines(documents: DataFrame, repeated: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  removed_column: str | None = None) -> DataFrame:
     """``documents`` with the lines that ``repeated`` names taken out of their
-    texts; all rows and columns stay, in order."""
+    texts; all rows and columns stay, in order.  ``removed_column``: a further
+    column for the numbers of these lines."""
     lines = F.split(text_column, "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_repeated", i)), "\n")
     text = F.when(F.col("_repeated").isNull(), F.col(text_column)).otherwise(kept)
     found = repeated.select(F.col(id_column).alias("_id"), F.col("repeated").alias("_repeated"))
     return (documents.join(found, documents[id_column] == found["_id"], "left")
-            .select(*[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in documents.columns]))
+            .select(*[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in documents.columns],
+                    *[F.coalesce("_repeated", F.array().cast("array<int>")).alias(c) for c in [removed_column] if c]))
