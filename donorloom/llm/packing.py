@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from .words import chunks
 
 PIECES_PER_BLOCK = 8192
 CACHED_WORDS = 1_000_000
+_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 @dataclass(frozen=True)
@@ -42,9 +44,10 @@ class Capacity:
 class WordEncoder(dict):
     """Token ids of texts, each distinct word encoded once.
 
-    For tokenizers that never join characters across blanks, a text's ids are
-    those of its blank-separated words in a row.  At most ``CACHED_WORDS`` words
-    are remembered; then the memory starts afresh.
+    For tokenizers that split texts at blanks and between letters and
+    punctuation: a text's ids are those of its words in a row, and a word with
+    punctuation behind it has the ids of both.  At most ``CACHED_WORDS`` words are
+    remembered; then the memory starts afresh.
     """
 
     def __init__(self, path: str):
@@ -52,11 +55,15 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        #: Whether plain letters reach the model unchanged but for their case.
+        self.direct = self._whole(["Plain", "words"]) == [self._letters("plain"), self._letters("words")]
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.new: list[bytes] = []
+        self.parts: dict[str, list[int]] = {"": []}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def __missing__(self, word: bytes) -> int:
@@ -64,12 +71,31 @@ class WordEncoder(dict):
         self.new.append(word)
         return code
 
+    def _whole(self, words: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(word)]
+
     def learn(self) -> None:
         """Encode the words met since the last call."""
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in self.new], add_special_tokens=False)
-        ids = [x.ids for x in coded]
+        split, unknown = [], {}
+        for word in (w.decode() for w in self.new):
+            letters = word.rstrip(_PUNCTUATION)
+            if letters.isascii():
+                letters = letters.lower()
+            pair = (letters, word[len(letters):]) if not letters or letters.isalpha() else (word, "")
+            split.append(pair)
+            for part in pair:
+                if part not in self.parts:
+                    if self.direct and part.isascii() and part.isalpha():
+                        self.parts[part] = self._letters(part)
+                    else:
+                        unknown[part] = None
+        self.parts.update(zip(unknown, self._whole(list(unknown))))
+        ids = [self.parts[a] + self.parts[b] for a, b in split]
         ends = self.starts[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)
-        self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], np.uint32)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
         self.starts = np.concatenate([self.starts, ends])
         self.new = []
 
