@@ -31,7 +31,7 @@ from .words import Texts, Words, chunks, split_words
 ORDER = 5
 END = 0x0A
 _WORD = np.uint64(1 << 63)
-_MERGE_AT = 4_000_000
+_MERGE_AT = 2_000_000
 _TO_LOWER = np.arange(256, dtype=np.uint8)
 _TO_LOWER[65:91] += 32
 
