@@ -81,11 +81,15 @@ def utc(*args: int) -> dt.datetime:
     return dt.datetime(*args, tzinfo=dt.timezone.utc)
 
 
-# Fiscal-year starts of the three charities whose data this job receives.
+# Gift levels by amount, from each lower bound on.
+GIFT_BANDS = (("Under 25", float("-inf")), ("25-99", 25.0), ("100-999", 100.0), ("1000-9999", 1000.0),
+              ("10000+", 10000.0))
+
+# Fiscal-year starts and gift levels of the three charities whose data this job receives.
 KNOWN_TENANTS: Mapping[str, TenantSettings] = {
-    "bluefen": TenantSettings("bluefen", first_month=7),
-    "corvid": TenantSettings("corvid", first_month=1),
-    "lantern": TenantSettings("lantern", first_month=10),
+    "bluefen": TenantSettings("bluefen", first_month=7, gift_bands=GIFT_BANDS),
+    "corvid": TenantSettings("corvid", first_month=1, gift_bands=GIFT_BANDS),
+    "lantern": TenantSettings("lantern", first_month=10, gift_bands=GIFT_BANDS),
 }
 
 # The reporting run of 2026-01-01 00:00 UTC, whose previous run (and stored
@@ -99,9 +103,6 @@ DEFAULT_MARK = utc(2025, 1, 1)
 # bluefen suppresses its house donor account from reporting, every tenant
 # bands gifts by amount, and code-less gifts of a known campaign get a
 # white-mail code of that campaign.
-GIFT_BANDS = (("Under 25", float("-inf")), ("25-99", 25.0), ("100-999", 100.0), ("1000-9999", 1000.0),
-              ("10000+", 10000.0))
-
 
 def _house_account() -> Column:
     return F.col("donor_id") == F.lit("1000")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import fiscal_year, is_real_date, parse_mail_date
@@ -94,13 +94,11 @@ def latest_version_order(update_ts: str = "_update_ts", key: str = "gift_bronze_
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """One row per key: the row with the greatest ``order``.
 
-    Written as ``max_by`` in a grouped aggregate rather than a ranked window,
-    so partial aggregation combines a hot key's versions before the shuffle
-    and no task ever holds all rows of one key.
+    Ranked by a window, so that columns nobody asks for are never read.  Meant
+    for keys with few versions each, such as gift ids.
     """
-    payload = [c for c in df.columns if c not in keys]
-    agg = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in payload]), order).alias("_w"))
-    return agg.select(*[F.col(k) for k in keys], *[F.col(f"_w.`{c}`").alias(c) for c in payload]).select(*df.columns)
+    newest = Window.partitionBy(*keys).orderBy(order.desc())
+    return df.withColumn("_version", F.row_number().over(newest)).filter("_version = 1").drop("_version")
 
 
 def dedupe_gifts(df: DataFrame) -> DataFrame:
@@ -112,8 +110,7 @@ def dedupe_gifts(df: DataFrame) -> DataFrame:
     """
     withid = with_gift_id(df)
     keyed = withid.withColumn("_dedupe_id", F.coalesce(F.col("gift_id"), synthetic_gift_id()))
-    out = keep_latest(keyed, ["client", "_dedupe_id"], latest_version_order())
-    return out.drop("_dedupe_id")
+    return keep_latest(keyed, ["client", "_dedupe_id"], latest_version_order()).drop("_dedupe_id")
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:

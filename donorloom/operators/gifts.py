@@ -10,7 +10,7 @@ from ..functions.dates import fiscal_year, is_real_date
 from ..functions.text import GIFT_SENTINELS, nullify, strip_one_float_suffix
 from ..schemas import CLEAN_GIFT, RAW_GIFT
 from .conform import add_missing_columns, normalize_headers, nullify_sentinels
-from .ranking import ROWS_PER_SLICE, row_number_within, time_slice_key
+from .ranking import row_number_within
 from .filters import (keep_complete_gifts, keep_latest, latest_version_order, resolve_gift_id,
                       synthetic_gift_id)
 
@@ -122,15 +122,14 @@ def gift_sequence_order() -> list[Column]:
             F.col("gift_bronze_sk").asc()]
 
 
-def donor_gift_number(gifts: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def donor_gift_number(gifts: DataFrame) -> DataFrame:
     """``gift_number``: 1-based position of each gift in its donor's history.
 
-    House accounts can hold a large share of all gifts, so the numbering is
-    balanced over tasks (:func:`row_number_within`) instead of a window that
-    would give each donor a single task.
+    House accounts can hold a large share of all gifts, so gifts are numbered
+    day by day (:func:`row_number_within`), not in one task per donor.
     """
     out = row_number_within(gifts, ["client", "donor_id"], gift_sequence_order(), "gift_number",
-                            time_slice_key("gift_date"), rows_per_slice)
+                            F.to_date("gift_date"))
     return out.withColumn("gift_number", F.col("gift_number").cast("int"))
 
 

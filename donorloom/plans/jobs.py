@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +40,8 @@ def _raw_gifts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned gifts, persisted: most jobs read them in several branches
-    (date range, dimension, joins), and the cache is keyed by plan, so every
-    job over the same folder shares one copy."""
-    return gifts.clean_gifts(_raw_gifts(spark, root), RUN).persist(StorageLevel.MEMORY_AND_DISK)
+    """The cleaned gifts, not cached: each job reads just the columns it needs."""
+    return gifts.clean_gifts(_raw_gifts(spark, root), RUN)
 
 
 # ---- gifts: record-level steps ----------------------------------------------------------
@@ -337,14 +334,12 @@ def resolve_campaign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """The wide transactions table."""
-    raw = _raw_gifts(spark, root)
+    """The wide transactions table, over a dimension written first."""
     clean = _clean(spark, root)
     raw_codes = _codes(spark, root)
-    rng = gifts.gift_date_range(clean)
-    listed = codes.build_listed_codes(raw_codes, rng, RUN)
-    placeholders = codes.unsourced_placeholders(rng, RUN)
-    return pipeline.build_transactions(clean, raw_codes, listed, placeholders, RUN, raw)
+    stored = f"{_run_folder(spark, 'transactions')}/source_code"
+    tables.write_table(pipeline.build_source_code_dimension(clean, raw_codes, RUN), stored)
+    return pipeline.build_transactions(clean, raw_codes, spark.read.parquet(stored), RUN, _raw_gifts(spark, root))
 
 
 def build_gift_table(spark: SparkSession, root: str) -> DataFrame:
@@ -632,15 +627,12 @@ def strip_tenant_prefix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_tenant_table(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per tenant of each logical input, each scanned per tenant."""
+    """Rows of each logical input per tenant, whether it has settings or not."""
     parts = []
     for kind in ("gifts", "source_codes", "budget"):
-        col = tables.TABLES[kind][1]
-        for t in sorted(RUN.tenants):
-            df = tables.read_tenant_table(spark, root, kind, t)
-            if df is None:
-                continue
-            parts.append(df.groupBy(F.col(col).alias("client")).agg(F.count(F.lit(1)).alias("rows"))
+        df = tables.read_tenant_table(spark, root, kind)
+        if df is not None:
+            parts.append(df.groupBy(F.col(tables.TABLES[kind][1]).alias("client")).agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit(kind).alias("input"), "client", "rows"))
     out = parts[0]
     for p in parts[1:]:
@@ -699,8 +691,9 @@ def gift_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned gift table maintained by the streaming upsert over the raw
     gift records, as of the end of the stream."""
     out = _run_folder(spark, "stream")
-    q = gift_stream.start_gift_stream(spark, root, f"{out}/table", f"{out}/checkpoint",
-                                      file_pattern="gift_raw.parquet")
+    # as a pattern, the path may name one file or a folder of part files
+    source = tables.table_path(root, "gift_raw").replace("gift_raw.", "gift_raw[.]")
+    q = gift_stream.start_gift_stream(spark, source, f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
     return gift_stream.read_gift_table(spark, f"{out}/table", RUN).select(
         "gift_bronze_sk", "client", "gift_id", "donor_id", "gift_date", "gift_amount", "update_ts")

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunSettings
-from ..functions.text import report_channel
-from ..operators.ranking import row_number_within, text_slice_key
+from ..functions.text import pad_source_code, report_channel
+from ..operators.ranking import CAMPAIGN_PART, row_number_within
 from ..operators import attribution, codes, conform, donors, filters, gifts, incremental, quality
 from ..schemas import BUDGET, CLEAN_GIFT, GIFT, RESPONSE_CURVE, SOURCE_CODE
 from ..sources import tables
@@ -69,11 +69,14 @@ def build_source_code_dimension(clean: DataFrame, raw_codes: DataFrame, settings
     rng = gifts.gift_date_range(clean)
     listed = codes.build_listed_codes(raw_codes, rng, settings)
     ph = codes.unsourced_placeholders(rng, settings)
-    inferred = codes.infer_missing_codes(clean, raw_codes, settings)
+    repaired = clean.withColumn("source_code", pad_source_code("source_code", settings.code_width, settings.code_fill))
+    inferred = codes.infer_missing_codes(repaired, raw_codes, settings)
+    known = listed.select("client", "source_code").distinct()
+    inferred = inferred.join(known, on=["client", "source_code"], how="left_anti")
     inferred = row_number_within(inferred, ["client"],
                                  [F.col(c).asc() for c in ("source_code", "campaign_code", "campaign_name",
                                                            "gift_fy")], "source_code_key",
-                                 text_slice_key("source_code"))
+                                 F.substring("source_code", 1, CAMPAIGN_PART))
     inferred = conform.stamp_audit(inferred, settings.run_ts, force_processed=True)
     ph = ph.withColumn("source_code_key", F.lit(None).cast("bigint"))
     ph = conform.stamp_audit(ph, settings.run_ts, force_processed=True)
@@ -92,13 +95,18 @@ def code_attributes(listed: DataFrame) -> DataFrame:
     return filters.dedupe_by_key(d, ["client", "gift_code"]).drop("_rank")
 
 
-def build_transactions(clean: DataFrame, raw_codes: DataFrame, listed: DataFrame, placeholders: DataFrame,
-                       settings: RunSettings, raw_gifts: DataFrame | None = None) -> DataFrame:
+def build_transactions(clean: DataFrame, raw_codes: DataFrame, dimension: DataFrame, settings: RunSettings,
+                       raw_gifts: DataFrame | None = None) -> DataFrame:
     """The wide transactions table: cleaned gifts with file-health attributes,
     listed facts, resolved campaign, listed code attributes, report channel
-    and curated source-code key.  ``listed`` holds the listed rows of the
-    dimension and ``placeholders`` the unsourced ones.  Every lookup holds
-    one row per key, so the row count equals the cleaned gifts."""
+    and curated source-code key.
+
+    ``dimension`` is the built source-code dimension, best read from a stored
+    copy.  Gifts are matched by repaired code to all of its rows, so every key is
+    one of the dimension's.  Every lookup holds one row per key, so the row count
+    equals the cleaned gifts."""
+    listed = dimension.filter(F.col("source").isin("load_source_codes", "budget_missing_sc"))
+    placeholders = dimension.filter(F.col("source") == "unsourced fallbacks")
     g = gifts.white_mail_codes(clean, settings)
     g = gifts.file_health_attributes(g, settings)
     g = attribution.join_gifts_to_codes(g, raw_codes, settings)
@@ -108,23 +116,13 @@ def build_transactions(clean: DataFrame, raw_codes: DataFrame, listed: DataFrame
         rec = gifts.conform_gift_records(raw_gifts)
         names = rec.select("client", "gift_id", "campaign_name").filter(F.col("gift_id").isNotNull())
     g = attribution.resolve_campaign(g, listed.filter(F.col("source") == "load_source_codes"), names)
-    match_dim = attribution.listed_dimension_for_matching(raw_codes, settings).unionByName(
-        placeholders.select("client", F.col("source_code").alias("code"), F.col("campaign_name").alias("name"),
-                            F.col("campaign_code").alias("campaign"), "sc_key_curated"))
-    g = attribution.match_curated_key(g, match_dim, placeholders)
+    keys = dimension.select("client", F.col("source_code").alias("code"), F.col("campaign_name").alias("name"),
+                            F.col("campaign_code").alias("campaign"), "sc_key_curated")
+    g = attribution.match_curated_key(g, keys, placeholders, code="gift_code")
     return g.withColumn("report_channel", report_channel("campaign_code")).drop("dim_campaign_code",
                                                                               "dim_campaign_name")
 
 
-def transactions_from_dimension(clean: DataFrame, raw_codes: DataFrame, dimension: DataFrame,
-                                settings: RunSettings, raw_gifts: DataFrame | None = None) -> DataFrame:
-    """:func:`build_transactions` with the listed and placeholder rows taken
-    from a built (ideally stored) dimension."""
-    listed = dimension.filter(F.col("source").isin("load_source_codes", "budget_missing_sc"))
-    placeholders = dimension.filter(F.col("source") == "unsourced fallbacks")
-    return build_transactions(clean, raw_codes, listed, placeholders, settings, raw_gifts)
-
-
 # ---- checks -----------------------------------------------------------------------------
 
 def run_checks(raw: DataFrame, raw_codes: DataFrame, clean: DataFrame, dimension: DataFrame,
@@ -202,7 +200,7 @@ def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_bud
         "clean": clean,
         "gift_versions": versions,
         "clean_gift": clean,
-        "transactions": transactions_from_dimension(clean, raw_codes, dim, settings, raw),
+        "transactions": build_transactions(clean, raw_codes, dim, settings, raw),
         "gift": build_gift_table(clean, raw_codes, settings),
         "donor": donor,
         "source_code": dim,
@@ -217,11 +215,12 @@ def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_bud
 
 def publish_curated(spark: SparkSession, layout: Layout, gate: DataFrame, tables_: tuple[str, ...],
                     settings: RunSettings | None = None) -> None:
-    """Copy the staged tables of tenants allowed to publish to curated."""
+    """Replace the curated tables of tenants allowed to publish by their staged
+    ones.  A tenant held back keeps what was last published."""
     ok = publishable(gate, settings)
     for t in tables_:
         staged = spark.read.parquet(layout.staged(t))
-        tables.write_table(staged.join(F.broadcast(ok), on="client", how="left_semi"), layout.curated(t))
+        tables.replace_tenants(staged.join(F.broadcast(ok), on="client", how="left_semi"), layout.curated(t))
 
 
 def full_refresh(spark: SparkSession, root: str, out_root: str, settings: RunSettings) -> DataFrame:
@@ -358,12 +357,14 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     new_gift_rows = (new_gift_rows.join(old_ingest, on=["client", "gift_id"], how="left")
                      .withColumn("ingest_ts", F.coalesce("_old_ingest", "ingest_ts")).drop("_old_ingest"))
     gift = kept_gift.unionByName(new_gift_rows.select(*old_gift.columns))
+    # the mailing plan may have changed since: flag every gift by the present one
+    gift = gifts.flag_tracked_campaign(gift.drop("tracked_campaign"), raw_codes).select(*old_gift.columns)
 
     # the dimension and transactions depend on all gifts: rebuilt from the merged gifts
     dim = build_source_code_dimension(merged, raw_codes, settings)
     tables.write_table(dim, layout.staged("source_code"))
     dim = spark.read.parquet(layout.staged("source_code"))
-    trx = transactions_from_dimension(merged, raw_codes, dim, settings, raw_all)
+    trx = build_transactions(merged, raw_codes, dim, settings, raw_all)
     checks = run_checks(raw_all, raw_codes, merged, dim, donor, settings)
     out = {"clean_gift": merged, "transactions": trx, "gift": gift, "donor": donor, "source_code": dim,
            "budget": build_budget_table(tables.load_budget(spark, root), settings)}
@@ -378,24 +379,20 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     tables.write_table(gate, layout.meta("qa_gate"))
     gate = spark.read.parquet(layout.meta("qa_gate"))
 
+    # tenants that pass get all their staged rows, as gift numbers and keys of
+    # gifts outside the batch may have changed; the others keep the published ones
     ok = publishable(gate, settings)
     for t in out:
-        staged = spark.read.parquet(layout.staged(t)).join(F.broadcast(ok), on="client", how="left_semi")
-        if t in ("gift", "transactions", "clean_gift"):
-            cur = tables.read_written(spark, state.curated(t), staged.schema)
-            key = ["client", "gift_id"]
-            newer = staged.join(rebuilt_ids, on=key, how="left_semi")
-            cur = incremental.upsert(cur.select(*staged.columns), newer, key)
-            cur = incremental.sync_deletes(cur, staged)
-            tables.write_table(cur, layout.curated(t))
-        elif t == "donor":
-            cur = tables.read_written(spark, state.curated(t), staged.schema).select(*staged.columns)
-            cur = incremental.upsert(cur, staged.join(touched, on=["client", "donor_id"], how="left_semi"),
-                                     ["client", "donor_id"])
-            cur = incremental.drop_orphan_donors(cur, staged)
-            tables.write_table(cur, layout.curated(t))
-        else:
-            tables.write_table(staged, layout.curated(t))
+        staged = spark.read.parquet(layout.staged(t))
+        published = tables.read_written(spark, state.curated(t), staged.schema).select(*staged.columns)
+        current = published.join(F.broadcast(ok), on="client", how="left_anti").unionByName(
+            staged.join(F.broadcast(ok), on="client", how="left_semi").select(*staged.columns))
+        tables.write_table(current, layout.curated(t))
+    tables.write_table(spark.createDataFrame([(raw_all.schema.json(),)], "raw_gift_schema string"),
+                       layout.meta("raw_schema"), partition_by=None)
+    fresh = incremental.max_gift_dates(
+        merged, tables.read_written(spark, layout.curated("gift"), _written_schema(gift)))
+    tables.write_table(fresh, layout.meta("max_gift_dates"), partition_by=None)
     marks = incremental.next_watermark(raw_all, deletes)
     tables.write_table(marks, layout.meta("watermarks"), partition_by=None)
     merged.unpersist()

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ def read_tenant_table(spark: SparkSession, root: str, kind: str, tenant: str | N
     try:
         df = read_table(spark, root, name)
         df.schema  # resolves the scan; a missing path raises here
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError):  # missing, or a damaged file
         return None
     if tenant is not None and tenant_col is not None:
         df = df.filter(F.col(tenant_col) == F.lit(tenant))
@@ -137,3 +138,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
         df.hint("rebalance", partition_by).write.mode(mode).partitionBy(partition_by).parquet(path)
     else:
         df.hint("rebalance").write.mode(mode).parquet(path)
+
+
+def replace_tenants(df: DataFrame, path: str) -> None:
+    """Write a table partitioned by tenant so that the tenants in ``df`` are
+    replaced and all others stay as they are."""
+    (df.hint("rebalance", "client").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("client").parquet(path))

@@ -37,16 +37,14 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 def start_gift_stream(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                       schema: T.StructType = RAW_GIFT, available_now: bool = True,
-                      max_files_per_trigger: int | None = None, file_pattern: str | None = None):
-    """Start the stream from Parquet files arriving in the folder ``source``
-    (only files matching ``file_pattern``, when given).
+                      max_files_per_trigger: int | None = None):
+    """Start the stream from Parquet files arriving under ``source``, a folder
+    or a glob pattern.
 
     Returns the running ``StreamingQuery``; with ``available_now`` it stops
     after processing what is there.
     """
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     versions = latest_versions(reader.parquet(source))

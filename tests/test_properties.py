@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from donorloom.config import DEFAULT_MARK, DEFAULT_RUN
 from donorloom.operators import attribution, donors, gifts, incremental
-from donorloom.operators.ranking import row_number_within, time_slice_key
+from donorloom.operators.ranking import dense_rank_within, row_number_within
 from donorloom.plans import jobs, pipeline
 from donorloom.sources import tables
 from donorloom.streaming import gift_stream
@@ -83,14 +83,63 @@ def test_curated_key_never_adds_rows(spark, small_dir):
     assert jobs.build_transactions(spark, small_dir).count() == jobs.clean_gifts(spark, small_dir).count()
 
 
-def test_sliced_numbering_equals_window_on_house_donor(spark, small_dir):
+def test_numbering_equals_window_and_spreads_a_hot_donor(spark, small_dir):
     clean = jobs.clean_gifts(spark, small_dir)
+    # made-up: one gift of the house donor long before all others
+    old = clean.filter("donor_id = '1000'").limit(1).withColumns({
+        "gift_date": F.lit("1899-12-30").cast("timestamp_ntz"), "gift_id": F.lit("x1899")})
+    clean = clean.unionByName(old)
     order = gifts.gift_sequence_order()
-    got = row_number_within(clean, ["client", "donor_id"], order, "n", time_slice_key("gift_date"),
-                            rows_per_slice=20)
+    got = row_number_within(clean, ["client", "donor_id"], order, "n", F.to_date("gift_date"))
     want = clean.withColumn("n", F.row_number().over(Window.partitionBy("client", "donor_id").orderBy(*order))
                             .cast("long"))
     same_rows(got, want)
+    house = clean.filter("donor_id = '1000'")
+    largest = house.groupBy(F.to_date("gift_date")).count().agg(F.max("count")).first()[0]
+    assert largest < 0.1 * house.count()
+
+
+def test_dense_keys_put_a_null_code_last(spark):
+    # made-up codes of one tenant, some alike in their campaign part
+    codes_ = [None, "ABCDEFG01", "ABCDEFG02", "ABC", "abcdefg01", "", "ZZZZZZZ99"]
+    df = spark.createDataFrame([("acme", c) for c in codes_], "client string, source_code string")
+    got = {r.source_code: r.k for r in dense_rank_within(df, ["client"], "source_code", "k").collect()}
+    assert got == {c: i for i, c in enumerate([*sorted(c for c in codes_ if c is not None), None])}
+
+
+def test_transaction_keys_are_in_the_dimension(spark, small_dir):
+    trx = jobs.build_transactions(spark, small_dir).persist()
+    dim = jobs.build_source_code_dimension(spark, small_dir).persist()
+    keyed = trx.filter("sc_key_curated is not null")
+    assert keyed.join(dim, ["client", "sc_key_curated"], "left_anti").count() == 0
+    inferred = dim.filter("source = 'inferred from trx' and source_code is not null")
+    assert inferred.count() > 0
+    assert inferred.join(keyed, ["client", "sc_key_curated"], "left_anti").count() == 0
+    assert trx.filter("gift_level is null and gift_amount is not null").count() == 0
+
+
+def test_latest_versions_read_only_needed_columns(spark, small_dir):
+    clean = gifts.clean_gifts(tables.load_gifts(spark, small_dir), DEFAULT_RUN)
+    schema = _plan(gifts.gift_date_range(clean)).split("ReadSchema")[1]
+    assert "GiftDate" in schema and "ZipCode" not in schema and "CampaignName" not in schema
+
+
+def test_damaged_table_reads_as_absent(spark, tmp_path):
+    (tmp_path / "gift_raw.parquet").write_bytes(b"PAR1 made up for this test, not a table PAR1")
+    assert tables.read_tenant_table(spark, str(tmp_path), "gifts") is None
+
+
+def test_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
+    tables.load_gifts(spark, small_dir).repartition(3).write.parquet(str(tmp_path / "gift_raw.parquet"))
+    assert jobs.gift_stream_upsert(spark, str(tmp_path)).count() == jobs.clean_gifts(spark, small_dir).count()
+
+
+def test_a_held_back_tenant_keeps_its_published_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    frame = lambda *rows: spark.createDataFrame(rows, "client string, n int")
+    tables.replace_tenants(frame(("a", 1), ("b", 1), ("b", 2)), path)
+    tables.replace_tenants(frame(("a", 5)), path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("client", "n").collect()) == [("a", 5), ("b", 1), ("b", 2)]
 
 
 def test_stream_equals_batch_across_batches_and_restart(spark, small_dir, tmp_path):
@@ -131,7 +180,7 @@ def test_mark_filter_reaches_the_scan(spark, small_dir):
     assert "_update_ts" in pushed and "client" in pushed
 
 
-def test_sliced_numbering_ignores_the_session_time_zone(spark):
+def test_numbering_ignores_the_session_time_zone(spark):
     import datetime as dt
     # made-up gifts of one donor around a daylight-saving gap
     base = dt.datetime(2024, 3, 10, 1, 0)
@@ -142,8 +191,7 @@ def test_sliced_numbering_ignores_the_session_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        got = row_number_within(df, ["client", "donor_id"], order, "n", time_slice_key("gift_date"),
-                                rows_per_slice=5)
+        got = row_number_within(df, ["client", "donor_id"], order, "n", F.to_date("gift_date"))
         want = df.withColumn("n", F.row_number().over(Window.partitionBy("client", "donor_id").orderBy(*order))
                              .cast("long"))
         same_rows(got, want)
