@@ -148,9 +148,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sizes = placed.groupBy("band", "component").count()
     mixed = (sizes.groupBy("band").agg(F.count("*").alias("n"), F.max_by("component", F.struct("count", "component")).alias("main"))
              .filter("n > 1").drop("n"))
-    placed = stage.write(placed.join(mixed, "band").join(slim, "id"), "mixed")
+    placed = stage.write(placed.join(mixed, "band").join(first.drop("set1", "set2"), "id"), "mixed")
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("band")  # not in every band that two share
     across = (placed.filter("component != main").alias("x").join(placed.alias("y"), "band")
-              .filter("x.component != y.component and (y.component = y.main or x.id < y.id)").filter(may_match("x", "y", percent))
+              .filter("x.component != y.component and (y.component = y.main or x.id < y.id)").filter(may_match("x", "y", percent) & once)
               .select(F.col("x.id").alias("x"), F.col("y.id").alias("y"), F.col("x.component").alias("x_in"), F.col("y.component").alias("y_in")).distinct())
     joined = components(confirmed(stage.write(across, "across"), documents, percent, width, stage).select("x_in", "y_in"), stage)
 
