@@ -11,7 +11,9 @@ no band key with a chance of 1 in 190,000.
 Large groups never meet pair by pair.  Documents with equal sets count as one.
 Then each document is compared with one partner, the smallest document of the
 bands they share most, and the confirmed links give components.  Only bands
-that still hold several components compare documents across them.
+that still hold several components compare documents across them, and only those
+that have enough shingles in common with any other: many edited copies of one
+text, each changed in its own places, are ruled out without being compared.
 """
 
 from __future__ import annotations
@@ -105,6 +107,21 @@ def may_match(x: str, y: str, percent: int, sigmas: float = 5.0) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (HASHES - unequal >= F.lit(int(least)))
 
 
+def common_shingles(sets: DataFrame) -> DataFrame:
+    """``id`` and ``n_common``, the number of its shingles that another of these sets has too."""
+    single = F.count("*").alias("n")
+    alone = (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(single, F.min("id").alias("id"))
+             .filter("n = 1").groupBy("id").agg(single))
+    return sets.select("id", F.size("shingles").alias("size")).join(alone, "id", "left").select("id", (F.col("size") - F.coalesce("n", F.lit(0))).alias("n_common"))
+
+
+def can_overlap(x: str, y: str, percent: int) -> Column:
+    """Whether the shingles that sets ``x`` and ``y`` (aliases with ``n_shingles`` and
+    ``n_common``) do not have alone leave room for the needed overlap.  This is exact."""
+    most = F.least(f"{x}.n_common", f"{y}.n_common")
+    return 100 * most >= percent * (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles") - most)
+
+
 def confirmed(pairs: DataFrame, documents: DataFrame, percent: int, width: int, stage: Stage) -> DataFrame:
     """Those ``pairs`` (``x``, ``y``, ...) of ids whose full sets have at least
     ``percent`` hundredths of their union in common."""
@@ -148,10 +165,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sizes = placed.groupBy("band", "component").count()
     mixed = (sizes.groupBy("band").agg(F.count("*").alias("n"), F.max_by("component", F.struct("count", "component")).alias("main"))
              .filter("n > 1").drop("n"))
-    placed = stage.write(placed.join(mixed, "band").join(first.drop("set1", "set2"), "id"), "mixed")
+    placed = stage.write(placed.join(mixed, "band"), "mixed")
+    texts = documents.join(placed.select("id").distinct(), "id", "left_semi")
+    common = stage.write(common_shingles(shingle_sets(texts, width)), "common")
+    placed = placed.join(common.join(first.drop("set1", "set2"), "id").filter(100 * F.col("n_common") >= percent * F.col("n_shingles")), "id")
     once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("band")  # not in every band that two share
     across = (placed.filter("component != main").alias("x").join(placed.alias("y"), "band")
-              .filter("x.component != y.component and (y.component = y.main or x.id < y.id)").filter(may_match("x", "y", percent) & once)
+              .filter("x.component != y.component and (y.component = y.main or x.id < y.id)").filter(can_overlap("x", "y", percent) & may_match("x", "y", percent) & once)
               .select(F.col("x.id").alias("x"), F.col("y.id").alias("y"), F.col("x.component").alias("x_in"), F.col("y.component").alias("y_in")).distinct())
     joined = components(confirmed(stage.write(across, "across"), documents, percent, width, stage).select("x_in", "y_in"), stage)
 
