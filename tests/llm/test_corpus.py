@@ -49,14 +49,19 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
+def groups_by_all_pairs(sets):
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 75 * len(a | b)]
+    group, before = list(range(len(sets))), None
+    while group != before:
+        before = group[:]
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return group
+
+
 def test_near_duplicates_equal_all_pairs(documents, texts):
     sets = [shingle_set(t) for t in texts]
-    group = list(range(len(sets)))
-    for _ in group:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+    group = groups_by_all_pairs(sets)
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(documents).collect()}
     assert [got[i].component_id for i in range(len(sets))] == group
     assert [got[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
@@ -64,6 +69,22 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert got[None].kept and got[None].component_id is None
 
 
+def test_many_edited_copies_of_one_text(spark):
+    """Invented copies around the threshold: some are linked, some only over others, some not at all."""
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(400)}" for _ in range(150)]
+    texts = []
+    for _ in range(160):
+        copy = words[:]
+        for _ in range(rng.randrange(2, 9)):
+            copy[rng.randrange(150)] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    group = groups_by_all_pairs([shingle_set(t) for t in texts])
+    assert 10 < len(set(group)) < 150
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == group
+
+
 def test_repeated_lines_equal_all_pairs(documents, texts):
     earlier, want = [], {}
     for i, text in enumerate(texts):
