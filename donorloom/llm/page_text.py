@@ -8,6 +8,7 @@ apart, list items get bullets or numbers, and table cells line up in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -52,9 +53,16 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("body", {})
         self.open = [self.root]
+        self.counts: Counter[str] = Counter()
+
+    def close_from(self, depth: int) -> None:
+        self.counts.subtract(element.tag for element in self.open[depth:])
+        del self.open[depth:]
 
     def close_up_to(self, tags: tuple[str, ...], shields: tuple[str, ...]) -> None:
         """Close the outermost open element of ``tags`` that no shield encloses."""
+        if not any(self.counts[tag] for tag in tags):
+            return
         found = 0
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.open[depth].tag
@@ -63,7 +71,7 @@ class TreeBuilder(HTMLParser):
             elif tag in shields:
                 break
         if found:
-            del self.open[found:]
+            self.close_from(found)
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
@@ -76,15 +84,18 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.counts[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if not self.counts[tag]:
+            return
         shields = () if tag == "table" else _SCOPE
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
-                del self.open[depth:]
+                self.close_from(depth)
                 return
             if self.open[depth].tag in shields:
                 return
