@@ -52,10 +52,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts of every document, and whether it stays: it passes the rules
-    and resembles the documents labelled good and not toxic."""
+    and resembles the documents labelled good and not toxic.  Half of these are
+    counted, the other half sets the thresholds."""
     documents = read_table(spark, folder, "documents")
     trusted = read_table(spark, folder, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0")
-    return ngram_ratio.judged(documents, ngram_ratio.log_ratios(documents, trusted))
+    counted = line_quality.fold("doc_id", 2) == 1
+    ratios = ngram_ratio.log_ratios(documents, trusted.filter(counted))
+    return ngram_ratio.judged(documents, ratios, trusted.filter(~counted), language_column="lang")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

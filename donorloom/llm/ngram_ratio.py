@@ -3,8 +3,13 @@
 The hashed byte quadruples of a text are draws from one of two
 multinomials: one counted over documents that are trusted, one over all.  The
 mean log ratio of their probabilities says how much more the text resembles the
-trusted documents; below a fixed threshold it does not stay.  Both multinomials
-are counted over the whole corpus in tables of fixed size.
+trusted documents.  Both multinomials are counted over the whole corpus in
+tables of fixed size.
+
+A text stays if it scores no lower than nearly all trusted documents of its
+language that were not counted.  The share of a language among the trusted
+documents shifts all its scores alike, so one threshold for all languages would
+be too low for most.
 """
 
 from __future__ import annotations
@@ -17,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .counters import hashed_counts
+from .staging import Stage
 from .words import SHINGLE_WORDS, Texts, chunks, mix, shingles, span_hashes, split_words
 
 BUCKETS = 1 << 16
-THRESHOLD = -0.25
+LOST_SHARE = 0.01
+LEAST_DOCUMENTS = 20
 RULES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -97,11 +104,18 @@ def _within(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mix(hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def judged(documents: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def judged(documents: DataFrame, ratios: np.ndarray, uncounted: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text",
+           language_column: str | None = None) -> DataFrame:
     """Per document: the counts of :func:`rule_counts`; ``base_failed``, fewer than
     10 words or over a fifth of them in repeated runs; ``log_ratio``, the mean
-    over its n-grams; and ``kept``, neither failed nor below ``threshold``.
-    Null and empty texts have no words and fail; a ratio over no n-grams is 0."""
+    over its n-grams; and ``kept``, neither failed nor below its threshold.
+    Null and empty texts have no words and fail; a ratio over no n-grams is 0.
+
+    ``uncounted``: a table with the ids of trusted documents that ``ratios`` were
+    not counted over.  The threshold is the score below which ``LOST_SHARE`` of
+    those that pass the rules lie, in the document's language, or in all if under
+    ``LEAST_DOCUMENTS`` have that language.  Without such documents only the rules decide.
+    """
     kind = documents.schema[id_column].dataType.simpleString()
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +127,22 @@ def judged(documents: DataFrame, ratios: np.ndarray, threshold: float = THRESHOL
                 ratio = np.diff(sums[first]) / np.maximum(np.diff(first), 1)
                 failed = (counts[:, 0] < 10) | (100 * counts[:, 4] > 20 * counts[:, 0])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part.rows], *(pa.array(c) for c in counts.T), pa.array(failed), pa.array(ratio), pa.array(~failed & (ratio >= threshold))],
-                    [id_column, *RULES, "base_failed", "log_ratio", "kept"])
+                    [batch.column(0)[part.rows], *(pa.array(c) for c in counts.T), pa.array(failed), pa.array(ratio), batch.column(2)[part.rows]],
+                    [id_column, *RULES, "base_failed", "log_ratio", "_language"])
 
     rules = ", ".join(f"{c} long" for c in RULES)
-    return documents.select(id_column, F.col(text_column).cast("string")).mapInArrow(judge, f"`{id_column}` {kind}, {rules}, base_failed boolean, log_ratio double, kept boolean")
+    language = F.col(language_column) if language_column else F.lit(None)
+    scored = (documents.select(id_column, F.col(text_column).cast("string"), language.cast("string"))
+              .mapInArrow(judge, f"`{id_column}` {kind}, {rules}, base_failed boolean, log_ratio double, _language string"))
+    if uncounted is None:
+        return scored.drop("_language").withColumn("kept", ~F.col("base_failed"))
+    scored = Stage(documents.sparkSession).write(scored, "scored")
+    known = scored.filter("not base_failed").join(uncounted.select(id_column).distinct(), id_column)
+    lowest = F.percentile_approx("log_ratio", LOST_SHARE, 10000)
+    overall = known.agg(lowest).first()[0]
+    own = (known.groupBy(F.col("_language").alias("_of")).agg(lowest.alias("_threshold"), F.count("*").alias("_documents"))
+           .filter(F.col("_documents") >= LEAST_DOCUMENTS))
+    threshold = F.coalesce("_threshold", F.lit(float("-inf") if overall is None else overall))
+    return (scored.join(F.broadcast(own), F.col("_language").eqNullSafe(F.col("_of")), "left")
+            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
+            .select(id_column, *RULES, "base_failed", "log_ratio", "kept"))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from donorloom.llm import contamination, line_dedup, near_duplicates, ngram_ratio, packing, resharding, token_counts
+from donorloom.llm import contamination, jobs, line_dedup, near_duplicates, ngram_ratio, packing, resharding, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id long, n int"
@@ -166,6 +166,25 @@ def test_rule_counts_equal_brute_force(spark, documents, texts):
         assert got[i].kept == (len(w) >= 10 and 5 * len(inside) <= len(w))
 
 
+def test_toxic_documents_go_in_every_language(spark, tmp_path):
+    """Invented prose in two made-up languages of unequal share; insults are made up too."""
+    rng = random.Random(6)
+    words = {"aa": "the house was old and rain fell on it".split(), "bb": "zog mivu pelk durn quax yib".split()}
+    documents, labels = [], []
+    for i in range(1200):
+        lang, toxic = "aa" if i % 4 else "bb", i % 10 == 0
+        text = [rng.choice(words[lang]) + str(rng.randrange(10)) for _ in range(80)]
+        if toxic:
+            text[::8] = ["grumblewit"] * 10
+        documents.append((i, " ".join(text), lang))
+        labels.append((i, 1, int(toxic)))
+    spark.createDataFrame(documents, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in jobs.quality_verdicts(spark, str(tmp_path)).filter("kept").collect()}
+    assert not [i for i in kept if i % 10 == 0]
+    assert len(kept) > 0.95 * 1080
+
+
 def test_shards_are_even_gapless_and_move_little(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice([1, 20, 300, 4000]), 0 if i % 3 else i % 7) for i in range(3000)]
