@@ -26,12 +26,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that match earlier ones.  A document that lost
-    lines goes if no line of some length is left of it."""
+    lines goes if no words are left of it."""
     repeated = line_dedup.repeated_lines(docs)
     cut = line_dedup.without_lines(docs.withColumn("_whole", F.length("text")), repeated)
-    words = lambda line: F.size(F.split(F.trim(line), r"\s+"))
-    left = F.exists(F.split("text", "\n"), lambda line: words(line) >= line_dedup.LEAST_WORDS)
-    cut = cut.filter(F.col("_whole").isNull() | (F.length("text") == F.col("_whole")) | left)
+    cut = cut.filter(F.col("_whole").isNull() | (F.length("text") == F.col("_whole")) | F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

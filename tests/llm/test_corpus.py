@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from donorloom.llm import contamination, jobs, line_dedup, near_duplicates, ngram_ratio, packing, resharding, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -103,6 +104,15 @@ def test_repeated_lines_equal_all_pairs(documents, texts):
         assert cut[i] == kept
 
 
+def test_documents_go_only_when_no_words_are_left(spark):
+    """Invented documents that share one footer."""
+    footer = "written down by the village choir"
+    texts = [f"A first text of many words\n{footer}", f"apple\nfig tart\n{footer}", f"春眠不覺曉處處聞啼鳥\n{footer}", f" \n{footer}", footer, "", None]
+    documents = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    left = {r.doc_id: r.text for r in corpus_pipeline.new_lines(spark, documents, "").collect()}
+    assert left == {0: texts[0], 1: "apple\nfig tart", 2: "春眠不覺曉處處聞啼鳥", 5: "", 6: None}
+
+
 def test_contained_items_equal_brute_force(spark, documents, texts):
     long = texts[-2].split(" ")
     items = [" ".join(long[k:k + n]) for k, n in ((0, 12), (700, 30), (4900, 100), (10, 5))] + [None, "", "one", "not in any text at all", texts[0]]
