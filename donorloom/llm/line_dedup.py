@@ -28,24 +28,20 @@ from .staging import Stage
 from .words import SHINGLE_WORDS, Words, chunks, mix, shingles, split_words
 
 COUNTERS = 1 << 20
-LEAST_WORDS = 4
 _NEWLINE = 0x0A
 _UNORDERED = np.zeros(COUNTERS, np.uint64)
 
 
 def line_sets(texts: pa.Array, width: int, rarity: np.ndarray):
-    """Runs of texts: the text and number of each line of ``LEAST_WORDS``, its
-    distinct shingles in a row, rarest first, and where each line's begin."""
+    """Runs of texts: the text and number of each line with a word, its distinct
+    shingles in a row, rarest first, and where each line's begin."""
     for part in chunks(texts):
         words = split_words(part, fold_case=True)
         breaks = np.cumsum(part.data == _NEWLINE, dtype=np.int64)
         text = np.repeat(np.arange(len(part.at) - 1), np.diff(words.first))
         line = breaks[words.starts] + text
         first = np.flatnonzero(np.diff(line, prepend=-1))
-        size = np.diff(first, append=len(line))
-        enough = size >= LEAST_WORDS
-        hashes, first = words.hashes[np.repeat(enough, size)], first[enough]
-        found, at = shingles(Words(hashes, words.starts, words.ends, np.concatenate([[0], np.cumsum(size[enough])])), width)
+        found, at = shingles(Words(words.hashes, words.starts, words.ends, np.append(first, len(line))), width)
         group = np.repeat(np.arange(len(first)), np.diff(at))
         rank = np.uint64(56 - len(first).bit_length())
         key = (group.astype(np.uint64) << np.uint64(8) | rarity[found % np.uint64(COUNTERS)]) << rank | found >> (np.uint64(64) - rank)
@@ -71,7 +67,7 @@ def shingle_rarity(documents: DataFrame, width: int = SHINGLE_WORDS) -> np.ndarr
 
 
 def line_prefixes(documents: DataFrame, rarity: np.ndarray, percent: int, width: int) -> DataFrame:
-    """Per line of enough words: its place, two hashes of its set, the set's size, and
+    """Per line with a word: its place, two hashes of its set, the set's size, and
     its rarest shingles: all but the number that a match must share, plus one."""
     kind = documents.schema["id"].dataType.simpleString()
 
@@ -139,8 +135,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     has a set of distinct ``width``-word shingles (A-Z as a-z) such that at
     least ``percent`` hundredths of the union are common, whether that line is
     itself repeated or not.  A line with fewer words is one shingle.  Lines
-    of under ``LEAST_WORDS`` words, which recur by chance, and lines of documents
-    without an id stay.
+    without words and lines of documents without an id stay.
     """
     stage = Stage(documents.sparkSession)
     documents = (documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))

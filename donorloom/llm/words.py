@@ -129,9 +129,10 @@ def shingles(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.n
     whole = np.where(counts >= width, counts - width + 1, 0)
     keep = np.arange(len(h)) - np.repeat(first[:-1], counts) < np.repeat(whole, counts)
     short = np.flatnonzero((counts > 0) & (counts < width))
-    for i in short:
-        a, n = first[i], counts[i]
-        total[a] = np.sum(h[a:a + n] * powers(int(_MULTIPLIER), n + 1)[1:], dtype=np.uint64) + np.uint64(n)
+    total[first[short]] = counts[short].astype(np.uint64)
+    for j in range(width - 1):
+        a = first[short[counts[short] > j]]
+        total[a] += h[a + j] * _MULTIPLIER ** np.uint64(j + 1)
     keep[first[short]] = True
     out_counts = whole + ((counts > 0) & (counts < width))
     return mix(total[keep]), np.concatenate([[0], np.cumsum(out_counts)])

@@ -91,7 +91,7 @@ def test_repeated_lines_equal_all_pairs(documents, texts):
     for i, text in enumerate(texts):
         for k, line in enumerate((text or "").split("\n")):
             s = shingle_set(line)
-            if len(WORD.findall(line)) < line_dedup.LEAST_WORDS:
+            if not s:
                 continue
             if any(100 * len(s & t) >= 80 * len(s | t) for t in earlier):
                 want.setdefault(i, []).append(k)
