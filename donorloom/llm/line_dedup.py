@@ -127,7 +127,7 @@ def matched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * common >= percent * (F.size("x_set") + F.size("y_set") - common)).select("x.*").distinct())
 
 
-def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80,
+def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 75,
                    width: int = SHINGLE_WORDS) -> DataFrame:
     """Per document with repeated lines: their numbers, from 0, in ``repeated``.
 

@@ -93,7 +93,7 @@ def test_repeated_lines_equal_all_pairs(documents, texts):
             s = shingle_set(line)
             if not s:
                 continue
-            if any(100 * len(s & t) >= 80 * len(s | t) for t in earlier):
+            if any(100 * len(s & t) >= 75 * len(s | t) for t in earlier):
                 want.setdefault(i, []).append(k)
             earlier.append(s)
     repeated = line_dedup.repeated_lines(documents)
@@ -104,6 +104,15 @@ def test_repeated_lines_equal_all_pairs(documents, texts):
         assert cut[i] == kept
 
 
+def test_lines_three_quarters_alike_are_repeated(spark):
+    words = [f"word{i}" for i in range(19)]
+    texts = [" ".join(words[:16]), " ".join(words[1:17] + ["more"]), " ".join(words[:12] + words[16:])]
+    sets = [shingle_set(t) for t in texts]
+    assert 75 <= 100 * len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 80 and 4 * len(sets[0] & sets[2]) < 3 * len(sets[0] | sets[2])
+    repeated = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.repeated for r in repeated.collect()} == {1: [0]}
+
+
 def test_documents_go_only_when_no_words_are_left(spark):
     """Invented documents that share one footer."""
     footer = "written down by the village choir"
