@@ -47,7 +47,8 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents as token ids, packed: one row per piece with its sequence and offset."""
-    return packing.pack(packing.token_pieces(docs, packing.tokenizer_file()), docs.count())
+    pieces = Stage(spark).write(packing.token_pieces(docs, packing.tokenizer_file()), "pieces")
+    return packing.pack(pieces, pieces.count())
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import contamination, line_dedup, line_quality, matching_model, near_duplicates, ngram_ratio, packing, page_text, resharding, token_counts
+from .staging import Stage
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,8 +19,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     with a checksum of its token ids and its place."""
     documents = read_table(spark, folder, "documents")
     pieces = packing.token_pieces(documents, packing.tokenizer_file())
-    digest = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(digest, documents.count())
+    digest = Stage(spark).write(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return packing.pack(digest, digest.count())
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,6 +159,15 @@ def test_packed_pieces_hold_every_token(spark, documents, texts):
     assert len(sequences) <= sum(r.length for r in rows) / 256 * 1.03 + 1
 
 
+def test_blocks_follow_the_number_of_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_BLOCK", 10)
+    documents = spark.createDataFrame([(i, "x " * 40000, 80000) for i in range(4)], "doc_id long, text string, n_chars int")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    for rows in (jobs.pack_documents(spark, str(tmp_path)), corpus_pipeline.training_sequences(spark, documents, str(tmp_path))):
+        found = [r.sequence_id >> 32 for r in rows.select("sequence_id").collect()]
+        assert len(found) >= 36 and len(set(found)) > 1
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_keeps_every_capacity(rule):
     import numpy as np
