@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import contamination, line_dedup, line_quality, matching_model, near_duplicates, ngram_ratio, packing, page_text, resharding, token_counts
+from . import alignment, contamination, line_dedup, line_quality, matching_model, near_duplicates, ngram_ratio, packing, page_text, ranked_search, resharding, token_counts, token_files, word_ids
 from .staging import Stage
 
 
@@ -18,7 +18,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of at most 4,096 tokens: one row per piece,
     with a checksum of its token ids and its place."""
     documents = read_table(spark, folder, "documents")
-    pieces = packing.token_pieces(documents, packing.tokenizer_file())
+    pieces = packing.token_pieces(documents, word_ids.tokenizer_file())
     digest = Stage(spark).write(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return packing.pack(digest, digest.count())
 
@@ -96,4 +96,28 @@ def web_page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and word pieces of every document."""
-    return token_counts.token_counts(read_table(spark, folder, "documents"), packing.tokenizer_file("piece_bpe_32k.model"))
+    return token_counts.token_counts(read_table(spark, folder, "documents"), word_ids.tokenizer_file("piece_bpe_32k.model"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in directly addressable files: each one's place in
+    the corpus and the checksum of the ids that its file gives back."""
+    stage, result = Stage(spark), Stage(spark)
+    files = f"{stage.folder}/tokens"
+    directory = token_files.write_tokens(read_table(spark, folder, "documents"), files, word_ids.tokenizer_file())
+    read = token_files.read_tokens(directory, files)
+    digest = result.write(read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")), "digest")
+    stage.clear()
+    return digest
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a word-piece tokenizer cut every document: common
+    groups of tokens, and how usual the linked tokens are in the whole corpus."""
+    return alignment.agreement(read_table(spark, folder, "documents"), word_ids.tokenizer_file("byte_bpe_50k.json"),
+                               word_ids.tokenizer_file("piece_bpe_32k.model"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item, by weighted common terms."""
+    return ranked_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

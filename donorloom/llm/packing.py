@@ -10,21 +10,18 @@ leaves at most a few sequences partly filled, whatever the size of the corpus.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .word_ids import word_encoder
 from .words import chunks
 
 PIECES_PER_BLOCK = 8192
-CACHED_WORDS = 1_000_000
-_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 @dataclass(frozen=True)
@@ -41,79 +38,6 @@ class Capacity:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens**2], float)
 
 
-class WordEncoder(dict):
-    """Token ids of texts, each distinct word encoded once.
-
-    For tokenizers that split texts at blanks and between letters and
-    punctuation: a text's ids are those of its words in a row, and a word with
-    punctuation behind it has the ids of both.  At most ``CACHED_WORDS`` words are
-    remembered; then the memory starts afresh.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        #: Whether plain letters reach the model unchanged but for their case.
-        self.direct = self._whole(["Plain", "words"]) == [self._letters("plain"), self._letters("words")]
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.new: list[bytes] = []
-        self.parts: dict[str, list[int]] = {"": []}
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = code = len(self)
-        self.new.append(word)
-        return code
-
-    def _whole(self, words: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _letters(self, word: str) -> list[int]:
-        return [token.id for token in self.model.tokenize(word)]
-
-    def learn(self) -> None:
-        """Encode the words met since the last call."""
-        split, unknown = [], {}
-        for word in (w.decode() for w in self.new):
-            letters = word.rstrip(_PUNCTUATION)
-            if letters.isascii():
-                letters = letters.lower()
-            pair = (letters, word[len(letters):]) if not letters or letters.isalpha() else (word, "")
-            split.append(pair)
-            for part in pair:
-                if part not in self.parts:
-                    if self.direct and part.isascii() and part.isalpha():
-                        self.parts[part] = self._letters(part)
-                    else:
-                        unknown[part] = None
-        self.parts.update(zip(unknown, self._whole(list(unknown))))
-        ids = [self.parts[a] + self.parts[b] for a, b in split]
-        ends = self.starts[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
-        self.starts = np.concatenate([self.starts, ends])
-        self.new = []
-
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        if len(self) > CACHED_WORDS:
-            self.forget()
-        codes = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in map(bytes.split, texts)]
-        if self.new:
-            self.learn()
-        for c in codes:
-            n = self.starts[c + 1] - self.starts[c]
-            ends = np.cumsum(n)
-            yield self.ids[np.repeat(self.starts[c] - ends + n, n) + np.arange(ends[-1] if len(n) else 0)]
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
 def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, max_tokens: int = 4096,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document's token ids with ``end_id`` behind, in pieces of at most ``max_tokens``.
@@ -127,14 +51,13 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, max_toke
     kind = documents.schema[id_column].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for part in chunks(batch.column(1)):
-                data = part.data.tobytes()
-                ids = encoder.encode([data[a:b] for a, b in zip(part.at[:-1], part.at[1:])])
+                ids, at = encoder.encode(part)
                 rows, number, start, length, out = [], [], [], [], []
-                for row, found in enumerate(ids, part.rows.start):
-                    found = np.append(found, np.uint32(end_id)).astype("<u4", copy=False)
+                for row, (first, end) in enumerate(zip(at[:-1], at[1:]), part.rows.start):
+                    found = np.append(ids[first:end], np.uint32(end_id)).astype("<u4", copy=False)
                     for k, a in enumerate(range(0, len(found), max_tokens)):
                         piece = found[a:a + max_tokens]
                         rows.append(row), number.append(k), start.append(a), length.append(len(piece)), out.append(piece.tobytes())
@@ -209,8 +132,3 @@ def pack(pieces: DataFrame, expected_pieces: int, capacity: Capacity = Capacity(
     keys = [c for c in names if c != "ids"]
     return (pieces.withColumn("_block", F.pmod(F.xxhash64(*keys), F.lit(blocks)))
             .groupBy("_block").applyInArrow(place, f"{schema}, sequence_id long, offset long"))
-
-
-def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
-    """A file of the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)

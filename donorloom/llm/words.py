@@ -94,13 +94,13 @@ def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[Texts]:
         row = end
 
 
-def split_words(texts: Texts, fold_case: bool = False) -> Words:
-    """All words of some texts.  ``fold_case``: A-Z count as a-z."""
+def split_words(texts: Texts, fold_case: bool = False, breaks: np.ndarray = _BLANK) -> Words:
+    """All words of some texts.  ``fold_case``: A-Z count as a-z; ``breaks``: which of the 256 bytes part words."""
     data, at = texts.data, texts.at
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(at), np.int64))
-    word = ~_BLANK[data]
+    word = ~breaks[data]
     first = word.copy()
     first[1:] &= ~word[:-1]
     edges = at[:-1][at[:-1] < len(data)]

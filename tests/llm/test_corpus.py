@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from donorloom.llm import contamination, jobs, line_dedup, near_duplicates, ngram_ratio, packing, resharding, token_counts
+from donorloom.llm import contamination, jobs, line_dedup, near_duplicates, ngram_ratio, packing, resharding, token_counts, word_ids
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id long, n int"
@@ -142,8 +142,8 @@ def test_items_in_several_blocks(spark, documents, texts, monkeypatch):
 def test_packed_pieces_hold_every_token(spark, documents, texts):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(packing.tokenizer_file())
-    pieces = packing.token_pieces(documents.filter("doc_id is not null"), packing.tokenizer_file(), max_tokens=256)
+    tokenizer = Tokenizer.from_file(word_ids.tokenizer_file())
+    pieces = packing.token_pieces(documents.filter("doc_id is not null"), word_ids.tokenizer_file(), max_tokens=256)
     rows = packing.pack(pieces, 100, packing.Capacity(256)).collect()
     for i, text in enumerate(texts):
         own = b"".join(r.ids for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start))
@@ -262,8 +262,8 @@ def test_piece_counts_equal_all_cuts():
 
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, line_dedup.repeated_lines,
-    lambda d: packing.pack(packing.token_pieces(d, packing.tokenizer_file()), 0),
-    lambda d: token_counts.token_counts(d, packing.tokenizer_file("piece_bpe_32k.model")),
+    lambda d: packing.pack(packing.token_pieces(d, word_ids.tokenizer_file()), 0),
+    lambda d: token_counts.token_counts(d, word_ids.tokenizer_file("piece_bpe_32k.model")),
     lambda d: resharding.reshard(d.select("doc_id", F.lit(1).alias("size"), F.lit(0).alias("old")), "doc_id", "size", "old", 3),
 ])
 def test_empty_tables_give_no_rows(documents, operator):
