@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorloom.llm import contamination, line_dedup, line_quality, near_duplicates, packing
+from donorloom.llm import contamination, line_dedup, line_quality, near_duplicates, packing, word_ids
 from donorloom.llm.staging import Stage
 from donorloom.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents as token ids, packed: one row per piece with its sequence and offset."""
-    pieces = Stage(spark).write(packing.token_pieces(docs, packing.tokenizer_file()), "pieces")
+    pieces = Stage(spark).write(packing.token_pieces(docs, word_ids.tokenizer_file()), "pieces")
     return packing.pack(pieces, pieces.count())
 
 
