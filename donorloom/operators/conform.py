@@ -214,3 +214,16 @@ def stamp_audit(df: DataFrame, run_ts: dt.datetime, processed_col: str | None =
         else:
             cols[processed_col] = F.coalesce(F.col(processed_col), ts)
     return df.withColumns(cols)
+
+
+#: A day, alone or with a time of day behind it.
+_TIMESTAMP_TEXT = r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?\s*$"
+
+
+def parse_date_columns(df: DataFrame) -> DataFrame:
+    """Text columns with the word ``date`` in their name as zone-less timestamps.
+
+    Read is year-month-day text, alone or with a time of day; blank text,
+    impossible dates and other forms become null.  All other columns stay."""
+    dates = [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and "date" in snake_case(f.name).split("_")]
+    return df.withColumns({c: F.when(F.col(f"`{c}`").rlike(_TIMESTAMP_TEXT), F.trim(f"`{c}`").try_cast("timestamp_ntz")) for c in dates})

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..config import RunSettings
 from ..functions.dates import fiscal_year, is_real_date
-from ..functions.text import GIFT_SENTINELS, nullify, strip_one_float_suffix
+from ..functions.text import (GIFT_SENTINELS, is_landing_code, list_slot_code, nullify, pad_source_code, strip_float_zeros,
+                              strip_one_float_suffix)
 from ..schemas import CLEAN_GIFT, RAW_GIFT
 from .conform import add_missing_columns, normalize_headers, nullify_sentinels
 from .ranking import row_number_within
@@ -198,3 +199,19 @@ def white_mail_codes(gifts: DataFrame, settings: RunSettings, code: str = "sourc
         cond = F.col("client") == F.lit(tenant)
         expr = F.when(cond, rule()) if expr is None else expr.when(cond, rule())
     return gifts.withColumn(code, F.coalesce(F.col(code), expr))
+
+
+def clean_gift_codes(gifts: DataFrame, settings: RunSettings) -> DataFrame:
+    """Bring the codes of gifts into the form of the source-code dimension.
+
+    The code is repaired; ``slot_code`` is its list-slot form; then float suffixes go
+    from the code and the list code, and codes of a landing page get package ``LAND``.
+    Case is kept.  A missing code stays missing and leaves the package alone."""
+    repaired = pad_source_code("source_code", settings.code_width, settings.code_fill)
+    code = strip_float_zeros(repaired)
+    return gifts.withColumns({
+        "slot_code": list_slot_code(repaired, "campaign_code"),
+        "source_code": code,
+        "list_code": strip_float_zeros("list_code"),
+        "package_id": F.when(is_landing_code(code), F.lit("LAND")).otherwise(F.col("package_id")),
+    })

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import RunSettings
 from ..functions import MONEY, money_sum
 from ..functions.dates import parse_mail_date, wall_clock_seconds
 
@@ -238,3 +241,59 @@ def source_code_results(gifts: DataFrame, raw_codes: DataFrame, settings) -> Dat
                     F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
                     F.when(F.col("mailed").isNotNull() & (F.col("mailed") != 0), gifts_n / F.col("mailed"))
                     .alias("response_rate"))
+
+
+def fiscal_year_to_date(gifts: DataFrame, settings: RunSettings) -> DataFrame:
+    """Revenue by fiscal month and to date, beside the same point of the year before.
+
+    Every fiscal year with a gift has all its twelve months, with zeros where
+    nothing came in, up to the month of the client's latest gift.  ``pace`` is this
+    year's revenue to date over last year's, null without a positive one."""
+    month = F.pmod(F.month("gift_date") - settings.first_month("client"), F.lit(12)) + 1
+    given = (gifts.groupBy("client", "gift_fy", month.cast("int").alias("fiscal_month"))
+             .agg(F.count(F.lit(1)).alias("gifts"), F.sum(F.col("gift_amount").cast(MONEY)).alias("_sum")))
+    years = given.groupBy("client", "gift_fy").agg(F.max("fiscal_month").alias("_last_month"))
+    latest = F.max(F.struct("gift_fy", "_last_month")).over(Window.partitionBy("client"))
+    calendar = years.withColumn("_latest", latest).select("client", "gift_fy", "_latest", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("fiscal_month"))
+    to_date = Window.partitionBy("client", "gift_fy").orderBy("fiscal_month")
+    same_point = Window.partitionBy("client", "fiscal_month").orderBy("gift_fy")
+    dense = calendar.join(given, ["client", "gift_fy", "fiscal_month"], "left").withColumn("_to_date", F.coalesce(F.sum("_sum").over(to_date), F.lit(0)))
+    dense = dense.withColumn("_before", F.when(F.lag("gift_fy").over(same_point) == F.col("gift_fy") - 1, F.lag("_to_date").over(same_point)))
+    dense = dense.filter(F.struct("gift_fy", F.col("fiscal_month").alias("_last_month")) <= F.col("_latest"))
+    cents = {name: F.round(F.col(c).cast("double"), 2) for name, c in (("revenue_to_date", "_to_date"), ("last_year_to_date", "_before"))}
+    return dense.select(
+        "client", "gift_fy", "fiscal_month", F.coalesce("gifts", F.lit(0)).alias("gifts"),
+        F.round(F.coalesce(F.col("_sum").cast("double"), F.lit(0.0)), 2).alias("revenue"),
+        *[c.alias(name) for name, c in cents.items()],
+        F.when(cents["last_year_to_date"] > 0, cents["revenue_to_date"] / cents["last_year_to_date"]).alias("pace"))
+
+
+def campaign_forecast(curve: DataFrame, raw_codes: DataFrame, gifts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Final gifts and revenue of each mailed campaign, from what it brought in its full
+    weeks before ``as_of`` and the share that its response curve expects by then.
+
+    The curve's latest point at or before these weeks counts.  There is no forecast
+    without one or with a share of 0; past its curve's end a campaign is complete
+    and the forecast is what it brought.  Later gifts change nothing."""
+    end = F.lit(as_of).cast("date")
+    keys = ["client", "campaign_code"]
+    mailed = campaign_mail_dates(raw_codes).filter(F.to_date("mail_date") < end)
+    mailed = mailed.withColumn("weeks", F.floor(F.datediff(end, F.to_date("mail_date")) / 7).cast("int"))
+    points = curve.select(F.col("Client").alias("client"), F.col("CampaignCode").alias("campaign_code"), F.col("WeekNumber").alias("week"),
+                          F.struct(F.col("WeekNumber").alias("week"), F.col("CumResponsePct").alias("gifts"),
+                                   F.coalesce("CumRevenuePct", "CumResponsePct").alias("revenue")).alias("point"))
+    campaigns = points.join(mailed, keys).groupBy(*keys, "mail_date", "weeks").agg(
+        F.max("week").alias("_last_week"), F.max(F.when(F.col("week") <= F.col("weeks"), F.col("point"))).alias("_point"))
+    day = F.to_date("gift_date")
+    brought = (gifts.filter(day < end).join(mailed, keys)
+               .filter((F.col("gift_date") >= F.col("mail_date")) & (day < F.date_add(F.to_date("mail_date"), 7 * F.col("weeks"))))
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("gifts"), money_sum("gift_amount").alias("revenue")))
+    complete = F.col("weeks") > F.col("_last_week")
+    found = campaigns.join(brought, keys, "left").withColumns({
+        "gifts": F.coalesce("gifts", F.lit(0)), "revenue": F.coalesce("revenue", F.lit(0.0)), "complete": complete})
+
+    def final(name: str) -> Column:
+        share = F.col(f"_point.{name}")
+        return F.when(complete, F.col(name).cast("double")).when(share != 0, 100 * F.col(name) / share).alias(f"forecast_{name}")
+
+    return found.select(*keys, "mail_date", "weeks", "gifts", "revenue", "complete", final("gifts"), final("revenue"))

@@ -10,6 +10,7 @@ UTC).  Jobs are lazy: nothing runs until the caller writes or collects.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,10 @@ from ..functions.text import list_slot_code as list_slot_rule
 from ..functions.text import pad_source_code as pad_code_rule
 from ..functions.text import report_channel as report_channel_rule
 from ..functions.text import strip_float_zeros, strip_one_float_suffix
-from ..operators import attribution, codes, conform, donors, filters, gifts, incremental, quality, reports
+from ..operators import attribution, codes, conform, donors, filters, gifts, history, incremental, quality, reports, scores
 from ..schemas import GIFT, RAW_GIFT, RESPONSE_CURVE
 from ..session import checkpoint_dir
-from ..sources import tables
+from ..sources import gift_store, tables
 from ..streaming import gift_stream
 from . import hooks, pipeline
 
@@ -727,3 +728,63 @@ def campaign_gift_level_mix(spark: SparkSession, root: str) -> DataFrame:
 def source_code_results(spark: SparkSession, root: str) -> DataFrame:
     """Gifts, donors, revenue and response rate per listed source code."""
     return reports.source_code_results(_clean(spark, root), _codes(spark, root), RUN)
+
+
+# ---- what became of records over time ---------------------------------------------------
+
+def gift_record_outcomes(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Every raw gift record: kept, deleted, or left out and why.  Those not kept are
+    written to the new folder ``quarantine``, by default one under the checkpoint folder."""
+    raw = _raw_gifts(spark, root)
+    outcomes = history.gift_record_outcomes(raw, _deletes(spark, root))
+    history.write_quarantine(raw, outcomes, quarantine or _run_folder(spark, "quarantine"))
+    return outcomes
+
+
+def donor_address_history(spark: SparkSession, root: str) -> DataFrame:
+    """The dated addresses of every donor, the current one marked."""
+    return history.donor_address_history(_clean(spark, root))
+
+
+def monthly_revenue_restated(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per month as booked at its closing and as it stands now."""
+    return history.monthly_revenue_restated(_raw_gifts(spark, root), _deletes(spark, root))
+
+
+def merge_gift_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned gifts after the records loaded since the last run were merged into
+    a bucketed table of that run, of which only changed buckets are written."""
+    raw, deletes, table = _raw_gifts(spark, root), _deletes(spark, root), _run_folder(spark, "gift-store")
+    seen = tables.read_until_watermark(raw, MARK)
+    gift_store.create(seen, table)
+    gift_store.merge(spark, table, tables.read_since_marks(raw, incremental.next_watermark(seen, deletes)))
+    return gift_store.read_gifts(spark, table, deletes, RUN)
+
+
+def donor_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary scores of every donor within the charity."""
+    return scores.donor_rfm_scores(_clean(spark, root))
+
+
+FORECAST_DAY = dt.date(2024, 7, 1)
+
+
+def campaign_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Final gifts and revenue of each mailed campaign as foreseen on 1 July 2024."""
+    curve = tables.read_tenant_table(spark, root, "response_curve")
+    return reports.campaign_forecast(curve, _codes(spark, root), _clean(spark, root), FORECAST_DAY)
+
+
+def fiscal_year_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by fiscal month and to date against the previous fiscal year."""
+    return reports.fiscal_year_to_date(_clean(spark, root), RUN)
+
+
+def clean_gift_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Gift codes in the form of the source-code dimension."""
+    return gifts.clean_gift_codes(_clean(spark, root), RUN).select("gift_bronze_sk", "client", "source_code", "slot_code", "list_code", "package_id")
+
+
+def parse_date_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The mailing plan with its text date columns as timestamps."""
+    return conform.parse_date_columns(_codes(spark, root)).select("client", "SourceCode", "MailDate")

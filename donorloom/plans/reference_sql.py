@@ -693,3 +693,128 @@ SELECT m.client, m.source_code, CAST(m.mailed AS BIGINT) AS mailed, CAST(coalesc
        CASE WHEN m.mailed IS NOT NULL AND m.mailed <> 0 THEN coalesce(g.gifts, 0) / m.mailed END AS response_rate
 FROM m LEFT JOIN g ON g.client = m.client AND g.source_code = m.source_code
 """.replace("\n, m AS", ", m AS", 1))
+
+
+_RECORDS = f"""
+SELECT gift_bronze_sk, client, _update_ts AS ts, GiftDate AS gift_date, GiftAmount AS gift_amount,
+       NULLIF(regexp_replace({_nz('DonorID')}, '\\.0$', ''), '') AS donor_id,
+       CASE WHEN gid IS NULL OR gid IN ('nan', 'None', '') THEN '_' || CAST(gift_bronze_sk AS VARCHAR) ELSE gid END AS gift_id
+FROM (SELECT *, CASE WHEN GiftID IS NULL OR GiftID IN ('nan', 'None') THEN Gift_ID ELSE GiftID END AS gid FROM gift_raw) r
+"""
+
+GIFT_RECORD_OUTCOMES = f"""
+SELECT gift_bronze_sk, client, winner_sk,
+  CASE WHEN winner_sk <> gift_bronze_sk THEN 'superseded' WHEN donor_id IS NULL THEN 'no donor'
+       WHEN gift_amount IS NULL OR gift_amount = 0 THEN 'no amount'
+       WHEN gift_date IS NULL OR CAST(gift_date AS DATE) = DATE '1970-01-01' THEN 'no date'
+       WHEN gift_bronze_sk IN (SELECT effective_pk FROM delete_lookup WHERE table_name = 'gift') THEN 'deleted'
+       ELSE 'kept' END AS outcome
+FROM (SELECT *, first_value(gift_bronze_sk) OVER (PARTITION BY client, gift_id ORDER BY ts DESC NULLS LAST, gift_bronze_sk DESC) AS winner_sk
+      FROM ({_RECORDS}) r) w
+"""
+
+DONOR_ADDRESS_HISTORY = with_clean("""
+, known AS (
+  SELECT client, donor_id, gift_date, upper(trim(state)) AS state,
+         CASE WHEN length(z) < 5 THEN lpad(z, 5, '0') ELSE z END AS zip5,
+         row_number() OVER (PARTITION BY client, donor_id ORDER BY gift_date, gift_amount DESC, gift_id) AS n
+  FROM (SELECT *, trim(split_part(trim(zip_code), '-', 1)) AS z FROM clean_gifts WHERE state IS NOT NULL AND zip_code IS NOT NULL) k),
+runs AS (
+  SELECT *, CAST(sum(new) OVER (PARTITION BY client, donor_id ORDER BY n) AS INTEGER) AS period
+  FROM (SELECT *, CASE WHEN (state, zip5) = lag((state, zip5)) OVER (PARTITION BY client, donor_id ORDER BY n) THEN 0 ELSE 1 END AS new
+        FROM known) r),
+spans AS (
+  SELECT client, donor_id, period, any_value(state) AS state, any_value(zip5) AS zip5, CAST(min(gift_date) AS DATE) AS valid_from, count(*) AS gifts
+  FROM runs GROUP BY ALL)
+SELECT client, donor_id, period, state, zip5, valid_from, lead(valid_from) OVER o AS valid_to, lead(period) OVER o IS NULL AS is_current, gifts
+FROM spans WINDOW o AS (PARTITION BY client, donor_id ORDER BY period)
+""".replace("\n, known AS", ", known AS", 1))
+
+# The books of every month's closing are worked out anew from the records loaded before it.
+MONTHLY_REVENUE_RESTATED = f"""
+WITH records AS ({_RECORDS}),
+months AS (SELECT DISTINCT CAST(date_trunc('month', gift_date) AS DATE) AS month FROM records WHERE gift_date IS NOT NULL),
+closings AS (SELECT month, CAST(month + INTERVAL 2 MONTH AS TIMESTAMPTZ) AS t FROM months UNION ALL SELECT month, NULL FROM months),
+books AS (
+  SELECT c.month, c.t, r.*, row_number() OVER (PARTITION BY c.month, c.t, client, gift_id ORDER BY ts DESC NULLS LAST, gift_bronze_sk DESC) AS n
+  FROM closings c JOIN records r ON c.t IS NULL OR r.ts IS NULL OR r.ts < c.t),
+counted AS (
+  SELECT client, month, t IS NULL AS now, count(*) AS gifts, sum(CAST(gift_amount AS DECIMAL(38, 10))) AS revenue FROM books b
+  WHERE n = 1 AND donor_id IS NOT NULL AND gift_amount <> 0 AND CAST(gift_date AS DATE) <> DATE '1970-01-01'
+    AND CAST(date_trunc('month', gift_date) AS DATE) = month
+    AND NOT EXISTS (SELECT 1 FROM delete_lookup d WHERE d.table_name = 'gift' AND d.effective_pk = b.gift_bronze_sk AND (t IS NULL OR d.delete_ts < t))
+  GROUP BY ALL)
+SELECT client, month, coalesce(CAST(sum(gifts) FILTER (NOT now) AS BIGINT), 0) AS closed_gifts,
+  round(coalesce(CAST(sum(revenue) FILTER (NOT now) AS DOUBLE), 0), 2) AS closed_revenue,
+  coalesce(CAST(sum(gifts) FILTER (now) AS BIGINT), 0) AS current_gifts,
+  round(coalesce(CAST(sum(revenue) FILTER (now) AS DOUBLE), 0), 2) AS current_revenue, round(current_revenue - closed_revenue, 2) AS restatement
+FROM counted GROUP BY ALL
+"""
+
+MERGE_GIFT_BATCH = with_clean("""
+SELECT * FROM clean_gifts WHERE gift_bronze_sk NOT IN (SELECT effective_pk FROM delete_lookup WHERE table_name = 'gift')
+""")
+
+DONOR_RFM_SCORES = with_clean("""
+, donors AS (
+  SELECT client, donor_id, CAST(max(gift_date) AS DATE) AS latest, count(*) AS frequency,
+         round(CAST(sum(CAST(gift_amount AS DECIMAL(38, 10))) AS DOUBLE), 2) AS monetary FROM clean_gifts GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(date_diff('day', latest, max(latest) OVER (PARTITION BY client)) AS INTEGER) AS recency_days, count(*) OVER (PARTITION BY client) AS n,
+         rank() OVER (PARTITION BY client ORDER BY latest) - 1 AS r, rank() OVER (PARTITION BY client ORDER BY frequency) - 1 AS f,
+         rank() OVER (PARTITION BY client ORDER BY monetary) - 1 AS m FROM donors)
+SELECT client, donor_id, recency_days, frequency, monetary, CAST(1 + 5 * r // n AS INTEGER) AS recency_score, CAST(1 + 5 * f // n AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * m // n AS INTEGER) AS monetary_score, concat(recency_score, frequency_score, monetary_score) AS rfm
+FROM ranked
+""".replace("\n, donors AS", ", donors AS", 1))
+
+CAMPAIGN_FORECAST = with_clean(f"""
+, mailed AS (
+  SELECT *, CAST(date_diff('day', CAST(mail_date AS DATE), DATE '2024-07-01') // 7 AS INTEGER) AS weeks
+  FROM (SELECT client, CampaignCode AS campaign_code, min({MAIL_DATE_SQL}) AS mail_date FROM source_code_raw WHERE CampaignCode IS NOT NULL GROUP BY ALL) m
+  WHERE mail_date < TIMESTAMP '2024-07-01'),
+campaigns AS (
+  SELECT m.*, max(WeekNumber) AS last_week, max_by(CumResponsePct, WeekNumber) FILTER (WeekNumber <= weeks) AS pct,
+         max_by(coalesce(CumRevenuePct, CumResponsePct), WeekNumber) FILTER (WeekNumber <= weeks) AS revenue_pct
+  FROM mailed m JOIN response_curve r ON r.Client = m.client AND r.CampaignCode = m.campaign_code GROUP BY ALL),
+brought AS (
+  SELECT c.client, c.campaign_code, count(*) AS gifts, CAST(sum(CAST(gift_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue
+  FROM campaigns c JOIN clean_gifts g ON g.client = c.client AND g.campaign_code = c.campaign_code
+    AND g.gift_date >= c.mail_date AND g.gift_date < c.mail_date + to_days(7 * weeks) GROUP BY ALL)
+SELECT c.client, c.campaign_code, mail_date, weeks, coalesce(b.gifts, 0) AS gifts, coalesce(b.revenue, 0) AS revenue, weeks > last_week AS complete,
+  CASE WHEN weeks > last_week THEN CAST(coalesce(b.gifts, 0) AS DOUBLE) WHEN pct <> 0 THEN 100 * coalesce(b.gifts, 0) / pct END AS forecast_gifts,
+  CASE WHEN weeks > last_week THEN coalesce(b.revenue, 0) WHEN revenue_pct <> 0 THEN 100 * coalesce(b.revenue, 0) / revenue_pct END AS forecast_revenue
+FROM campaigns c LEFT JOIN brought b ON b.client = c.client AND b.campaign_code = c.campaign_code
+""".replace("\n, mailed AS", ", mailed AS", 1))
+
+FISCAL_YEAR_TO_DATE = with_clean(f"""
+, given AS (
+  SELECT client, gift_fy, CAST((gift_month - ({FIRST_MONTH_SQL}) + 12) % 12 + 1 AS INTEGER) AS fiscal_month, CAST(gift_amount AS DECIMAL(38, 10)) AS amount FROM clean_gifts),
+years AS (SELECT DISTINCT client, gift_fy FROM given),
+latest AS (SELECT client, max((gift_fy, fiscal_month)) AS last FROM given GROUP BY ALL),
+months AS (
+  SELECT y.client, y.gift_fy, CAST(m AS INTEGER) AS fiscal_month,
+    (SELECT count(*) FROM given g WHERE g.client = y.client AND g.gift_fy = y.gift_fy AND g.fiscal_month = m) AS gifts,
+    (SELECT coalesce(sum(amount), 0) FROM given g WHERE g.client = y.client AND g.gift_fy = y.gift_fy AND g.fiscal_month = m) AS revenue,
+    (SELECT coalesce(sum(amount), 0) FROM given g WHERE g.client = y.client AND g.gift_fy = y.gift_fy AND g.fiscal_month <= m) AS to_date,
+    (SELECT CASE WHEN count(*) > 0 THEN coalesce(sum(amount) FILTER (g.fiscal_month <= m), 0) END FROM given g WHERE g.client = y.client AND g.gift_fy = y.gift_fy - 1) AS before
+  FROM years y, range(1, 13) r(m))
+SELECT s.client, gift_fy, fiscal_month, gifts, round(CAST(revenue AS DOUBLE), 2) AS revenue, round(CAST(to_date AS DOUBLE), 2) AS revenue_to_date,
+  round(CAST(before AS DOUBLE), 2) AS last_year_to_date, CASE WHEN last_year_to_date > 0 THEN revenue_to_date / last_year_to_date END AS pace
+FROM months s JOIN latest l ON l.client = s.client WHERE (gift_fy, fiscal_month) <= last
+""".replace("\n, given AS", ", given AS", 1))
+
+CLEAN_GIFT_CODES = with_clean("""
+, repaired AS (
+  SELECT *, CASE WHEN length(c) < 14 THEN rpad(c, 14, 'X') ELSE c END AS code FROM (SELECT *, replace(source_code, 'nan', '') AS c FROM clean_gifts) r)
+SELECT gift_bronze_sk, client, regexp_replace(code, '\\.0+$', '') AS source_code,
+  CASE WHEN campaign_code LIKE '%A' THEN substr(code, 1, 11) || '___' || substr(code, 12) ELSE code || '___' END AS slot_code,
+  regexp_replace(list_code, '\\.0+$', '') AS list_code,
+  CASE WHEN substr(regexp_replace(code, '\\.0+$', ''), 8, 4) = 'LAND' THEN 'LAND' ELSE package_id END AS package_id
+FROM repaired
+""".replace("\n, repaired AS", ", repaired AS", 1))
+
+PARSE_DATE_COLUMNS = """
+SELECT client, SourceCode, CASE WHEN regexp_matches(trim(MailDate), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$') THEN try_cast(trim(MailDate) AS TIMESTAMP) END AS MailDate
+FROM source_code_raw
+"""
