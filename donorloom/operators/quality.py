@@ -144,6 +144,68 @@ def union_results(checks: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
+def all_checks(raw: DataFrame, raw_codes: DataFrame, placeholders: DataFrame, gifts: DataFrame, donor: DataFrame,
+               without_codes: Iterable[str] = ()) -> DataFrame:
+    """Every check above in the common result layout, from one aggregate per table.
+
+    Raw records, gifts and donors are each read once and reduced to a row per tenant;
+    the checks are comparisons within these rows.  As the donor table is what gets
+    published, ``donor_duplicates`` fails here when a donor has several rows in it;
+    addresses that differ between gifts do not count.  Tenants in ``without_codes``
+    ask for no source-code processing and have no ``gift_codes`` check.
+    """
+    missing = F.col("DonorID").isNull() | F.col("DonorID").isin(*GIFT_SENTINELS)
+    positive = (F.col("GiftAmount") > 0) & F.col("GiftDate").isNotNull()
+    of_raw = raw.groupBy("client").agg(
+        F.count_if(missing).alias("no_donor"), F.count_if(resolve_gift_id().isNull()).alias("no_gift"),
+        F.sum(F.when(positive, F.col("GiftAmount").cast(MONEY))).alias("raw_sum"),
+        F.min(F.when(positive, F.col("GiftDate"))).alias("low"), F.max(F.when(positive, F.col("GiftDate"))).alias("high"))
+    # sums by day are few, so the raw date range is applied to them, not to the gifts
+    days = gifts.groupBy("client", "gift_date").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("gift_amount").cast(MONEY)).alias("sum"))
+    in_range = F.col("gift_date").between(F.col("low"), F.col("high"))
+    of_days = days.join(of_raw.select("client", "low", "high"), "client", "left").groupBy("client").agg(
+        F.sum(F.when(F.col("gift_date").isNotNull(), F.col("n"))).alias("dated"), F.sum(F.when(in_range, F.col("sum"))).alias("gift_sum"))
+    of_gifts = gifts.groupBy("client").agg(F.count_distinct("source_code").alias("gift_codes"), F.count_distinct("donor_id").alias("gift_donors"))
+    of_donors = donor.groupBy("client").agg(
+        F.count(F.lit(1)).alias("donors"), F.count_if(F.col("donor_id").isNull()).alias("null_donors"),
+        (F.count_distinct("donor_id") + F.max(F.col("donor_id").isNull().cast("int"))).alias("distinct_donors"))
+    codes = (raw_codes.select("client", F.col("SourceCode").alias("code"), F.lit(False).alias("placeholder"))
+             .unionByName(placeholders.select("client", F.col("source_code").alias("code"), F.lit(True).alias("placeholder"))))
+    of_codes = codes.distinct().groupBy("client").agg(
+        F.count_distinct(F.when(F.length(F.trim("code")) > 0, F.col("code"))).alias("codes"), F.count_if("placeholder").alias("placeholders"))
+    rows = of_raw
+    for part in (of_days, of_gifts, of_donors, of_codes):
+        rows = rows.join(part, "client", "full")
+
+    def check(on: Column, dataset: str, name: str, level: str, failed: Column, observed: Column, **detail: Column) -> Column:
+        text = F.to_json(F.struct(*[c.alias(k) for k, c in detail.items()])) if detail else F.lit(None).cast("string")
+        return F.when(on, F.struct(F.lit(dataset).alias("dataset"), F.lit(name).alias("check"), F.lit(level).alias("level"), failed.alias("failed"),
+                                   observed.cast("bigint").alias("observed"), text.alias("detail")))
+
+    def whole(c: str) -> Column:
+        return F.bround(F.coalesce(F.col(c), F.lit(0).cast(MONEY)), 0).cast("bigint")
+
+    known = {c: F.col(c).isNotNull() for c in rows.columns}
+    number = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("codes", "placeholders", "donors")}
+    listed = known["codes"] | known["gift_donors"]
+    asks = known["gift_codes"] & ~F.col("client").isin(*without_codes) if without_codes else known["gift_codes"]
+    extra = F.col("donors") - F.col("distinct_donors")
+    checks = F.array_compact(F.array(
+        check(listed, "source_code", "codes_populated", "error", number["codes"] == 0, number["codes"]),
+        check(listed, "source_code", "placeholders", "error", number["placeholders"] == 0, number["placeholders"]),
+        check(known["dated"], "transactions", "volume", "warning", F.lit(False), F.col("dated")),
+        check(known["no_donor"], "transactions", "missing_donor_id", "warning", F.col("no_donor") > 0, F.col("no_donor")),
+        check(known["no_gift"], "transactions", "missing_gift_id", "warning", F.col("no_gift") > 0, F.col("no_gift")),
+        check(asks, "gift", "gift_codes", "warning", F.col("gift_codes") == 0, F.col("gift_codes")),
+        check(known["raw_sum"], "gift", "reconcile_amounts", "warning", whole("raw_sum") > whole("gift_sum"), whole("raw_sum"),
+              raw_total=whole("raw_sum"), gift_total=whole("gift_sum")),
+        check(known["donors"], "donor", "donor_missing", "warning", F.col("null_donors") > 0, F.col("null_donors")),
+        check(known["donors"], "donor", "donor_duplicates", "error", extra > 0, extra),
+        check(known["gift_donors"], "donor", "donor_count", "error", F.col("gift_donors") != number["donors"], F.col("gift_donors"),
+              trx_donors=F.col("gift_donors"), donor_rows=number["donors"])))
+    return rows.select("client", F.explode(checks).alias("_check")).select("client", "_check.*")
+
+
 def qa_gate(results: DataFrame) -> DataFrame:
     """Warnings and errors per (client, dataset) and whether the tenant may
     publish: only failed error rows, in any dataset, block."""

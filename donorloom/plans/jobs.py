@@ -299,8 +299,10 @@ def inferred_campaign_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def infer_missing_codes(spark: SparkSession, root: str) -> DataFrame:
-    """Dimension rows inferred from gifts with unlisted codes."""
-    return codes.infer_missing_codes(_clean(spark, root), _codes(spark, root), RUN)
+    """Dimension rows for repaired gift codes that the listed codes lack."""
+    clean, raw_codes = _clean(spark, root), _codes(spark, root)
+    listed = codes.build_listed_codes(raw_codes, gifts.gift_date_range(clean), RUN)
+    return pipeline.inferred_codes(clean, raw_codes, listed, RUN)
 
 
 def build_source_code_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -549,13 +551,12 @@ def qa_donor_count(spark: SparkSession, root: str) -> DataFrame:
 
 def qa_gate(spark: SparkSession, root: str) -> DataFrame:
     """Warnings, errors and the publish decision per tenant and dataset."""
-    raw = _raw_gifts(spark, root)
-    clean = _clean(spark, root)
-    raw_codes = _codes(spark, root)
-    ph = codes.unsourced_placeholders(gifts.gift_date_range(clean), RUN)
-    dim = ph.withColumn("source", F.lit("unsourced fallbacks"))
-    donor = donors.build_donor_table(clean, RUN)
-    return quality.qa_gate(pipeline.run_checks(raw, raw_codes, clean, dim, donor, RUN))
+    raw, raw_codes = _raw_gifts(spark, root), _codes(spark, root)
+    stored = _run_folder(spark, "checked")  # the checks and the donor table read the cleaned gifts from here
+    _clean(spark, root).write.parquet(stored)
+    clean = spark.read.parquet(stored)
+    dim = codes.unsourced_placeholders(gifts.gift_date_range(clean), RUN).withColumn("source", F.lit("unsourced fallbacks"))
+    return quality.qa_gate(pipeline.run_checks(raw, raw_codes, clean, dim, donors.build_donor_table(clean, RUN), RUN))
 
 
 def qa_sentinel_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -565,7 +566,7 @@ def qa_sentinel_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def qa_inferred_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Inferred codes per tenant and how many got a campaign group."""
-    return quality.qa_inferred_coverage(codes.infer_missing_codes(_clean(spark, root), _codes(spark, root), RUN))
+    return quality.qa_inferred_coverage(infer_missing_codes(spark, root))
 
 
 def qa_required_columns(spark: SparkSession, root: str) -> DataFrame:

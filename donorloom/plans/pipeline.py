@@ -63,16 +63,20 @@ def build_gift_table(clean: DataFrame, raw_codes: DataFrame, settings: RunSettin
     return conform.conform_to_schema(g, GIFT)
 
 
+def inferred_codes(clean: DataFrame, raw_codes: DataFrame, listed: DataFrame, settings: RunSettings) -> DataFrame:
+    """Codes that gifts carry after repair and that the ``listed`` part of the dimension lacks."""
+    repaired = clean.withColumn("source_code", pad_source_code("source_code", settings.code_width, settings.code_fill))
+    inferred = codes.infer_missing_codes(repaired, raw_codes, settings)
+    return inferred.join(listed.select("client", "source_code").distinct(), on=["client", "source_code"], how="left_anti")
+
+
 def build_source_code_dimension(clean: DataFrame, raw_codes: DataFrame, settings: RunSettings) -> DataFrame:
     """Listed codes (with synthetic package and landing codes), unsourced
     placeholders and codes inferred from gifts, with curated keys."""
     rng = gifts.gift_date_range(clean)
     listed = codes.build_listed_codes(raw_codes, rng, settings)
     ph = codes.unsourced_placeholders(rng, settings)
-    repaired = clean.withColumn("source_code", pad_source_code("source_code", settings.code_width, settings.code_fill))
-    inferred = codes.infer_missing_codes(repaired, raw_codes, settings)
-    known = listed.select("client", "source_code").distinct()
-    inferred = inferred.join(known, on=["client", "source_code"], how="left_anti")
+    inferred = inferred_codes(clean, raw_codes, listed, settings)
     inferred = row_number_within(inferred, ["client"],
                                  [F.col(c).asc() for c in ("source_code", "campaign_code", "campaign_name",
                                                            "gift_fy")], "source_code_key",
@@ -129,19 +133,8 @@ def run_checks(raw: DataFrame, raw_codes: DataFrame, clean: DataFrame, dimension
                donor: DataFrame, settings: RunSettings) -> DataFrame:
     """Every check of a refresh, in the common result layout."""
     ph = dimension.filter(F.col("source") == "unsourced fallbacks")
-    menu = [n for n, t in settings.tenants.items() if "source_codes" in t.report_menu]
-    checks = [
-        quality.qa_codes_populated(raw_codes, ph, clean),
-        quality.qa_placeholders(raw_codes, ph, clean),
-        quality.qa_volume(clean),
-        quality.qa_ids_present(raw),
-        quality.qa_gift_codes(clean.filter(F.col("client").isin(*menu))) if menu else None,
-        quality.qa_reconcile_amounts(raw, clean),
-        quality.qa_donor_missing(donor),
-        quality.qa_donor_duplicates(donors.donor_base(clean)),
-        quality.qa_donor_count(clean, donor),
-    ]
-    return quality.union_results([c for c in checks if c is not None])
+    without_codes = [n for n, t in settings.tenants.items() if "source_codes" not in t.report_menu]
+    return quality.all_checks(raw, raw_codes, ph, clean, donor, without_codes)
 
 
 def publishable(gate: DataFrame, settings: RunSettings | None = None) -> DataFrame:
@@ -216,11 +209,15 @@ def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_bud
 def publish_curated(spark: SparkSession, layout: Layout, gate: DataFrame, tables_: tuple[str, ...],
                     settings: RunSettings | None = None) -> None:
     """Replace the curated tables of tenants allowed to publish by their staged
-    ones.  A tenant held back keeps what was last published."""
+    ones.  A tenant held back keeps what was last published; one that may publish and
+    has no rows left in a table has none there either."""
     ok = publishable(gate, settings)
     for t in tables_:
         staged = spark.read.parquet(layout.staged(t))
         tables.replace_tenants(staged.join(F.broadcast(ok), on="client", how="left_semi"), layout.curated(t))
+        gone = ok.join(staged.select("client").distinct(), on="client", how="left_anti").collect()  # tenants, a few
+        for tenant in gone:
+            tables.empty_tenant(staged, layout.curated(t), tenant["client"])
 
 
 def full_refresh(spark: SparkSession, root: str, out_root: str, settings: RunSettings) -> DataFrame:

@@ -145,3 +145,8 @@ def replace_tenants(df: DataFrame, path: str) -> None:
     replaced and all others stay as they are."""
     (df.hint("rebalance", "client").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("client").parquet(path))
+
+
+def empty_tenant(df: DataFrame, path: str, tenant: str) -> None:
+    """Leave no rows of ``tenant`` in a table partitioned by tenant; ``df`` has the table's columns."""
+    df.drop("client").limit(0).write.mode("overwrite").parquet(f"{path}/client={tenant}")

@@ -131,3 +131,41 @@ def test_scores_count_strictly_lower_values(spark):
     for r in got:
         same = [v for c, _, v in values if c == r.client]
         assert r.score == 1 + 5 * sum(v < r.value for v in same) // len(same)
+
+
+def test_all_checks_equal_the_single_ones(spark, small_dir):
+    from donorloom.operators import codes, donors, quality
+    from donorloom.sources import tables
+    raw, listed = tables.load_gifts(spark, small_dir), tables.load_source_codes(spark, small_dir)
+    raw = raw.unionByName(raw.filter("client = 'corvid'").limit(5).withColumn("client", F.lit("newcomer")))
+    clean = gifts.clean_gifts(raw, DEFAULT_RUN).cache()
+    donor, ph = donors.build_donor_table(clean, DEFAULT_RUN), codes.unsourced_placeholders(gifts.gift_date_range(clean), DEFAULT_RUN)
+    single = quality.union_results([
+        quality.qa_codes_populated(listed, ph, clean), quality.qa_placeholders(listed, ph, clean), quality.qa_volume(clean), quality.qa_ids_present(raw),
+        quality.qa_gift_codes(clean), quality.qa_reconcile_amounts(raw, clean), quality.qa_donor_missing(donor), quality.qa_donor_count(clean, donor)])
+    got = quality.all_checks(raw, listed, ph, clean, donor)
+    assert sorted(map(tuple, got.filter("check <> 'donor_duplicates'").collect()), key=str) == sorted(map(tuple, single.select(got.columns).collect()), key=str)
+    assert not any(r.failed for r in got.filter("check = 'donor_duplicates'").collect())
+    twice = quality.all_checks(raw, listed, ph, clean, donor.unionByName(donor.limit(1)), ["bluefen"])
+    assert [r.observed for r in twice.filter("check = 'donor_duplicates' and failed").collect()] == [1]
+    assert "bluefen" not in {r.client for r in twice.filter("check = 'gift_codes'").collect()}
+
+
+def test_inferred_codes_are_not_listed(spark, small_dir):
+    from donorloom.plans import jobs
+    inferred = jobs.infer_missing_codes(spark, small_dir)
+    known = jobs.build_source_code_dimension(spark, small_dir).filter("source <> 'inferred from trx'").select("client", "source_code")
+    assert inferred.count() > 0 and inferred.join(known, ["client", "source_code"]).isEmpty()
+
+
+def test_a_tenant_without_rows_left_is_emptied(spark, tmp_path):
+    """Invented budget lines of three tenants: one stays, one has no lines any more, one is held back."""
+    from donorloom.plans import pipeline
+    from donorloom.sources import tables
+    layout = pipeline.Layout(str(tmp_path))
+    lines = lambda *tenants: spark.createDataFrame([(5.0, t) for t in tenants], "budg_revenue double, client string")
+    gate = spark.createDataFrame([("a", "budget", 0), ("b", "budget", 0), ("c", "budget", 1)], "client string, dataset string, errors int")
+    tables.write_table(lines("a", "b", "c"), layout.curated("budget"))
+    tables.write_table(lines("a", "a"), layout.staged("budget"))
+    pipeline.publish_curated(spark, layout, gate, ("budget",))
+    assert sorted(r.client for r in spark.read.parquet(layout.curated("budget")).collect()) == ["a", "a", "c"]
