@@ -10,7 +10,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 from typing import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,9 @@ class TenantSettings:
     white_mail: optional Column expression that supplies a source code for
         gifts without one.
     allow_code_errors: publish the source-code dimension despite its error checks.
+    record_rules: (name, column, value); a raw gift record whose text column holds
+        exactly this value is left out before anything else.
+    hooks: the tenant's own transformations by stage (see :mod:`donorloom.plans.hooks`).
     """
 
     name: str
@@ -37,6 +40,8 @@ class TenantSettings:
     gift_bands: tuple[tuple[str, float], ...] = ()
     white_mail: Callable[[], Column] | None = None
     allow_code_errors: bool = False
+    record_rules: tuple[tuple[str, str, str], ...] = ()
+    hooks: Mapping[str, tuple[Callable[[DataFrame], DataFrame], ...]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)

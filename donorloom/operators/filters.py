@@ -7,6 +7,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import RunSettings
 from ..functions.dates import fiscal_year, is_real_date, parse_mail_date
 from ..functions.text import GIFT_ID_SENTINELS
 
@@ -124,6 +125,25 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | Non
     return agg.select(*keys, *[F.col(f"_w.`{c}`").alias(c) for c in payload]).select(*df.columns)
 
 
+def drop_suppressed_records(raw: DataFrame, settings: RunSettings) -> DataFrame:
+    """Raw gift records without those that match a ``record_rules`` entry of their own
+    tenant.  Rules that name no text column match nothing."""
+    text = {f.name for f in raw.schema if f.dataType.simpleString() == "string"}
+    for tenant, t in sorted(settings.tenants.items()):
+        for _, column, value in t.record_rules:
+            if column in text:
+                raw = raw.filter(~F.coalesce((F.col("client") == tenant) & (F.col(f"`{column}`") == value), F.lit(False)))
+    return raw
+
+
+def drop_suppressed_gifts(gifts: DataFrame, settings: RunSettings) -> DataFrame:
+    """Gifts without those that a suppression of their own tenant matches."""
+    for tenant, t in sorted(settings.tenants.items()):
+        own = [(name, lambda rule=rule: (F.col("client") == tenant) & rule()) for name, rule in t.suppressions]
+        gifts = apply_suppressions(gifts, own)
+    return gifts
+
+
 def apply_suppressions(df: DataFrame, rules) -> DataFrame:
     """Apply named suppression rules in order.
 

@@ -12,7 +12,7 @@ from ..functions.text import (GIFT_SENTINELS, is_landing_code, list_slot_code, n
 from ..schemas import CLEAN_GIFT, RAW_GIFT
 from .conform import add_missing_columns, normalize_headers, nullify_sentinels
 from .ranking import row_number_within
-from .filters import (keep_complete_gifts, keep_latest, latest_version_order, resolve_gift_id,
+from .filters import (drop_suppressed_gifts, keep_complete_gifts, keep_latest, latest_version_order, resolve_gift_id,
                       synthetic_gift_id)
 
 
@@ -78,8 +78,8 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 
 def clean_from_versions(versions: DataFrame, settings: RunSettings) -> DataFrame:
-    """Cleaned gifts from the latest versions: the filters, then the calendar."""
-    kept = keep_complete_gifts(versions)
+    """Cleaned gifts from the latest versions: the filters, the tenants' suppressions, then the calendar."""
+    kept = drop_suppressed_gifts(keep_complete_gifts(versions), settings)
     out = gift_calendar(kept.withColumnRenamed("_update_ts", "update_ts"), settings)
     return out.select(*[f.name for f in CLEAN_GIFT.fields])
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..config import RunSettings
 from ..functions import MONEY, money_sum
 from ..functions.dates import parse_mail_date, wall_clock_seconds
+from .gifts import file_health_attributes
 
 
 def mailed_quantity(raw_codes: DataFrame) -> DataFrame:
@@ -297,3 +298,27 @@ def campaign_forecast(curve: DataFrame, raw_codes: DataFrame, gifts: DataFrame,
         return F.when(complete, F.col(name).cast("double")).when(share != 0, 100 * F.col(name) / share).alias(f"forecast_{name}")
 
     return found.select(*keys, "mail_date", "weeks", "gifts", "revenue", "complete", final("gifts"), final("revenue"))
+
+
+def file_health_report(gifts: DataFrame, settings: RunSettings) -> DataFrame:
+    """Gifts, donors and revenue per fiscal year, level at which the donor joined and level
+    of the gift, for the tenants whose menu has ``FileHealth``.  Having no level counts as one."""
+    asking = [name for name, t in settings.tenants.items() if "FileHealth" in t.report_menu]
+    leveled = file_health_attributes(gifts.filter(F.col("client").isin(asking)), settings)
+    return leveled.groupBy("client", "gift_fy", "join_level", "gift_level").agg(
+        F.count(F.lit(1)).alias("gifts"), F.count_distinct("donor_id").alias("donors"), F.round(money_sum("gift_amount"), 2).alias("revenue"))
+
+
+def applied_rules(raw: DataFrame, settings: RunSettings) -> DataFrame:
+    """The suppression rules of every tenant and how many of its raw records each matches."""
+    text = {f.name for f in raw.schema if f.dataType.simpleString() == "string"}
+    rules = [(tenant, *rule) for tenant, t in sorted(settings.tenants.items()) for rule in t.record_rules if rule[1] in text]
+    matched = F.array_compact(F.array(*[
+        F.when((F.col("client") == tenant) & (F.col(f"`{column}`") == value), F.struct(
+            F.lit(name).alias("rule"), F.lit(column).alias("column"), F.lit(value).alias("value"))) for tenant, name, column, value in rules]))
+    listed = raw.sparkSession.createDataFrame(rules, "client string, rule string, column string, value string")
+    if not rules:
+        return listed.withColumn("records", F.lit(0).cast("long"))
+    counts = raw.select("client", F.explode(matched).alias("_rule")).groupBy("client", "_rule.rule", "_rule.column", "_rule.value").agg(
+        F.count(F.lit(1)).alias("records"))
+    return listed.join(counts, listed.columns, "left").fillna(0, ["records"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -363,13 +364,7 @@ def white_mail_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_suppressions(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned gifts less those matched by the tenants' suppression rules."""
-    clean = _clean(spark, root)
-    out = None
-    for name, t in sorted(BANDED_RUN.tenants.items()):
-        part = filters.apply_suppressions(clean.filter(F.col("client") == name), t.suppressions)
-        out = part if out is None else out.unionByName(part)
-    rest = clean.filter(~F.col("client").isin(*BANDED_RUN.tenants.keys()))
-    return out.unionByName(rest)
+    return filters.drop_suppressed_gifts(_clean(spark, root), BANDED_RUN)
 
 
 def budget_table(spark: SparkSession, root: str) -> DataFrame:
@@ -643,9 +638,14 @@ def read_tenant_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_tenant_hooks(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned gifts through the example tenant's gift-code and joined-gift hooks."""
-    g = hooks.apply_tenant_hooks(_clean(spark, root), hooks.EXAMPLE_HOOKS, "gift_codes")
-    return hooks.apply_tenant_hooks(g, hooks.EXAMPLE_HOOKS, "joined_gifts")
+    """Transactions in which every tenant's gift codes are repaired and its gifts tagged
+    with a report channel by its own hooks."""
+    tenants = {name: replace(t, hooks=hooks.EXAMPLE_HOOKS) for name, t in RUN.tenants.items()}
+    run = replace(RUN, tenants=tenants)
+    clean, listed = _clean(spark, root), _codes(spark, root)
+    dimension = _run_folder(spark, "hooked-codes")
+    pipeline.build_source_code_dimension(clean, listed, run).write.parquet(dimension)
+    return pipeline.build_transactions(clean, listed, spark.read.parquet(dimension), run)
 
 
 def apply_optional_hook(spark: SparkSession, root: str) -> DataFrame:
@@ -789,3 +789,13 @@ def clean_gift_codes(spark: SparkSession, root: str) -> DataFrame:
 def parse_date_columns(spark: SparkSession, root: str) -> DataFrame:
     """The mailing plan with its text date columns as timestamps."""
     return conform.parse_date_columns(_codes(spark, root)).select("client", "SourceCode", "MailDate")
+
+
+def file_health_report(spark: SparkSession, root: str, rules: str | None = None) -> DataFrame:
+    """Who gives at which level each fiscal year, by the stored settings of each tenant.  The
+    suppression rules applied are written to the new folder ``rules``, by default one
+    under the checkpoint folder."""
+    settings, raw = tables.load_settings(spark, root, RUN.run_ts), _raw_gifts(spark, root)
+    reports.applied_rules(raw, settings).write.parquet(rules or _run_folder(spark, "applied-rules"))
+    left = filters.drop_suppressed_records(raw, settings)
+    return reports.file_health_report(gifts.clean_gifts(left, settings), settings)

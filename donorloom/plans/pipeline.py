@@ -24,6 +24,7 @@ from ..operators.ranking import CAMPAIGN_PART, row_number_within
 from ..operators import attribution, codes, conform, donors, filters, gifts, incremental, quality
 from ..schemas import BUDGET, CLEAN_GIFT, GIFT, RESPONSE_CURVE, SOURCE_CODE
 from ..sources import tables
+from .hooks import apply_by_tenant
 
 # Raw budget headers whose snake-case form is fixed explicitly.
 BUDGET_RENAMES = {"Client": "client", "Budg_Client_CampCode": "budg_client_campcode"}
@@ -73,10 +74,12 @@ def inferred_codes(clean: DataFrame, raw_codes: DataFrame, listed: DataFrame, se
 def build_source_code_dimension(clean: DataFrame, raw_codes: DataFrame, settings: RunSettings) -> DataFrame:
     """Listed codes (with synthetic package and landing codes), unsourced
     placeholders and codes inferred from gifts, with curated keys."""
+    clean = apply_by_tenant(clean, settings, "gift_codes")
+    raw_codes = apply_by_tenant(raw_codes, settings, "listed_codes")
     rng = gifts.gift_date_range(clean)
-    listed = codes.build_listed_codes(raw_codes, rng, settings)
+    listed = apply_by_tenant(codes.build_listed_codes(raw_codes, rng, settings), settings, "dimension_attributes")
     ph = codes.unsourced_placeholders(rng, settings)
-    inferred = inferred_codes(clean, raw_codes, listed, settings)
+    inferred = apply_by_tenant(inferred_codes(clean, raw_codes, listed, settings), settings, "inferred_codes")
     inferred = row_number_within(inferred, ["client"],
                                  [F.col(c).asc() for c in ("source_code", "campaign_code", "campaign_name",
                                                            "gift_fy")], "source_code_key",
@@ -111,7 +114,7 @@ def build_transactions(clean: DataFrame, raw_codes: DataFrame, dimension: DataFr
     equals the cleaned gifts."""
     listed = dimension.filter(F.col("source").isin("load_source_codes", "budget_missing_sc"))
     placeholders = dimension.filter(F.col("source") == "unsourced fallbacks")
-    g = gifts.white_mail_codes(clean, settings)
+    g = gifts.white_mail_codes(apply_by_tenant(clean, settings, "gift_codes"), settings)
     g = gifts.file_health_attributes(g, settings)
     g = attribution.join_gifts_to_codes(g, raw_codes, settings)
     g = g.join(code_attributes(listed), on=["client", "gift_code"], how="left")
@@ -123,8 +126,13 @@ def build_transactions(clean: DataFrame, raw_codes: DataFrame, dimension: DataFr
     keys = dimension.select("client", F.col("source_code").alias("code"), F.col("campaign_name").alias("name"),
                             F.col("campaign_code").alias("campaign"), "sc_key_curated")
     g = attribution.match_curated_key(g, keys, placeholders, code="gift_code")
-    return g.withColumn("report_channel", report_channel("campaign_code")).drop("dim_campaign_code",
-                                                                              "dim_campaign_name")
+    g = g.withColumn("report_channel", report_channel("campaign_code")).drop("dim_campaign_code", "dim_campaign_name")
+    return apply_by_tenant(g, settings, "joined_gifts")
+
+
+def build_donor_table(clean: DataFrame, settings: RunSettings) -> DataFrame:
+    """The donor table after the tenants' donor hooks."""
+    return apply_by_tenant(donors.build_donor_table(clean, settings), settings, "donors", optional=True)
 
 
 # ---- checks -----------------------------------------------------------------------------
@@ -187,7 +195,7 @@ def build_all(spark: SparkSession, raw: DataFrame, raw_codes: DataFrame, raw_bud
         tables.write_table(dim, stage_dimension_to)
         dim = spark.read.parquet(stage_dimension_to)
     dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    donor = donors.build_donor_table(clean, settings)
+    donor = build_donor_table(clean, settings)
     out = {
         "dimension": dim,
         "clean": clean,
@@ -223,7 +231,7 @@ def publish_curated(spark: SparkSession, layout: Layout, gate: DataFrame, tables
 def full_refresh(spark: SparkSession, root: str, out_root: str, settings: RunSettings) -> DataFrame:
     """Rebuild, check, write staged, gate and publish every table of every
     tenant from the raw tables under ``root``.  Returns the gate as written."""
-    return refresh_from(spark, tables.load_gifts(spark, root), tables.load_source_codes(spark, root),
+    return refresh_from(spark, filters.drop_suppressed_records(tables.load_gifts(spark, root), settings), tables.load_source_codes(spark, root),
                         tables.load_budget(spark, root), tables.read_tenant_table(spark, root, "response_curve"),
                         tables.load_deletes(spark, root, None), out_root, settings)
 
@@ -314,7 +322,7 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     under ``out_root`` and returns the gate."""
     state = Layout(state_root)
     layout = Layout(out_root)
-    raw_all = tables.load_gifts(spark, root)
+    raw_all = filters.drop_suppressed_records(tables.load_gifts(spark, root), settings)
     if incremental.reload_on_schema_change(stored_raw_schema(spark, state), raw_all.schema):
         # a changed raw schema cannot be merged into tables built from the old one
         return full_refresh(spark, root, out_root, settings)
@@ -341,7 +349,7 @@ def incremental_refresh(spark: SparkSession, root: str, state_root: str, out_roo
     touched = incremental.touched_donors(old_clean, merged, batch, deleted_donors).persist()
 
     history = incremental.impacted_history(merged, touched)
-    new_donor_rows = donors.build_donor_table(history, settings)
+    new_donor_rows = build_donor_table(history, settings)
     donor = old_donor.join(touched, on=["client", "donor_id"], how="left_anti").unionByName(
         new_donor_rows.select(*old_donor.columns))
 

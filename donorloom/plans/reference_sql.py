@@ -818,3 +818,24 @@ PARSE_DATE_COLUMNS = """
 SELECT client, SourceCode, CASE WHEN regexp_matches(trim(MailDate), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$') THEN try_cast(trim(MailDate) AS TIMESTAMP) END AS MailDate
 FROM source_code_raw
 """
+
+
+_FISCAL_START = "(SELECT firstMonthFiscalYear FROM tenant_settings t WHERE t.client = g.client)"
+FILE_HEALTH_REPORT = f"""
+WITH rules AS (SELECT client, unnest(Suppressions) AS r FROM tenant_settings),
+levels AS (SELECT client, l.name AS name, l.from_amount AS low FROM (SELECT client, unnest(GiftLevels) AS l FROM tenant_settings) u
+           WHERE l.name IS NOT NULL AND l.from_amount IS NOT NULL),
+left_over AS (
+  SELECT * FROM gift_raw g WHERE NOT EXISTS (SELECT 1 FROM rules s WHERE s.client = g.client AND s.r.name IS NOT NULL AND s.r.value =
+    CASE s.r.column WHEN 'PaymentMethod' THEN PaymentMethod WHEN 'State' THEN State WHEN 'PackageID' THEN PackageID WHEN 'SourceCode' THEN SourceCode
+      WHEN 'DonorID' THEN DonorID WHEN 'CampaignCode' THEN CampaignCode WHEN 'ListCode' THEN ListCode WHEN 'ZipCode' THEN ZipCode END)),
+clean_gifts AS ({CLEAN_GIFTS_BODY.replace("FROM gift_raw", "FROM left_over")}),
+leveled AS (
+  SELECT g.client, donor_id, gift_amount, {_fy('gift_date', _FISCAL_START)} AS gift_fy,
+    first_value(gift_amount) OVER (PARTITION BY g.client, donor_id ORDER BY gift_date, gift_amount DESC, gift_id) AS first_amount
+  FROM clean_gifts g WHERE EXISTS (SELECT 1 FROM tenant_settings t WHERE t.client = g.client AND list_contains(ReportMenu, 'FileHealth')))
+SELECT client, gift_fy, (SELECT max_by(name, low) FROM levels l WHERE l.client = v.client AND low <= first_amount) AS join_level,
+  (SELECT max_by(name, low) FROM levels l WHERE l.client = v.client AND low <= gift_amount) AS gift_level,
+  count(*) AS gifts, count(DISTINCT donor_id) AS donors, round(CAST(sum(CAST(gift_amount AS DECIMAL(38, 10))) AS DOUBLE), 2) AS revenue
+FROM leveled v GROUP BY ALL
+"""

@@ -15,6 +15,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import RunSettings, TenantSettings
+
 # Logical input -> stored table name and its tenant column.
 TABLES = {
     "gifts": ("gift_raw", "client"),
@@ -150,3 +152,18 @@ def replace_tenants(df: DataFrame, path: str) -> None:
 def empty_tenant(df: DataFrame, path: str, tenant: str) -> None:
     """Leave no rows of ``tenant`` in a table partitioned by tenant; ``df`` has the table's columns."""
     df.drop("client").limit(0).write.mode("overwrite").parquet(f"{path}/client={tenant}")
+
+
+def load_settings(spark: SparkSession, root: str, run_ts: dt.datetime) -> RunSettings:
+    """The run's settings from the table ``tenant_settings``, one row per tenant.
+
+    Null lists are empty; gift levels and suppression rules with a null field are
+    ignored.  The menu entry ``SourceCodeProcessing`` asks for source-code checks."""
+    found = {}
+    for r in read_table(spark, root, "tenant_settings").collect():
+        menu = tuple(r["ReportMenu"] or ())
+        levels, rules = ([tuple(x) for x in r[c] or () if x is not None and None not in tuple(x)] for c in ("GiftLevels", "Suppressions"))
+        found[r["client"]] = TenantSettings(
+            r["client"], first_month=r["firstMonthFiscalYear"], gift_bands=tuple(sorted(levels, key=lambda x: x[1])), record_rules=tuple(rules),
+            report_menu=menu + (("source_codes",) if "SourceCodeProcessing" in menu else ()))
+    return RunSettings(run_ts=run_ts, tenants=found)

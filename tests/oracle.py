@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("gift_raw", "source_code_raw", "budget_raw", "delete_lookup", "response_curve")
+TABLES = ("gift_raw", "source_code_raw", "budget_raw", "delete_lookup", "response_curve", "tenant_settings")
 
 
 def data_dir(sf: str) -> str:

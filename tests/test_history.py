@@ -169,3 +169,29 @@ def test_a_tenant_without_rows_left_is_emptied(spark, tmp_path):
     tables.write_table(lines("a", "a"), layout.staged("budget"))
     pipeline.publish_curated(spark, layout, gate, ("budget",))
     assert sorted(r.client for r in spark.read.parquet(layout.curated("budget")).collect()) == ["a", "a", "c"]
+
+
+def test_tenant_rules_change_only_their_tenant(spark, small_dir, tmp_path):
+    """Invented rules of one tenant reach every refreshed table; the other tenants' rows stay as without them."""
+    from dataclasses import replace
+
+    from donorloom.plans import pipeline
+    tenants = dict(DEFAULT_RUN.tenants)
+    add = lambda name: (lambda df: df.withColumn(name, F.lit("by rule")))
+    tenants["corvid"] = replace(
+        tenants["corvid"], record_rules=(("stock", "PaymentMethod", "Stock"), ("none", "GiftAmount", "5")), suppressions=(("large", lambda: F.col("gift_amount") >= 1000),),
+        hooks={"listed_codes": (lambda df: df.filter("SourceCode not like 'BUDGET%'"),), "dimension_attributes": (add("package_name"),), "inferred_codes": (add("campaign_group"),),
+               "gift_codes": (lambda df: df.withColumn("list_code", F.lit("L1")),), "joined_gifts": (add("report_channel"),), "donors": (add("state_last_gift"), lambda df: df.select("no such column"))})
+    plain, ruled = str(tmp_path / "plain"), str(tmp_path / "ruled")
+    pipeline.full_refresh(spark, small_dir, plain, DEFAULT_RUN)
+    pipeline.full_refresh(spark, small_dir, ruled, replace(DEFAULT_RUN, tenants=tenants))
+    read = lambda root, table: spark.read.parquet(f"{root}/staged/{table}")
+    for table in ("clean_gift", "transactions", "gift", "donor", "source_code"):
+        others = [read(root, table).filter("client <> 'corvid'") for root in (plain, ruled)]
+        assert others[0].exceptAll(others[1].select(others[0].columns)).isEmpty() and others[0].count() == others[1].count()
+    own = {table: read(ruled, table).filter("client = 'corvid'") for table in ("clean_gift", "transactions", "donor", "source_code")}
+    assert own["clean_gift"].filter("gift_amount >= 1000 or payment_method = 'Stock'").isEmpty() and own["clean_gift"].count() > 0
+    assert own["transactions"].filter("report_channel is distinct from 'by rule' or list_code is distinct from 'L1'").isEmpty()
+    assert own["donor"].filter("state_last_gift is distinct from 'by rule'").isEmpty()
+    assert own["source_code"].filter("source = 'load_source_codes' and package_name is distinct from 'by rule'").isEmpty()
+    assert own["source_code"].filter("source = 'inferred from trx' and campaign_group is distinct from 'by rule'").isEmpty()
