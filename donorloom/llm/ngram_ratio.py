@@ -3,8 +3,8 @@
 The hashed byte quadruples of a text are draws from one of two
 multinomials: one counted over documents that are trusted, one over all.  The
 mean log ratio of their probabilities says how much more the text resembles the
-trusted documents.  Both multinomials are counted over the whole corpus in
-tables of fixed size.
+trusted documents.  The second is counted over the whole corpus, the first over a
+bounded number of trusted documents, both in tables of fixed size.
 
 A text stays if it scores no lower than nearly all trusted documents of its
 language that were not counted.  The share of a language among the trusted
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .counters import hashed_counts
@@ -26,8 +26,15 @@ from .staging import Stage
 from .words import SHINGLE_WORDS, Texts, chunks, mix, shingles, span_hashes, split_words
 
 BUCKETS = 1 << 16
+#: At most so many trusted documents are counted, drawn by a hash of their ids.
+TRUSTED_DOCUMENTS = 10_000
 LOST_SHARE = 0.01
-LEAST_DOCUMENTS = 20
+#: The threshold of all languages weighs as much as so many documents of the language itself.
+PRIOR_DOCUMENTS = 20
+#: Log ratios are whole multiples of this, so that sums do not depend on their order.
+UNIT = 2.0**-32
+#: Scores per unit in which thresholds are told apart.
+STEPS = 10_000
 RULES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -47,9 +54,10 @@ def ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def log_ratios(documents: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
     """Log probability in the ``trusted`` documents (a table with their ids) less
-    that in all ``documents``, per bucket, each smoothed by half a count."""
-    ids = trusted.select(F.col(id_column).alias("id")).distinct().withColumn("trusted", F.lit(1))
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).join(ids, "id", "left")
+    that in all ``documents``, per bucket, each smoothed by half a count.  Of the trusted
+    ones ``TRUSTED_DOCUMENTS`` at most are counted."""
+    ids = trusted.select(F.col(id_column).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(1))
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).join(F.broadcast(ids), "id", "left")
 
     def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         target = batch.column(1).is_valid().to_numpy(zero_copy_only=False)
@@ -104,6 +112,14 @@ def _within(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mix(hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
+def lowest(steps: DataFrame) -> DataFrame:
+    """Per ``_of``: ``n``, its documents, and ``low``, the score that all but ``LOST_SHARE`` of them
+    reach, from the number ``n`` of documents in each ``step`` of scores."""
+    upwards = Window.partitionBy("_of").orderBy("step")
+    reached = steps.select("_of", "step", F.sum("n").over(upwards).alias("below"), F.sum("n").over(Window.partitionBy("_of")).alias("n"))
+    return reached.filter(F.col("below") > LOST_SHARE * F.col("n")).groupBy("_of").agg(F.max("n").alias("n"), (F.min("step") / STEPS).alias("low"))
+
+
 def judged(documents: DataFrame, ratios: np.ndarray, uncounted: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text",
            language_column: str | None = None) -> DataFrame:
     """Per document: the counts of :func:`rule_counts`; ``base_failed``, fewer than
@@ -112,10 +128,12 @@ def judged(documents: DataFrame, ratios: np.ndarray, uncounted: DataFrame | None
     Null and empty texts have no words and fail; a ratio over no n-grams is 0.
 
     ``uncounted``: a table with the ids of trusted documents that ``ratios`` were
-    not counted over.  The threshold is the score below which ``LOST_SHARE`` of
-    those that pass the rules lie, in the document's language, or in all if under
-    ``LEAST_DOCUMENTS`` have that language.  Without such documents only the rules decide.
+    not counted over.  A threshold is the score below which ``LOST_SHARE`` of those that
+    pass the rules lie.  That of the document's language is averaged with that of all
+    languages, which weighs as much as ``PRIOR_DOCUMENTS`` documents.  Without such documents
+    only the rules decide.  Equal texts in one language always get equal verdicts.
     """
+    whole = np.rint(ratios / UNIT).astype(np.int64)
     kind = documents.schema[id_column].dataType.simpleString()
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +141,8 @@ def judged(documents: DataFrame, ratios: np.ndarray, uncounted: DataFrame | None
             for part in chunks(batch.column(1)):
                 counts = rule_counts(part)
                 found, first = ngrams(part)
-                sums = np.concatenate([[0], np.cumsum(ratios[found])])
-                ratio = np.diff(sums[first]) / np.maximum(np.diff(first), 1)
+                sums = np.concatenate([[0], np.cumsum(whole[found])])
+                ratio = np.diff(sums[first]) * UNIT / np.maximum(np.diff(first), 1)
                 failed = (counts[:, 0] < 10) | (100 * counts[:, 4] > 20 * counts[:, 0])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part.rows], *(pa.array(c) for c in counts.T), pa.array(failed), pa.array(ratio), batch.column(2)[part.rows]],
@@ -138,11 +156,10 @@ def judged(documents: DataFrame, ratios: np.ndarray, uncounted: DataFrame | None
         return scored.drop("_language").withColumn("kept", ~F.col("base_failed"))
     scored = Stage(documents.sparkSession).write(scored, "scored")
     known = scored.filter("not base_failed").join(uncounted.select(id_column).distinct(), id_column)
-    lowest = F.percentile_approx("log_ratio", LOST_SHARE, 10000)
-    overall = known.agg(lowest).first()[0]
-    own = (known.groupBy(F.col("_language").alias("_of")).agg(lowest.alias("_threshold"), F.count("*").alias("_documents"))
-           .filter(F.col("_documents") >= LEAST_DOCUMENTS))
-    threshold = F.coalesce("_threshold", F.lit(float("-inf") if overall is None else overall))
+    steps = known.groupBy(F.col("_language").alias("_of"), F.floor(F.col("log_ratio") * STEPS).alias("step")).agg(F.count("*").alias("n"))
+    overall = lowest(steps.groupBy("step").agg(F.sum("n").alias("n")).withColumn("_of", F.lit(None).cast("string"))).first()
+    own = lowest(steps).withColumn("_threshold", (F.col("low") * F.col("n") + F.lit(overall["low"] if overall else 0.0) * PRIOR_DOCUMENTS) / (F.col("n") + PRIOR_DOCUMENTS))
+    threshold = F.coalesce("_threshold", F.lit(overall["low"] if overall else float("-inf")))
     return (scored.join(F.broadcast(own), F.col("_language").eqNullSafe(F.col("_of")), "left")
             .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
             .select(id_column, *RULES, "base_failed", "log_ratio", "kept"))

@@ -213,6 +213,22 @@ def test_toxic_documents_go_in_every_language(spark, tmp_path):
     assert len(kept) > 0.95 * 1080
 
 
+def test_equal_texts_get_equal_verdicts(spark):
+    """Invented texts, each many times among others of other lengths, one of them just at the threshold."""
+    import numpy as np
+
+    rng = random.Random(9)
+    texts = [" ".join(f"{rng.choice('abcdefg')}{rng.randrange(99)}" for _ in range(rng.randrange(12, 90))) for _ in range(300)]
+    rows = [(i, texts[rng.randrange(300)], "xx") for i in range(1500)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(7)
+    ratios = np.random.default_rng(1).normal(size=ngram_ratio.BUCKETS)
+    verdicts = {}
+    for r in ngram_ratio.judged(documents, ratios, documents.filter("doc_id % 2 = 0"), language_column="lang").collect():
+        verdicts.setdefault(rows[r.doc_id][1], set()).add((r.log_ratio, r.kept))
+    assert all(len(v) == 1 for v in verdicts.values())
+    assert {kept for v in verdicts.values() for _, kept in v} == {True, False}
+
+
 def test_shards_are_even_gapless_and_move_little(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice([1, 20, 300, 4000]), 0 if i % 3 else i % 7) for i in range(3000)]
