@@ -23,12 +23,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .counters import hashed_counts
+from .marks import Marks
 from .near_duplicates import _signed
 from .staging import Stage
 from .words import SHINGLE_WORDS, Words, chunks, mix, shingles, split_words
 
 COUNTERS = 1 << 20
 _NEWLINE = 0x0A
+#: Parts the marks of a document's lines.
+LINE_STEP = 1_000_003
 _UNORDERED = np.zeros(COUNTERS, np.uint64)
 
 
@@ -96,24 +99,49 @@ def may_match(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & (overlap * (100 + percent) >= percent * (nx + ny))
 
 
+def _line_base() -> Column:
+    """A hash of the document, with room for the numbers of its lines."""
+    return F.shiftright(F.xxhash64("id"), 1)
+
+
+def shared_prefixes(lines: DataFrame, stage: Stage) -> DataFrame:
+    """``lines`` with only those prefix shingles, as ``pos`` and ``shingle``, that another
+    line may have in its prefix too.  All others can match nothing and are not shuffled on."""
+    repeated = lines.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().filter("count > 1").select("shingle")
+    marks = Marks(stage.write(repeated, "repeated-shingles"))
+    kept = [f.name for f in lines.schema if f.name != "prefix"]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = pc.list_value_length(batch["prefix"]).to_numpy().astype(np.int64)
+            found = batch["prefix"].flatten().to_numpy()
+            stays = marks.of(found)
+            at = np.concatenate([[0], np.cumsum(stays)])[np.concatenate([[0], np.cumsum(n)])]
+            pos = np.arange(len(found)) - np.repeat(np.cumsum(n) - n, n)
+            pairs = pa.StructArray.from_arrays([pa.array(pos[stays], pa.int32()), pa.array(found[stays])], ["pos", "shingle"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pairs)], [*kept, "prefix"])
+
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema if f.name != "prefix")
+    return lines.select(*kept, "prefix").mapInArrow(choose, f"{columns}, prefix array<struct<pos int, shingle long>>")
+
+
 def full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``place`` and ``shingles`` of the ``wanted`` lines (``id``, ``line``)."""
-    wanted = wanted.groupBy("id").agg(F.collect_set("line").alias("lines"))
+    """``place`` and ``shingles`` of the ``wanted`` lines (``id``, ``line``), and of a few others.  Texts are not shuffled."""
     kind = documents.schema["id"].dataType.simpleString()
+    marks = Marks(wanted.select((_line_base() + F.col("line") * F.lit(LINE_STEP)).alias("hash")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = batch.column(2)
-            keys = np.repeat(np.arange(len(lines)), pc.list_value_length(lines).to_numpy()) << 32 | lines.flatten().to_numpy()
+            hashes = batch.column(2).to_numpy()
             for row, number, found, at in line_sets(batch.column(1), width, _UNORDERED):
-                chosen = np.isin(row << 32 | number, keys)
+                chosen = marks.of(hashes[row] + number * LINE_STEP)
                 sizes = np.diff(at)
                 ends = np.concatenate([[0], np.cumsum(sizes[chosen])])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row[chosen])), pa.array(number[chosen], pa.int32()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(found[np.repeat(chosen, sizes)]))], ["id", "line", "shingles"])
 
-    found = documents.join(wanted, "id").select("id", "text", "lines").mapInArrow(sets, f"id {kind}, line int, shingles array<long>")
+    found = documents.select("id", "text", _line_base()).mapInArrow(sets, f"id {kind}, line int, shingles array<long>")
     return found.select(F.struct("id", "line").alias("place"), "shingles")
 
 
@@ -140,11 +168,11 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     stage = Stage(documents.sparkSession)
     documents = (documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
                  .filter("id is not null and text is not null"))
-    lines = line_prefixes(documents, shingle_rarity(documents, width), percent, width)
-    classes = stage.write(lines.groupBy("set1", "set2").agg(
+    lines = stage.write(line_prefixes(documents, shingle_rarity(documents, width), percent, width), "lines")
+    classes = stage.write(shared_prefixes(lines, stage).groupBy("set1", "set2").agg(
         F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix")), "classes")
 
-    keys = classes.select("place.*", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    keys = classes.select("place.*", "n", F.explode("prefix").alias("_key")).select("id", "line", "n", "_key.*")
     line = F.struct("id", "line", "n", "pos")
     group = Window.partitionBy("shingle")
     shared = keys.select("shingle", line.alias("x"), F.min(line).over(group).alias("y"), F.count("*").over(group).alias("size"))
@@ -158,11 +186,13 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     rest = open_lines.join(earlier, "shingle").filter("y.id < x.id or y.id = x.id and y.line < x.line").filter(may_match("x", "y", percent))
     near = near.unionAll(matched(rest, sets, percent))
 
-    copies = (line_prefixes(documents, _UNORDERED, 100, width).select("id", "line", "set1", "set2")
+    copies = (lines.select("id", "line", "set1", "set2")
               .join(classes.filter("copies > 1").select("set1", "set2", "place"), ["set1", "set2"])
               .filter("id != place.id or line != place.line").select("id", "line"))
     found = copies.unionAll(near).groupBy(F.col("id").alias(id_column)).agg(F.array_sort(F.collect_set("line")).alias("repeated"))
-    return stage.write(found, "repeated")
+    found = Stage(documents.sparkSession).write(found, "repeated")
+    stage.clear()
+    return found
 
 
 def without_lines(documents: DataFrame, repeated: DataFrame, id_column: str = "doc_id", text_column: str = "text",
