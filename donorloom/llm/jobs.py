@@ -64,14 +64,24 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near equal bytes, moving as few as possible.
-    A document's present shard is the number of its part file, modulo 16."""
+    A document's present shard is the number of its part file, modulo 16.  Shards that
+    change are written anew, and sizes and checksums come from the files as they are then."""
+    stage, result = Stage(spark), Stage(spark)
     text = F.coalesce("text", F.lit("")).cast("binary")
+    digest = {"size": (F.length(text) + 1).cast("long"), "text_crc32": F.crc32(text)}
     part = F.regexp_extract(F.element_at(F.split("_metadata.file_path", "/"), -1), r"^part-(\d+)", 1)
     rows = read_table(spark, folder, "documents").select(
-        "doc_id", (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.coalesce(part.try_cast("long") % 16, F.lit(0)).cast("int").alias("old_shard"))
-    placed = resharding.reshard(rows, "doc_id", "size", "old_shard", 16)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+        "doc_id", "text", F.coalesce(part.try_cast("long") % 16, F.lit(0)).cast("int").alias("old_shard")).withColumns(digest)
+    placed = resharding.reshard(rows.drop("text"), "doc_id", "size", "old_shard", 16)
+    files = f"{stage.folder}/shards"
+    affected = resharding.rewrite_affected(rows, placed, "doc_id", "size", "old_shard", 16, files)
+    now = rows.filter(~F.col("old_shard").isin(affected)).withColumn("shard", F.col("old_shard"))
+    if affected:
+        now = now.unionByName(spark.read.schema(now.schema).parquet(files).withColumns(digest))
+    now = result.write(resharding.in_blocks(now.drop("text"), rows.drop("text").columns, "doc_id"), "digest")
+    stage.clear()
+    return resharding.with_slots(now, "shard").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
 BLOCK_BYTES = 32 << 20

@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +33,12 @@ CLOSES |= dict.fromkeys(("tbody", "thead", "tfoot"), ((*_ROWS, "tbody", "thead",
 _SCOPE = ("td", "th", "table", "button")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_SPAN = re.compile(r"\s*([0-9]{1,4})")
+_MARKUP = re.compile(r"<[a-zA-Z/!?]")
+#: A start tag up to its end, which no quoted value hides.
+_WHOLE_TAG = re.compile(r"""<[a-zA-Z](?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["']))|[^=>])*+>""")
+_COMMENT_END = re.compile("--!?>")
+#: Longer lines of a cell push the cells beside them and do not widen their column.
 WIDEST_COLUMN = 60
 
 
@@ -45,6 +53,11 @@ class Element:
         a = self.attributes
         return self.tag in HIDDEN or "hidden" in a or bool(_UNSEEN.search(a.get("style") or ""))
 
+    def columns(self) -> int:
+        """How many columns a table cell covers."""
+        span = _SPAN.match(self.attributes.get("colspan") or "")
+        return max(1, min(1000, int(span[1]))) if span else 1
+
 
 class TreeBuilder(HTMLParser):
     """Builds :attr:`root`; end tags without a start are ignored."""
@@ -109,6 +122,21 @@ class TreeBuilder(HTMLParser):
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)
 
+    def parse_comment(self, i, report=1):
+        end = _COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else -1
+
+    def read(self, html: str) -> None:
+        """Build the tree of a whole page.  As in browsers, a tag or comment that never ends hides what follows."""
+        while html:
+            self.rawdata = ""
+            self.feed(html)
+            if self.cdata_elem or not _MARKUP.match(self.rawdata):
+                self.handle_data(unescape(self.rawdata))
+                return
+            tag = _WHOLE_TAG.match(self.rawdata)  # one that the parser cannot read is left out
+            html = self.rawdata[tag.end():] if tag else ""
+
 
 class Lines:
     """Text under layout: white space collapses, blocks start lines, and blank
@@ -159,19 +187,31 @@ class Lines:
         return self.lines
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Table rows of cells of lines, with columns lined up, two blanks apart.
-    Columns wider than ``WIDEST_COLUMN`` are not padded."""
-    widths: list[int] = []
+def aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
+    """Lines of a table from its rows of cells, each the cell's lines and the columns it covers.
+
+    All cells of a column begin at one place, or two blanks after longer text before them."""
+    widths: dict[int, int] = {}
     for row in rows:
-        widths.extend([0] * (len(row) - len(widths)))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *map(len, cell), 0)
-    pads = [w if w <= WIDEST_COLUMN else 0 for w in widths]
+        column = 0
+        for lines, span in row:
+            own = max((len(x) for x in lines if len(x) <= WIDEST_COLUMN), default=0) if span == 1 else 0
+            widths[column] = max(widths.get(column, 0), own)
+            column += span
+    columns = sorted(widths)
+    begins = dict(zip(columns, accumulate((widths[c] + 2 for c in columns), initial=0)))
     out = []
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            out.append("  ".join((cell[k] if k < len(cell) else "").ljust(pad) for cell, pad in zip(row, pads)).rstrip())
+        parts: list[list[str]] = [[] for _ in range(max((len(lines) for lines, _ in row), default=0))]
+        ends, column = [-2] * len(parts), 0
+        for lines, span in row:
+            for k, text in enumerate(lines):
+                if text:
+                    gap = max(begins[column], ends[k] + 2) - max(ends[k], 0)
+                    parts[k].append(" " * gap + text)
+                    ends[k] = max(ends[k], 0) + gap + len(text)
+            column += span
+        out += ["".join(x) for x in parts]
     return out
 
 
@@ -228,20 +268,19 @@ def render(root: Element) -> str:
                 out, lists = outer.pop()
                 if not tables[-1]:
                     tables[-1].append([])
-                tables[-1][-1].append(cell)
+                tables[-1][-1].append((cell, node.columns()))
     return "\n".join(out.finish())
 
 
 def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
+    builder.read(html or "")
     return render(builder.root)
 
 
 def page_texts(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
     """``pages`` with the column ``html_column`` replaced by the page's visible
-    text, empty for null and empty pages."""
+    text, empty for null and empty pages.  Pages of any length are read whole."""
     names = [text_column if c == html_column else c for c in pages.columns]
     if len(set(names)) < len(names):
         raise ValueError(f"column {text_column!r} is already there")

@@ -246,6 +246,34 @@ def test_shards_are_even_gapless_and_move_little(spark):
     assert sum(r.size for r in placed if r.shard != r.old) <= least + flows * 4000
 
 
+def test_rewritten_shards_give_back_every_row(spark, tmp_path):
+    """Invented rows, some without a size, a shard or a text, some twice."""
+    rng = random.Random(4)
+    rows = [(i // 2 if i < 40 else i, f"text {i // 2 if i < 40 else i}" * rng.choice([1, 5, 200]) if i % 11 else None, None if i % 50 == 7 else 9 * i % 301, None if i % 60 == 1 else i % 3 * 2)
+            for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, size long, old int")
+    placed = resharding.reshard(table.drop("text"), "doc_id", "size", "old", 6)
+    assert placed.count() == 2000
+    files = f"{tmp_path}/shards"
+    affected = resharding.rewrite_affected(table, placed, "doc_id", "size", "old", 6, files)
+    assert affected == list(range(6))
+    found = spark.read.parquet(files)
+    assert Counter((r.doc_id, r.text, r.size, r.old) for r in found.collect()) == Counter((i, t, size or 0, old or 0) for i, t, size, old in rows)
+    want = Counter((r.doc_id, r.shard) for r in placed.collect())
+    assert sum((want - Counter((r.doc_id, r.shard) for r in found.collect())).values()) <= 2
+
+
+def test_shard_job_reads_its_files_back(spark, tmp_path):
+    import zlib
+
+    texts = [None, "", "é" * 50, *(f"made up {i} " * (i % 40) for i in range(500))]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.shard_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r["size"], r.text_crc32) for r in found} == {i: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
+    for shard in range(16):
+        assert sorted(r.slot for r in found if r.shard == shard) == list(range(sum(r.shard == shard for r in found)))
+
+
 def test_flow_has_the_least_cost():
     import numpy as np
 

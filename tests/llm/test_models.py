@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -82,6 +83,20 @@ def test_page_layout():
                                   "Name       Qty\nApple pie  3\nFig        12\n\na  b\n  c\n\n& é")
 
 
-@pytest.mark.parametrize("page, text", [(None, ""), ("", ""), ("</p></td>x", "x"), ("<![if x]>a", "a"), ("<div>" * 20000 + "deep", "deep"), ("<td>cell", ""), ("<script>open", "")])
+@pytest.mark.parametrize("page, text", [(None, ""), ("", ""), ("</p></td>x", "x"), ("<![if x]>a", "a"), ("<div>" * 20000 + "deep", "deep"), ("<td>cell", "cell"), ("<script>open", ""),
+                                        ("a<b", "a"), ("a < b & c", "a < b & c"), ("a<!-->b<!-- c", "ab"), ("x<p title='>'>y<p title='z>", "x\n\ny"), ("AT&amp", "AT&"), ("<", "<")])
 def test_broken_pages(page, text):
-    assert visible_text(page) in (text, "cell")
+    assert visible_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!--", "</a", "<a b='x>"])
+def test_tags_without_end_take_linear_time(piece):
+    begin = time.process_time()
+    assert visible_text("first " + piece * 100_000) == "first"
+    assert time.process_time() - begin < 5
+
+
+def test_cells_line_up_beside_long_and_wide_ones():
+    long = "word " * 20
+    page = f"<table><tr><th colspan=2>both<th>third<tr><td>a<td>bbbb<td>c<tr><td>{long}<td>d<td>e<tr><td>aaa<td>b<td>f</table>"
+    assert visible_text(page).split("\n") == ["both       third", "a    bbbb  c", long.strip() + "  d  e", "aaa  b     f"]
