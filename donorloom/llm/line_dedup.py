@@ -15,6 +15,7 @@ all earlier lines that do.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,53 +24,99 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .counters import hashed_counts
-from .marks import Marks
+from .marks import Marks, rows_of
 from .near_duplicates import _signed
 from .staging import Stage
-from .words import SHINGLE_WORDS, Words, chunks, mix, shingles, split_words
+from .words import SHINGLE_WORDS, Texts, Words, chunks, mix, shingles, split_words
 
-COUNTERS = 1 << 20
+COUNTERS = 1 << 20  # a power of two
 _NEWLINE = 0x0A
 #: Parts the marks of a document's lines.
 LINE_STEP = 1_000_003
-_UNORDERED = np.zeros(COUNTERS, np.uint64)
 
 
-def line_sets(texts: pa.Array, width: int, rarity: np.ndarray):
+@dataclass
+class Lines:
+    """The lines with words of some texts: line i is line ``number[i]`` of text ``text[i]``,
+    has the words from ``words.first[i]`` and the shingles ``found`` from ``at[i]``."""
+
+    text: np.ndarray
+    number: np.ndarray
+    words: Words
+    found: np.ndarray
+    at: np.ndarray
+
+
+def split_lines(part: Texts, width: int) -> Lines:
+    words = split_words(part, fold_case=True)
+    breaks = np.cumsum(part.data == _NEWLINE, dtype=np.int64)
+    text = np.repeat(np.arange(len(part.at) - 1), np.diff(words.first))
+    line = breaks[words.starts] + text
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    words = Words(words.hashes, words.starts, words.ends, np.append(first, len(line)))
+    row = text[first]
+    before = breaks[np.maximum(part.at[row] - 1, 0)] * (row > 0) if len(row) else row
+    return Lines(row, breaks[words.starts[first]] - before, words, *shingles(words, width))
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+@dataclass
+class Rarity:
+    """How often shingles and words occur in the lines of a corpus, as quarters of a power
+    of two, in ``COUNTERS`` hashed counters each: tables of fixed size for any corpus.
+
+    A shingle is no more frequent than its counter says, nor than its rarest word.  In a
+    large corpus all counters of shingles fill up, while words still tell rare from common.
+    This only orders shingles: that some share a counter costs time and never a match.
+    """
+
+    shingles: np.ndarray
+    words: np.ndarray
+
+    @staticmethod
+    def of_corpus(documents: DataFrame, width: int = SHINGLE_WORDS) -> Rarity:
+        def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for part in chunks(batch.column(0)):
+                lines = split_lines(part, width)
+                yield np.concatenate([_counter(lines.found), COUNTERS + _counter(lines.words.hashes)])
+
+        counts = hashed_counts(documents.select("text"), count, 2 * COUNTERS)
+        return Rarity(*np.minimum(4 * np.log2(1 + counts), 255).astype(np.uint8).reshape(2, COUNTERS))
+
+    def of(self, lines: Lines, width: int) -> np.ndarray:
+        """The rarity of each shingle of ``lines``: the same wherever it stands."""
+        first, sizes = lines.words.first, np.diff(lines.at)
+        each = self.words[_counter(lines.words.hashes)]
+        least, left = each.copy(), np.repeat(first[1:], np.diff(first)) - np.arange(len(each))
+        for j in range(1, width):
+            inside = np.flatnonzero(left > j)
+            least[inside] = np.minimum(least[inside], each[inside + j])
+        start = np.arange(len(lines.found)) + np.repeat(first[:-1] - lines.at[:-1], sizes)
+        return np.minimum(self.shingles[_counter(lines.found)], least[start])
+
+
+def line_sets(texts: pa.Array, width: int, rarity: Rarity | None = None):
     """Runs of texts: the text and number of each line with a word, its distinct
     shingles in a row, rarest first, and where each line's begin."""
     for part in chunks(texts):
-        words = split_words(part, fold_case=True)
-        breaks = np.cumsum(part.data == _NEWLINE, dtype=np.int64)
-        text = np.repeat(np.arange(len(part.at) - 1), np.diff(words.first))
-        line = breaks[words.starts] + text
-        first = np.flatnonzero(np.diff(line, prepend=-1))
-        found, at = shingles(Words(words.hashes, words.starts, words.ends, np.append(first, len(line))), width)
-        group = np.repeat(np.arange(len(first)), np.diff(at))
-        rank = np.uint64(56 - len(first).bit_length())
-        key = (group.astype(np.uint64) << np.uint64(8) | rarity[found % np.uint64(COUNTERS)]) << rank | found >> (np.uint64(64) - rank)
-        order = np.argsort(key)
+        lines = split_lines(part, width)
+        found, n = lines.found, len(lines.text)
+        group = np.repeat(np.arange(n), np.diff(lines.at))
+        rank = np.uint64(56 - n.bit_length())
+        key = group.astype(np.uint64) << np.uint64(8)
+        if rarity:
+            key |= rarity.of(lines, width)
+        order = np.argsort(key << rank | found >> (np.uint64(64) - rank))
         found, group = found[order], group[order]
         new = np.ones(len(found), bool)
         new[1:] = (found[1:] != found[:-1]) | (group[1:] != group[:-1])
-        row = text[first]
-        before = breaks[np.maximum(part.at[row] - 1, 0)] * (row > 0) if len(row) else row
-        yield part.rows.start + row, breaks[words.starts[first]] - before, found[new], np.searchsorted(group[new], np.arange(len(first) + 1))
+        yield part.rows.start + lines.text, lines.number, found[new], np.searchsorted(group[new], np.arange(n + 1))
 
 
-def shingle_rarity(documents: DataFrame, width: int = SHINGLE_WORDS) -> np.ndarray:
-    """How often shingles occur, as quarters of a power of two, in ``COUNTERS``
-    hashed counters: a table of fixed size for any corpus.  It only orders
-    shingles, so that some share a counter costs time and never a match."""
-
-    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in chunks(batch.column(0)):
-            yield shingles(split_words(part, fold_case=True), width)[0] % np.uint64(COUNTERS)
-
-    return np.minimum(4 * np.log2(1 + hashed_counts(documents.select("text"), count, COUNTERS)), 255).astype(np.uint64)
-
-
-def line_prefixes(documents: DataFrame, rarity: np.ndarray, percent: int, width: int) -> DataFrame:
+def line_prefixes(documents: DataFrame, rarity: Rarity, percent: int, width: int) -> DataFrame:
     """Per line with a word: its place, two hashes of its set, the set's size, and
     its rarest shingles: all but the number that a match must share, plus one."""
     kind = documents.schema["id"].dataType.simpleString()
@@ -106,9 +153,10 @@ def _line_base() -> Column:
 
 def shared_prefixes(lines: DataFrame, stage: Stage) -> DataFrame:
     """``lines`` with only those prefix shingles, as ``pos`` and ``shingle``, that another
-    line may have in its prefix too.  All others can match nothing and are not shuffled on."""
+    line may have in its prefix too.  All others, and lines left with none, can match nothing
+    and are not shuffled on."""
     repeated = lines.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().filter("count > 1").select("shingle")
-    marks = Marks(stage.write(repeated, "repeated-shingles"))
+    marks = Marks(stage.write(repeated, "repeated-shingles"), probes=3)
     kept = [f.name for f in lines.schema if f.name != "prefix"]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,18 +170,18 @@ def shared_prefixes(lines: DataFrame, stage: Stage) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pairs)], [*kept, "prefix"])
 
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema if f.name != "prefix")
-    return lines.select(*kept, "prefix").mapInArrow(choose, f"{columns}, prefix array<struct<pos int, shingle long>>")
+    return lines.select(*kept, "prefix").mapInArrow(choose, f"{columns}, prefix array<struct<pos int, shingle long>>").filter("size(prefix) > 0")
 
 
 def full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``place`` and ``shingles`` of the ``wanted`` lines (``id``, ``line``), and of a few others.  Texts are not shuffled."""
+    """The place, as ``id``, and ``shingles`` of the ``wanted`` lines (``id``, ``line``), and of a few others.  Texts are not shuffled."""
     kind = documents.schema["id"].dataType.simpleString()
     marks = Marks(wanted.select((_line_base() + F.col("line") * F.lit(LINE_STEP)).alias("hash")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = batch.column(2).to_numpy()
-            for row, number, found, at in line_sets(batch.column(1), width, _UNORDERED):
+            for row, number, found, at in line_sets(batch.column(1), width):
                 chosen = marks.of(hashes[row] + number * LINE_STEP)
                 sizes = np.diff(at)
                 ends = np.concatenate([[0], np.cumsum(sizes[chosen])])
@@ -142,14 +190,15 @@ def full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(found[np.repeat(chosen, sizes)]))], ["id", "line", "shingles"])
 
     found = documents.select("id", "text", _line_base()).mapInArrow(sets, f"id {kind}, line int, shingles array<long>")
-    return found.select(F.struct("id", "line").alias("place"), "shingles")
+    return found.select(F.struct("id", "line").alias("id"), "shingles")
 
 
-def matched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def matched(pairs: DataFrame, sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     """The places ``x`` of those ``pairs`` (``x``, ``y``: structs with ``id`` and
     ``line``) whose full sets are similar enough."""
-    pairs = pairs.select(*(F.struct(f"{c}.id", f"{c}.line").alias(c) for c in "xy")).distinct()
-    sides = [sets.select(F.col("place").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "xy"]
+    pairs = stage.write(pairs.select(*(F.struct(f"{c}.id", f"{c}.line").alias(c) for c in "xy")).distinct(), "pairs")
+    sets = rows_of(sets, pairs.select(F.explode(F.array("x", "y")).alias("id")))
+    sides = [sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "xy"]
     common = F.size(F.array_intersect("x_set", "y_set"))
     return (pairs.join(sides[0], "x").join(sides[1], "y")
             .filter(100 * common >= percent * (F.size("x_set") + F.size("y_set") - common)).select("x.*").distinct())
@@ -168,11 +217,14 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     stage = Stage(documents.sparkSession)
     documents = (documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
                  .filter("id is not null and text is not null"))
-    lines = stage.write(line_prefixes(documents, shingle_rarity(documents, width), percent, width), "lines")
-    classes = stage.write(shared_prefixes(lines, stage).groupBy("set1", "set2").agg(
-        F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix")), "classes")
-
-    keys = classes.select("place.*", "n", F.explode("prefix").alias("_key")).select("id", "line", "n", "_key.*")
+    lines = stage.write(line_prefixes(documents, Rarity.of_corpus(documents, width), percent, width), "lines")
+    place = F.struct("id", "line")
+    classes = stage.write(lines.groupBy("set1", "set2").agg(F.min(place).alias("place"), F.count("*").alias("copies")), "classes")
+    firsts = rows_of(lines.select(place.alias("id"), "set1", "set2", "n", "prefix"), classes.select(F.col("place").alias("id")))
+    compared = shared_prefixes(firsts, stage).groupBy("set1", "set2").agg(
+        F.min("id").alias("place"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+
+    keys = compared.select("place.*", "n", F.explode("prefix").alias("_key")).select("id", "line", "n", "_key.*")
     line = F.struct("id", "line", "n", "pos")
     group = Window.partitionBy("shingle")
     shared = keys.select("shingle", line.alias("x"), F.min(line).over(group).alias("y"), F.count("*").over(group).alias("size"))
@@ -180,11 +232,11 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     place = [F.col("x.id").alias("id"), F.col("x.line").alias("line")]
     later = shared.filter("x.id != y.id or x.line != y.line")
     sets = stage.write(full_sets(documents, shared.select(*place).distinct(), width), "sets")
-    near = stage.write(matched(later.filter(may_match("x", "y", percent)), sets, percent), "near")
+    near = stage.write(matched(later.filter(may_match("x", "y", percent)), sets, percent, stage), "near")
     open_lines = later.select("shingle", "x", *place).join(near, ["id", "line"], "left_anti").select("shingle", "x")
     earlier = shared.select("shingle", F.col("x").alias("y"))
     rest = open_lines.join(earlier, "shingle").filter("y.id < x.id or y.id = x.id and y.line < x.line").filter(may_match("x", "y", percent))
-    near = near.unionAll(matched(rest, sets, percent))
+    near = near.unionAll(matched(rest, sets, percent, stage))
 
     copies = (lines.select("id", "line", "set1", "set2")
               .join(classes.filter("copies > 1").select("set1", "set2", "place"), ["set1", "set2"])

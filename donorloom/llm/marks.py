@@ -18,14 +18,17 @@ class Marks:
 
     No wanted hash is missed.  Of others one in eight or fewer is taken for a wanted one while
     the table can grow with their number, up to about 130 million; a later join
-    on the few rows found removes these.
+    on the few rows found removes these.  With more ``probes``, each hash has as many
+    bits, and far fewer others have all of theirs set.
     """
 
-    def __init__(self, hashes: DataFrame):
-        """``hashes``: one column of hashes, cheap to read twice."""
+    def __init__(self, hashes: DataFrame, probes: int = 1):
+        """``hashes``: one column of hashes, cheap to read twice; ``probes``: 1 to 3."""
         wanted = 8 * hashes.count()
         self.size = min(MOST_BITS, max(LEAST_BITS, 1 << wanted.bit_length()))
-        place = hashes.select((F.pmod(hashes[0], F.lit(self.size)) + 1).alias("at"))
+        self.shifts = range(0, 17 * probes, 17)
+        bits = [F.pmod(F.shiftrightunsigned(hashes[0], k), F.lit(self.size)) + 1 for k in self.shifts]
+        place = hashes.select(F.explode(F.array(*bits)).alias("at"))
         rows = place.groupBy(F.bitmap_bucket_number("at").alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
         self.bits = np.zeros(self.size // 8, np.uint8)
         for r in rows.collect():
@@ -37,8 +40,11 @@ class Marks:
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may be wanted."""
-        at = hashes.view(np.uint64) % np.uint64(self.size)
-        return (self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        found = np.ones(len(hashes), bool)
+        for k in self.shifts:
+            at = (hashes.view(np.uint64) >> np.uint64(k)) % np.uint64(self.size)
+            found &= (self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        return found
 
 
 def rows_of(documents: DataFrame, ids: DataFrame) -> DataFrame:

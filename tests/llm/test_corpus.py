@@ -5,11 +5,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from donorloom.llm import contamination, jobs, line_dedup, near_duplicates, ngram_ratio, packing, resharding, token_counts, word_ids
+from donorloom.llm.words import chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id long, n int"
@@ -104,6 +106,18 @@ def test_repeated_lines_equal_all_pairs(documents, texts):
         assert cut[i] == kept
 
 
+def test_rarity_of_a_shingle_is_the_same_in_every_line(spark):
+    """Invented lines that share runs of words, next to short lines, in two different texts."""
+    texts = ["a b c d e f\nq\nz z", "x\ny a b c d e f g\n\na b c d e"]
+    rarity = line_dedup.Rarity.of_corpus(spark.createDataFrame([(t,) for t in texts * 3 + [None, ""]], "text string"))
+    seen = {}
+    for part in chunks(pa.array(texts), 1):
+        lines = line_dedup.split_lines(part, 5)
+        for shingle, rank in zip(lines.found.tolist(), rarity.of(lines, 5).tolist()):
+            assert seen.setdefault(shingle, rank) == rank
+    assert len(seen) == 7 and min(seen.values()) == 8 and max(seen.values()) > 8
+
+
 def test_lines_three_quarters_alike_are_repeated(spark):
     words = [f"word{i}" for i in range(19)]
     texts = [" ".join(words[:16]), " ".join(words[1:17] + ["more"]), " ".join(words[:12] + words[16:])]
