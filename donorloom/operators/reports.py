@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..config import RunSettings
 from ..functions import MONEY, money_sum
 from ..functions.dates import parse_mail_date, wall_clock_seconds
+from ..functions.text import nullify, strip_float_zeros
 from .gifts import file_health_attributes
 
 
@@ -153,6 +154,30 @@ def campaign_cost_per_dollar(gifts: DataFrame, raw_codes: DataFrame) -> DataFram
                     F.when(revenue > 0, F.col("cost") / revenue).alias("cost_per_dollar"))
 
 
+def acquisition_list_results(gifts: DataFrame, raw_codes: DataFrame) -> DataFrame:
+    """Per (client, rented list): pieces mailed and their cost, the gifts that came
+    through the list, the donors whose first gift did, all that those donors have given
+    since, whatever the list, and the cost of each new donor.
+
+    Gifts are reduced to one row per donor, with the list of the first gift, before they
+    are counted by list, so no join carries gifts."""
+    code = nullify(strip_float_zeros(F.col("list_code")))
+    plan = raw_codes.select("client", nullify(strip_float_zeros(F.col("ListCode"))).alias("list_code"), "Quantity", (
+        F.col("Quantity") * (F.coalesce("PackageCPP", F.lit(0.0)) + F.coalesce("ListCPP", F.lit(0.0)))).alias("_cost"))
+    mailed = plan.groupBy("client", "list_code").agg(F.sum("Quantity").cast("bigint").alias("mailed"), money_sum("_cost").alias("cost"))
+    listed = gifts.select("client", "donor_id", "gift_date", "gift_amount", "gift_id", code.alias("list_code"))
+    through = listed.groupBy("client", "list_code").agg(F.count(F.lit(1)).alias("gifts"), money_sum("gift_amount").alias("revenue"))
+    donors = listed.filter("donor_id is not null").groupBy("client", "donor_id").agg(
+        F.min_by("list_code", F.struct("gift_date", -F.col("gift_amount"), "gift_id")).alias("list_code"),
+        F.sum(F.col("gift_amount").cast(MONEY)).alias("_given"))
+    joined = donors.groupBy("client", "list_code").agg(F.count(F.lit(1)).alias("new_donors"), F.sum("_given").cast("double").alias("donor_revenue"))
+    keys = ["client", "list_code"]
+    found = (mailed.filter("list_code is not null").join(through.filter("list_code is not null"), keys, "full").join(joined, keys, "left")
+             .fillna(0, ["gifts", "revenue", "new_donors", "donor_revenue"]))
+    return found.select(*keys, "mailed", "cost", "gifts", "revenue", "new_donors", "donor_revenue",
+                        F.when(F.col("new_donors") > 0, F.col("cost") / F.col("new_donors")).alias("cost_per_new_donor"))
+
+
 def _donor_years(gifts: DataFrame) -> DataFrame:
     """Giving per (client, donor, fiscal year), summed exactly."""
     return (gifts.filter(F.col("gift_fy").isNotNull()).groupBy("client", "donor_id", "gift_fy")

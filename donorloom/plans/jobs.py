@@ -731,6 +731,11 @@ def source_code_results(spark: SparkSession, root: str) -> DataFrame:
     return reports.source_code_results(_clean(spark, root), _codes(spark, root), RUN)
 
 
+def acquisition_list_results(spark: SparkSession, root: str) -> DataFrame:
+    """Cost, new donors and their giving since per rented list."""
+    return reports.acquisition_list_results(_clean(spark, root), _codes(spark, root))
+
+
 # ---- what became of records over time ---------------------------------------------------
 
 def gift_record_outcomes(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:

@@ -634,6 +634,23 @@ SELECT c.client, c.campaign_code, c.cost, coalesce(r.revenue, 0.0) AS revenue,
 FROM c LEFT JOIN r ON r.client = c.client AND r.campaign_code = c.campaign_code
 """.replace("\n, c AS", ", c AS", 1))
 
+_LIST = "CASE WHEN regexp_replace({0}, '\\.0+$', '') NOT IN ('nan', 'None', '') THEN regexp_replace({0}, '\\.0+$', '') END AS list_code"
+ACQUISITION_LIST_RESULTS = with_clean(f""", g AS (
+SELECT client, donor_id, gift_amount::DECIMAL(38, 10) AS amount, {_LIST.format('list_code')},
+       row_number() OVER (PARTITION BY client, donor_id ORDER BY gift_date, gift_amount DESC, gift_id) AS nth FROM clean_gifts),
+p AS (SELECT client, {_LIST.format('ListCode')}, Quantity AS n,
+             (Quantity * (coalesce(PackageCPP, 0) + coalesce(ListCPP, 0)))::DECIMAL(38, 10) AS cost FROM source_code_raw),
+lists AS (SELECT client, list_code FROM p WHERE list_code IS NOT NULL UNION SELECT client, list_code FROM g WHERE list_code IS NOT NULL),
+m AS (SELECT client, list_code, sum(n)::BIGINT AS mailed, sum(cost)::DOUBLE AS cost FROM p GROUP BY ALL),
+t AS (SELECT client, list_code, count(*) AS gifts, sum(amount)::DOUBLE AS revenue FROM g GROUP BY ALL),
+d AS (SELECT f.client, f.list_code, count(DISTINCT f.donor_id) AS new_donors, sum(g.amount)::DOUBLE AS donor_revenue
+      FROM g f JOIN g USING (client, donor_id) WHERE f.nth = 1 GROUP BY ALL)
+SELECT client, list_code, mailed, cost, coalesce(gifts, 0) AS gifts, coalesce(revenue, 0.0) AS revenue,
+       coalesce(new_donors, 0) AS new_donors, coalesce(donor_revenue, 0.0) AS donor_revenue,
+       CASE WHEN new_donors > 0 THEN cost / new_donors END AS cost_per_new_donor
+FROM lists LEFT JOIN m USING (client, list_code) LEFT JOIN t USING (client, list_code) LEFT JOIN d USING (client, list_code)
+""")
+
 _YEARS = """, y AS (SELECT client, donor_id, gift_fy, sum(CAST(gift_amount AS DECIMAL(38, 10))) AS total
          FROM clean_gifts WHERE gift_fy IS NOT NULL GROUP BY ALL)"""
 

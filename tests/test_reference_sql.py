@@ -26,7 +26,7 @@ ODD = ["clean_gifts", "dedupe_gifts", "build_donor_table", "build_gift_table", "
        "source_code_key", "match_curated_key", "join_gifts_to_codes", "upsert_gifts", "campaign_results",
        "donor_gift_profile", "estimate_mail_date", "qa_reconcile_amounts", "build_budget_table", "donor_address_history",
        "monthly_revenue_restated", "merge_gift_batch", "donor_rfm_scores", "campaign_forecast", "fiscal_year_to_date",
-       "clean_gift_codes", "parse_date_columns"]
+       "clean_gift_codes", "parse_date_columns", "acquisition_list_results"]
 
 
 @pytest.mark.parametrize("name", ODD)
