@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .counters import hashed_counts
-from .marks import Marks, rows_of
+from .marks import Marks, marks_of, rows_of
 from .near_duplicates import _signed
 from .staging import Stage
 from .words import SHINGLE_WORDS, Texts, Words, chunks, mix, shingles, split_words
@@ -151,11 +151,12 @@ def _line_base() -> Column:
     return F.shiftright(F.xxhash64("id"), 1)
 
 
-def shared_prefixes(lines: DataFrame, stage: Stage) -> DataFrame:
-    """``lines`` with only those prefix shingles, as ``pos`` and ``shingle``, that another
-    line may have in its prefix too.  All others, and lines left with none, can match nothing
-    and are not shuffled on."""
-    repeated = lines.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().filter("count > 1").select("shingle")
+def shared_prefixes(lines: DataFrame, places: DataFrame, stage: Stage) -> DataFrame:
+    """Those ``lines`` whose ``id`` is in ``places``, and a few others, with only those prefix
+    shingles, as ``pos`` and ``shingle``, that another of them may have in its prefix too.  All
+    others, and lines left with none, can match nothing and are not shuffled on."""
+    wanted = marks_of(places)
+    repeated = rows_of(lines, wanted).select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().filter("count > 1").select("shingle")
     marks = Marks(stage.write(repeated, "repeated-shingles"), probes=3)
     kept = [f.name for f in lines.schema if f.name != "prefix"]
 
@@ -170,7 +171,7 @@ def shared_prefixes(lines: DataFrame, stage: Stage) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pairs)], [*kept, "prefix"])
 
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema if f.name != "prefix")
-    return lines.select(*kept, "prefix").mapInArrow(choose, f"{columns}, prefix array<struct<pos int, shingle long>>").filter("size(prefix) > 0")
+    return rows_of(lines.select(*kept, "prefix"), wanted, choose, f"{columns}, prefix array<struct<pos int, shingle long>>").filter("size(prefix) > 0")
 
 
 def full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -220,8 +221,8 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     lines = stage.write(line_prefixes(documents, Rarity.of_corpus(documents, width), percent, width), "lines")
     place = F.struct("id", "line")
     classes = stage.write(lines.groupBy("set1", "set2").agg(F.min(place).alias("place"), F.count("*").alias("copies")), "classes")
-    firsts = rows_of(lines.select(place.alias("id"), "set1", "set2", "n", "prefix"), classes.select(F.col("place").alias("id")))
-    compared = shared_prefixes(firsts, stage).groupBy("set1", "set2").agg(
+    placed = lines.select(place.alias("id"), "set1", "set2", "n", "prefix")
+    compared = shared_prefixes(placed, classes.select(F.col("place").alias("id")), stage).groupBy("set1", "set2").agg(
         F.min("id").alias("place"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
 
     keys = compared.select("place.*", "n", F.explode("prefix").alias("_key")).select("id", "line", "n", "_key.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +47,24 @@ class Marks:
         return found
 
 
-def rows_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+def marks_of(ids: DataFrame) -> Marks:
+    """Marks of the column ``id``, for :func:`rows_of`."""
+    return Marks(ids.select(F.xxhash64("id")))
+
+
+def rows_of(documents: DataFrame, ids: DataFrame | Marks, then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None,
+            schema: str | None = None) -> DataFrame:
     """The rows of ``documents`` (``id`` and other columns) whose id is in the column
-    ``id`` of ``ids``, and a few others.  Texts stay where they are."""
-    marks = Marks(ids.select(F.xxhash64("id")))
+    ``id`` of ``ids``, and a few others.  Texts stay where they are.
+
+    ``then``: what to make of these rows, with its ``schema``.  It runs in the same
+    Python worker, where a second ``mapInArrow`` would take another one for each task."""
+    marks = ids if isinstance(ids, Marks) else marks_of(ids)
     names = documents.columns
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.select(names).filter(pa.array(marks.of(batch["_hash"].to_numpy())))
 
-    return documents.withColumn("_hash", F.xxhash64("id")).mapInArrow(choose, documents.schema)
+    hashed = documents.withColumn("_hash", F.xxhash64("id"))
+    return hashed.mapInArrow(lambda batches: then(choose(batches)), schema) if then else hashed.mapInArrow(choose, documents.schema)

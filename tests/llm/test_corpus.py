@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from donorloom.llm import contamination, jobs, line_dedup, near_duplicates, ngram_ratio, packing, resharding, token_counts, word_ids
+from donorloom.llm.counters import hashed_counts
+from donorloom.llm.staging import Stage
 from donorloom.llm.words import chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -326,3 +328,16 @@ def test_piece_counts_equal_all_cuts():
 ])
 def test_empty_tables_give_no_rows(documents, operator):
     assert operator(documents.limit(0)).count() == 0
+
+
+def test_wanted_lines_take_one_python_worker_per_task(spark):
+    lines = spark.createDataFrame([(i, i, i, 2, [7, 100 + i]) for i in range(40)], "id long, set1 long, set2 long, n int, prefix array<long>")
+    shared = line_dedup.shared_prefixes(lines, lines.filter("id < 3").select("id"), Stage(spark))
+    assert shared._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {(r["id"], *r["prefix"][0]) for r in shared.filter("id < 3").collect()} == {(i, 0, 7) for i in range(3)}
+
+
+def test_counts_of_many_tasks_and_slices_add_up(spark):
+    numbers = spark.range(0, 3000, numPartitions=7)
+    counts = hashed_counts(numbers.selectExpr("id % 1500 n"), lambda batch: iter([batch["n"].to_numpy()]), 2000)
+    assert counts.tolist() == [2.0] * 1500 + [0.0] * 500
