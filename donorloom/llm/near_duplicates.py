@@ -106,8 +106,9 @@ def signatures(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     return documents.mapInArrow(sign, f"id {kind.simpleString()}, {columns}, bands array<long>")
 
 
-def shingle_sets(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``id`` and ``shingles``, the hashes of the full set."""
+def shingle_sets(documents: DataFrame, width: int = SHINGLE_WORDS, among: DataFrame | None = None) -> DataFrame:
+    """``id`` and ``shingles``, the hashes of the full set.  ``among``: only for ids in its
+    column ``id``, and a few others."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +117,8 @@ def shingle_sets(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(at) - 1), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), _signed(found))], ["id", "shingles"])
                 row += len(at) - 1
 
-    return documents.mapInArrow(sets, f"id {documents.schema['id'].dataType.simpleString()}, shingles array<long>")
+    schema = f"id {documents.schema['id'].dataType.simpleString()}, shingles array<long>"
+    return documents.mapInArrow(sets, schema) if among is None else rows_of(documents, among, sets, schema)
 
 
 def may_match(x: str, y: str, percent: int, words: list[str] = _WORDS, sigmas: float = 5.0) -> Column:
@@ -187,7 +189,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     star = stage.write(star, "star")
     partners = stage.write(star.selectExpr("stack(2, x, y) id").distinct(), "partners")
     sets = Stage(documents.sparkSession)
-    groups = components(confirmed(star, sets.write(shingle_sets(rows_of(documents, partners), width), "sets"), percent), stage)
+    groups = components(confirmed(star, sets.write(shingle_sets(documents, width, partners), "sets"), percent), stage)
     sets.clear()
 
     placed = relabel(shared.select("band", "id", F.col("id").alias("component")), "component", groups)
@@ -196,7 +198,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
              .filter("n > 1").drop("n"))
     placed = stage.write(placed.join(mixed, "band"), "mixed")
     compared = stage.write(placed.select("id").distinct(), "compared")
-    sets = stage.write(shingle_sets(rows_of(documents, compared), width).join(compared, "id", "left_semi"), "sets")
+    sets = stage.write(shingle_sets(documents, width, compared).join(compared, "id", "left_semi"), "sets")
     common = common_shingles(sets).join(first.select("id", "n_shingles", "bands"), "id").filter(100 * F.col("n_common") >= percent * F.col("n_shingles"))
     common = stage.write(common, "common")
     fine = fine_bits(sets.join(common.select("id"), "id", "left_semi"))

@@ -341,3 +341,11 @@ def test_counts_of_many_tasks_and_slices_add_up(spark):
     numbers = spark.range(0, 3000, numPartitions=7)
     counts = hashed_counts(numbers.selectExpr("id % 1500 n"), lambda batch: iter([batch["n"].to_numpy()]), 2000)
     assert counts.tolist() == [2.0] * 1500 + [0.0] * 500
+
+
+def test_wanted_rows_and_their_sets_take_one_python_worker_per_task(spark):
+    docs = spark.createDataFrame([(i, f"{i} b c d e f") for i in range(40)], "id long, text string")
+    wanted = docs.filter("id < 3").select("id")
+    sets = near_duplicates.shingle_sets(docs, among=wanted)
+    assert sets._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r["id"]: len(r["shingles"]) for r in sets.join(wanted, "id").collect()} == {0: 2, 1: 2, 2: 2}
