@@ -273,3 +273,25 @@ def test_schema_change_forces_full_load():
     assert not incremental.reload_on_schema_change(RAW_GIFT, RAW_GIFT)
     changed = T.StructType(RAW_GIFT.fields[:-1] + [T.StructField("extra", T.StringType())])
     assert incremental.reload_on_schema_change(RAW_GIFT, changed)
+
+
+def test_lookups_are_made_once_per_combination_nulls_included(spark):
+    rows = [(1, "acme", "A"), (2, "acme", "A"), (3, "acme", None), (4, "acme", None), (5, None, "A")]
+    given = spark.createDataFrame(rows, "gift int, client string, code string")
+    asked = []
+
+    def lookups(c):
+        asked.append(c.count())
+        return c.withColumn("found", F.concat_ws("-", "client", "code")).withColumn("code", F.lower("code"))
+
+    out = attribution.once_per_combination(given, ["client", "code"], lookups)
+    assert asked == [3]
+    assert sorted(map(tuple, out.select("gift", "client", "code", "found").collect())) == [
+        (1, "acme", "a", "acme-A"), (2, "acme", "a", "acme-A"), (3, "acme", None, "acme"), (4, "acme", None, "acme"), (5, None, "a", "A")]
+
+
+def test_only_gifts_without_a_name_take_one_from_other_records(spark):
+    given = spark.createDataFrame([("acme", "1", "Own"), ("acme", "2", None), ("acme", "3", None)], "client string, gift_id string, campaign_name string")
+    names = spark.createDataFrame([("acme", "1", "Other"), ("acme", "2", "Spring"), ("acme", "2", "Autumn")], given.schema)
+    out = attribution.add_names_by_id(given, names)
+    assert {r["gift_id"]: r["name_by_id"] for r in out.collect()} == {"1": None, "2": "Autumn", "3": None}
