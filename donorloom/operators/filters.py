@@ -92,14 +92,55 @@ def latest_version_order(update_ts: str = "_update_ts", key: str = "gift_bronze_
                     F.col(key).alias("sk"))
 
 
+def split_by_keys(df: DataFrame, keys: Sequence[str], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose key may be among ``wanted``, and rows whose key is not.
+
+    ``wanted`` holds hashes of keys (:func:`key_hash`) as ``_hash``.  Each sets one of 2^27
+    bits, and all tasks read these bits (2 million numbers at most), so no row of ``df`` is
+    shuffled.  Two keys may share a bit: the first part can hold a few rows with other
+    keys, the second never holds a wanted one."""
+    place = F.col("_hash").bitwiseAND(F.lit((1 << 27) - 1))
+    words = wanted.select(F.shiftright(place, 6).alias("_word"), place.bitwiseAND(F.lit(63)).cast("int").alias("_bit")).groupBy(
+        "_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    found = df.withColumn("_hash", key_hash(keys)).withColumn("_word", F.shiftright(place, 6)).join(F.broadcast(words), "_word", "left")
+    hit = F.coalesce(F.getbit("_bits", place.bitwiseAND(F.lit(63)).cast("int")) == 1, F.lit(False))
+    return found.filter(hit).select(*df.columns), found.filter(~hit).select(*df.columns)
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """The hash of a key for :func:`split_by_keys`."""
+    return F.xxhash64(*keys)
+
+
+def keep_keys(df: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is in ``few``.  Meant for a small share of the rows: the others are not shuffled."""
+    maybe, _ = split_by_keys(df, keys, few.select(key_hash(keys).alias("_hash")))
+    return maybe.join(few.select(*keys), on=list(keys), how="left_semi").select(*df.columns)
+
+
+def drop_keys(df: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``few``; see :func:`keep_keys`."""
+    maybe, others = split_by_keys(df, keys, few.select(key_hash(keys).alias("_hash")))
+    return others.unionByName(maybe.join(few.select(*keys), on=list(keys), how="left_anti").select(*df.columns))
+
+
+def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose key may occur in several rows, and rows alone with
+    their key.  Of each row only the hash of its key is shuffled."""
+    counts = df.select(key_hash(keys).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    return split_by_keys(df, keys, counts.filter("_rows > 1").select("_hash"))
+
+
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """One row per key: the row with the greatest ``order``.
 
-    Ranked by a window, so that columns nobody asks for are never read.  Meant
-    for keys with few versions each, such as gift ids.
+    Meant for keys with few versions each, such as gift ids.  Most have one, so only rows
+    of repeated keys are shuffled and ranked; columns nobody asks for are never read.
     """
+    repeated, single = split_repeated(df, keys)
     newest = Window.partitionBy(*keys).orderBy(order.desc())
-    return df.withColumn("_version", F.row_number().over(newest)).filter("_version = 1").drop("_version")
+    latest = repeated.withColumn("_version", F.row_number().over(newest)).filter("_version = 1").drop("_version")
+    return latest.unionByName(single)
 
 
 def dedupe_gifts(df: DataFrame) -> DataFrame:
