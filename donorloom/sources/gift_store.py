@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunSettings
-from ..operators.filters import keep_latest, latest_version_order
+from ..operators.filters import keep_latest, key_hash, latest_version_order, split_by_keys
 from ..operators.gifts import clean_from_versions, keyed_records, latest_versions
 from ..operators.incremental import apply_deletes
 
@@ -44,13 +44,16 @@ def merge(spark: SparkSession, path: str, batch: DataFrame) -> list[int]:
     stored = spark.read.parquet(path)
     column = next(c for c in stored.columns if c.startswith(_PREFIX))
     records = _bucketed(keep_latest(keyed_records(batch), KEYS, latest_version_order()), column).select(*stored.columns)
-    versions = stored.select(*KEYS, column, latest_version_order().alias("_stored"))
+    hashes = records.select(key_hash(KEYS).alias("_hash"))
+    versions, _ = split_by_keys(stored.select(*KEYS, column, latest_version_order().alias("_stored")), KEYS, hashes)
     newer = records.withColumn("_own", latest_version_order()).join(versions, [*KEYS, column], "left").filter(
         F.col("_stored").isNull() | (F.col("_own") > F.col("_stored")))
     touched = sorted(r[0] for r in newer.select(column).distinct().collect())
     if touched:
-        both = stored.filter(F.col(column).isin(touched)).unionByName(records.filter(F.col(column).isin(touched)))
-        (keep_latest(both, KEYS, latest_version_order()).hint("rebalance", column)
+        # gifts that the batch does not name lie by bucket already and are copied as they lie
+        named, others = split_by_keys(stored.filter(F.col(column).isin(touched)), KEYS, hashes)
+        both = named.unionByName(records.filter(F.col(column).isin(touched)))
+        (others.unionByName(keep_latest(both, KEYS, latest_version_order()).hint("rebalance", column))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
     return touched
 
