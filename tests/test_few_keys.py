@@ -1,6 +1,15 @@
 """Rows are told apart by key without shuffling those that no other table names."""
 
+import contextlib
+import datetime as dt
+import io
+
+from donorloom.config import DEFAULT_MARK, EXAMPLE_RULES_RUN
 from donorloom.operators.filters import drop_keys, keep_keys, keep_latest, split_repeated
+from donorloom.operators.gifts import first_gift_amount, latest_versions
+from donorloom.operators.incremental import upsert_versions
+from donorloom.operators.ranking import row_number_within
+from donorloom.sources.tables import load_gifts, read_since_watermark, read_until_watermark
 from pyspark.sql import functions as F
 
 
@@ -17,3 +26,19 @@ def test_keys_are_kept_and_dropped_as_by_joins(spark):
     few = spark.createDataFrame([(3,), (3,), (399,), (5000,), (None,)], "k long")
     for mine, how in ((keep_keys, "left_semi"), (drop_keys, "left_anti")):
         assert sorted(mine(df, few, ["k"]).collect(), key=str) == sorted(df.join(few, "k", how).collect(), key=str)
+
+
+def plan_of(df) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain(True)
+    return text.getvalue().split("== Optimized Logical Plan ==")[1]
+
+
+def test_first_amounts_are_joined_only_where_they_are_read(spark):
+    day, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    given = spark.createDataFrame([("bluefen", "7", "a", later, 900.0), ("bluefen", "7", "b", day, 20.0), ("bluefen", "7", "c", day, 60.0),
+                                   ("bluefen", "8", "d", day, -5.0)], "client string, donor_id string, gift_id string, gift_date timestamp_ntz, gift_amount double")
+    out = first_gift_amount(given, EXAMPLE_RULES_RUN)
+    assert {r.gift_id: r.first_amount for r in out.collect()} == {"a": 60.0, "b": 60.0, "c": 60.0, "d": -5.0}
+    assert "Join" in plan_of(out) and "Join" not in plan_of(out.select("gift_id"))
