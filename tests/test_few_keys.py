@@ -42,3 +42,11 @@ def test_first_amounts_are_joined_only_where_they_are_read(spark):
     out = first_gift_amount(given, EXAMPLE_RULES_RUN)
     assert {r.gift_id: r.first_amount for r in out.collect()} == {"a": 60.0, "b": 60.0, "c": 60.0, "d": -5.0}
     assert "Join" in plan_of(out) and "Join" not in plan_of(out.select("gift_id"))
+
+
+
+def test_numbers_need_no_row_for_the_first_bucket_of_a_group(spark):
+    df = spark.range(60).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
+    out = row_number_within(df, ["g"], [F.col("v").asc()], "n", F.floor(F.col("v") / 10))
+    assert {(r.g, r.v, r.n) for r in out.collect()} == {(v % 7, v, v // 7 + 1) for v in range(60)}
+    assert "isnotnull(_before" in plan_of(out)
