@@ -44,6 +44,12 @@ def test_first_amounts_are_joined_only_where_they_are_read(spark):
     assert "Join" in plan_of(out) and "Join" not in plan_of(out.select("gift_id"))
 
 
+def test_a_batch_is_merged_without_joining_all_stored_versions(spark, small_dir):
+    raw = load_gifts(spark, small_dir)
+    merged = upsert_versions(latest_versions(read_until_watermark(raw, DEFAULT_MARK)), read_since_watermark(raw, DEFAULT_MARK))
+    assert "LeftAnti" not in plan_of(merged) and "LeftSemi" not in plan_of(merged)
+    assert sorted(r[0] for r in merged.select("gift_bronze_sk").collect()) == sorted(r[0] for r in latest_versions(raw).select("gift_bronze_sk").collect())
+
 
 def test_numbers_need_no_row_for_the_first_bucket_of_a_group(spark):
     df = spark.range(60).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
