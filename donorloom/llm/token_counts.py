@@ -1,9 +1,7 @@
 """Token counts of whole texts under a unigram model of word pieces.
 
-A word is cut into the pieces with the highest product of probabilities.  The
-distinct words of a run of texts, sorted, are the leaves of a trie in depth-first
-order: the best score of every prefix is worked out once and serves all words
-below it, and each word's piece count is kept for the texts to come.
+A word is cut into the pieces with the highest product of probabilities.  Each
+frequent word is cut once, and its piece count is kept for the texts to come.
 """
 
 from __future__ import annotations
@@ -11,16 +9,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import chunks, split_words
+from .words import Texts, Words, chunks, split_words
 
 REMEMBERED_WORDS = 2_000_000
+RUN_BYTES = 1 << 20
 WORD_START = "▁"
 
 
@@ -33,6 +32,18 @@ class Pieces:
     longest: int
     byte: float
 
+    @cached_property
+    def single(self) -> frozenset[str]:
+        """The characters that are pieces."""
+        return frozenset(p for p in self.scores if len(p) == 1)
+
+    @cached_property
+    def model(self):
+        """These pieces as a model of the tokenizers library, for words of ``single`` characters."""
+        from tokenizers.models import Unigram
+
+        return Unigram(list(self.scores.items()))
+
     @classmethod
     def ranked(cls, pieces: Iterable[str]) -> Pieces:
         """Pieces from most to least frequent, by Zipf's law: the n-th has a
@@ -52,8 +63,21 @@ class Pieces:
 
 
 def piece_counts(words: list[str], pieces: Pieces) -> list[int]:
-    """The number of pieces in the best cut of each of the sorted distinct
-    ``words``; the cut with fewer pieces if two are equally good."""
+    """The number of pieces in the best cut of each of the ``words``; the cut
+    with fewer pieces if two are equally good."""
+    tokenize, single = pieces.model.tokenize, pieces.single
+    counts = [len(tokenize(word)) if single.issuperset(word) else -1 for word in words]
+    others = sorted({word for word, count in zip(words, counts) if count < 0})
+    found = dict(zip(others, counts_with_bytes(others, pieces)))
+    return [found[word] if count < 0 else count for word, count in zip(words, counts)]
+
+
+def counts_with_bytes(words: list[str], pieces: Pieces) -> list[int]:
+    """:func:`piece_counts` of sorted distinct ``words`` that may hold characters
+    without a piece: these are written in bytes.
+
+    The words are the leaves of a trie in depth-first order: the best score of every
+    prefix is worked out once and serves all words below it."""
     scores, longest = pieces.scores, pieces.longest
     best: list[tuple[float, int]] = [(0.0, 0)]
     before, result = "", []
@@ -79,36 +103,53 @@ def piece_counts(words: list[str], pieces: Pieces) -> list[int]:
     return result
 
 
+class WordCounts:
+    """Piece counts of single words, each worked out once and kept for the texts to come.
+
+    Past ``most_words``, only half as many are kept: those that most runs of texts held."""
+
+    def __init__(self, pieces: Pieces, most_words: int = REMEMBERED_WORDS):
+        self.pieces, self.most_words = pieces, most_words
+        self.hashes = np.zeros(0, np.uint64)  # ascending; the next two go with it
+        self.counts, self.uses = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def of(self, part: Texts, words: Words) -> np.ndarray:
+        """The piece count of each of the ``words`` of ``part``."""
+        if len(self.hashes) > self.most_words:
+            keep = np.sort(np.argsort(-self.uses, kind="stable")[:self.most_words // 2])
+            self.hashes, self.counts, self.uses = self.hashes[keep], self.counts[keep], self.uses[keep] // 2
+        met, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, met)
+        new = (at == len(self.hashes)) | (np.append(self.hashes, np.uint64(0))[at] != met)
+        if new.any():
+            data, first = part.data.tobytes(), first[new]
+            found = piece_counts([WORD_START + data[a:b].decode() for a, b in zip(words.starts[first], words.ends[first])], self.pieces)
+            self.hashes, self.counts, self.uses = (np.insert(old, at[new], more) for old, more in (
+                (self.hashes, met[new]), (self.counts, found), (self.uses, 0)))
+            at = np.searchsorted(self.hashes, met)
+        self.uses[at] += 1
+        return self.counts[at][which]
+
+
+@lru_cache(2)
+def word_counts(model: str) -> WordCounts:
+    """The counts that a Python worker keeps for its next tasks."""
+    return WordCounts(Pieces.load(model))
+
+
 def token_counts(documents: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``n_words`` and ``n_tokens`` of every document; none for null and empty texts.
 
     ``model``: path of a sentencepiece model file, readable on every executor.
-    A task remembers up to ``REMEMBERED_WORDS`` words."""
+    A Python worker remembers about ``REMEMBERED_WORDS`` words."""
     kind = documents.schema[id_column].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces.load(model)
-        known, tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        counts = word_counts(model)
         for batch in batches:
-            for part in chunks(batch.column(1)):
+            for part in chunks(batch.column(1), RUN_BYTES):
                 words = split_words(part)
-                codes, distinct = pd.factorize(words.hashes)
-                new = np.flatnonzero(~np.isin(distinct, known))
-                if len(new):
-                    place = np.zeros(len(distinct), np.int64)
-                    place[codes[::-1]] = np.arange(len(codes))[::-1]
-                    data = part.data.tobytes()
-                    texts = [WORD_START + data[a:b].decode() for a, b in zip(words.starts[place[new]], words.ends[place[new]])]
-                    order = sorted(range(len(texts)), key=texts.__getitem__)
-                    found = np.zeros(len(texts), np.int64)
-                    found[order] = piece_counts([texts[i] for i in order], pieces)
-                    known, tokens = np.concatenate([known, distinct[new]]), np.concatenate([tokens, found])
-                    by = np.argsort(known)
-                    known, tokens = known[by], tokens[by]
-                per_word = tokens[np.searchsorted(known, distinct)][codes] if len(codes) else tokens[:0]
-                total = np.concatenate([[0], np.cumsum(per_word)])[words.first]
+                total = np.concatenate([[0], np.cumsum(counts.of(part, words), dtype=np.int64)])[words.first]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part.rows], pa.array(np.diff(words.first)), pa.array(np.diff(total))], [id_column, "n_words", "n_tokens"])
-                if len(known) > REMEMBERED_WORDS:
-                    known, tokens = known[:0], tokens[:0]
 
     return documents.select(id_column, F.col(text_column).cast("string")).mapInArrow(count, f"`{id_column}` {kind}, n_words long, n_tokens long")

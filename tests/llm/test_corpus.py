@@ -13,7 +13,7 @@ import corpus_pipeline
 from donorloom.llm import contamination, jobs, line_dedup, near_duplicates, ngram_ratio, packing, resharding, token_counts, word_ids
 from donorloom.llm.counters import hashed_counts
 from donorloom.llm.staging import Stage
-from donorloom.llm.words import chunks
+from donorloom.llm.words import chunks, split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id long, n int"
@@ -320,6 +320,17 @@ def test_piece_counts_equal_all_cuts():
     assert token_counts.piece_counts(words, pieces) == [-best(w)[1] for w in words]
 
 
+def test_known_words_are_cut_once_and_the_frequent_ones_stay(monkeypatch):
+    cut = []
+    counted = token_counts.piece_counts
+    monkeypatch.setattr(token_counts, "piece_counts", lambda words, pieces: cut.append(words) or counted(words, pieces))
+    counts = token_counts.WordCounts(token_counts.Pieces.ranked(["▁", "a", "b", "ab"]), most_words=2)
+    for text, expected in [("ab b ab", [2, 2, 2]), ("b é b", [2, 3, 2]), ("b", [2]), ("ab", [2])]:
+        part = next(chunks(pa.array([text])))
+        assert counts.of(part, split_words(part)).tolist() == expected
+    assert [sorted(words) for words in cut] == [["▁ab", "▁b"], ["▁é"], ["▁ab"]]
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, line_dedup.repeated_lines,
     lambda d: packing.pack(packing.token_pieces(d, word_ids.tokenizer_file()), 0),
