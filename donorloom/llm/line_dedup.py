@@ -14,7 +14,7 @@ all earlier lines that do.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -146,9 +146,14 @@ def may_match(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & (overlap * (100 + percent) >= percent * (nx + ny))
 
 
-def _line_base() -> Column:
+def _line_base(id_column: str = "id") -> Column:
     """A hash of the document, with room for the numbers of its lines."""
-    return F.shiftright(F.xxhash64("id"), 1)
+    return F.shiftright(F.xxhash64(id_column), 1)
+
+
+def _line_hash(line: Column) -> Column:
+    """The mark of a line of document ``id``."""
+    return _line_base() + line.cast("long") * F.lit(LINE_STEP)
 
 
 def shared_prefixes(lines: DataFrame, places: DataFrame, stage: Stage) -> DataFrame:
@@ -177,7 +182,7 @@ def shared_prefixes(lines: DataFrame, places: DataFrame, stage: Stage) -> DataFr
 def full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The place, as ``id``, and ``shingles`` of the ``wanted`` lines (``id``, ``line``), and of a few others.  Texts are not shuffled."""
     kind = documents.schema["id"].dataType.simpleString()
-    marks = Marks(wanted.select((_line_base() + F.col("line") * F.lit(LINE_STEP)).alias("hash")))
+    marks = Marks(wanted.select(_line_hash(F.col("line"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,15 +253,51 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     return found
 
 
+def marked_lines(marks: Marks, doubtful: Marks | None = None) -> Callable[[Column, Column], Column]:
+    """A function of a document's line base and number of lines: the lines that may be
+    in ``marks``, or null if the document may be in ``doubtful``."""
+
+    def found(base: pa.Array, lines: pa.Array) -> pa.Array:
+        base, n = base.to_numpy(zero_copy_only=False), lines.to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(n)])
+        number = np.arange(ends[-1]) - np.repeat(ends[:-1], n)
+        hit = marks.of(np.repeat(base, n) + number * LINE_STEP)
+        at = np.concatenate([[0], np.cumsum(hit)])[ends]
+        open_rows = pa.array(doubtful.of(base)) if doubtful else None
+        return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(number[hit], pa.int32()), mask=open_rows)
+
+    # as the result is filtered and used, it would be worked out twice if it could be moved
+    return F.arrow_udf(found, "array<int>").asNondeterministic()
+
+
 def without_lines(documents: DataFrame, repeated: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   removed_column: str | None = None) -> DataFrame:
     """``documents`` with the lines that ``repeated`` names taken out of their
     texts; all rows and columns stay, in order.  ``removed_column``: a further
-    column for the numbers of these lines."""
-    lines = F.split(text_column, "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_repeated", i)), "\n")
-    text = F.when(F.col("_repeated").isNull(), F.col(text_column)).otherwise(kept)
-    found = repeated.select(F.col(id_column).alias("_id"), F.col("repeated").alias("_repeated"))
-    return (documents.join(found, documents[id_column] == found["_id"], "left")
-            .select(*[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in documents.columns],
-                    *[F.coalesce("_repeated", F.array().cast("array<int>")).alias(c) for c in [removed_column] if c]))
+    column for the numbers of these lines.
+
+    Texts stay where they are: tasks know the lines from marks, which may name a few
+    others too.  Only documents for which marks and ``repeated`` differ are joined.
+    ``repeated`` is read several times, best from a stored copy."""
+    named = repeated.select(F.col(id_column).alias("id"), F.col("repeated").alias("_repeated"))
+    marks = Marks(named.select(F.explode(F.transform("_repeated", _line_hash))), probes=3)
+    text = F.col(text_column).cast("string")
+    lines = F.coalesce(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
+    base = _line_base(id_column)
+
+    told = documents.select(F.col(id_column).alias("id"), marked_lines(marks)(base, lines).alias("_told")).filter("size(_told) > 0")
+    differ = told.join(named, "id", "full").filter(~F.col("_told").eqNullSafe(F.col("_repeated"))).select(_line_base())
+    stage = Stage(documents.sparkSession)
+    doubtful = Marks(stage.write(differ.toDF("hash"), "doubtful"), probes=3)
+    stage.clear()
+
+    rows = documents.withColumn("_repeated", marked_lines(marks, doubtful)(base, lines))
+    joined = rows.filter("_repeated is null").drop("_repeated").join(named.withColumnRenamed("id", "_id"), F.col(id_column) == F.col("_id"), "left")
+    kept = F.array_join(F.filter(F.split(text_column, "\n"), lambda _, i: ~F.array_contains("_repeated", i)), "\n")
+    text = F.when(F.size("_repeated") > 0, kept).otherwise(F.col(text_column))
+
+    def cut(part: DataFrame) -> DataFrame:
+        return part.select(*[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in documents.columns],
+                           *[F.coalesce("_repeated", F.array().cast("array<int>")).alias(c) for c in [removed_column] if c])
+
+    return cut(rows.filter("_repeated is not null")).unionAll(cut(joined))

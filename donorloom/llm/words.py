@@ -125,7 +125,7 @@ def shingles(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.n
     counts = np.diff(first)
     total = np.zeros(len(h), np.uint64)
     for j in range(width):
-        total[:len(h) - j] += h[j:] * _MULTIPLIER ** np.uint64(j + 1)
+        total[:max(0, len(h) - j)] += h[j:] * _MULTIPLIER ** np.uint64(j + 1)
     whole = np.where(counts >= width, counts - width + 1, 0)
     keep = np.arange(len(h)) - np.repeat(first[:-1], counts) < np.repeat(whole, counts)
     short = np.flatnonzero((counts > 0) & (counts < width))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from donorloom.llm import contamination, jobs, line_dedup, near_duplicates, ngram_ratio, packing, resharding, token_counts, word_ids
+from donorloom.llm import contamination, jobs, line_dedup, marks, near_duplicates, ngram_ratio, packing, resharding, token_counts, word_ids
 from donorloom.llm.counters import hashed_counts
 from donorloom.llm.staging import Stage
 from donorloom.llm.words import chunks, split_words
@@ -348,6 +348,32 @@ def test_wanted_lines_take_one_python_worker_per_task(spark):
     assert {(r["id"], *r["prefix"][0]) for r in shared.filter("id < 3").collect()} == {(i, 0, 7) for i in range(3)}
 
 
+@pytest.mark.parametrize("bits", [1 << 15, 1 << 20])  # with the fewer bits, marks name many other lines too
+def test_lines_are_taken_out_where_the_texts_are(spark, monkeypatch, bits):
+    monkeypatch.setattr(marks, "LEAST_BITS", bits)
+    monkeypatch.setattr(marks, "MOST_BITS", bits)
+    lines = [f"line {i}" for i in range(3000)]  # made up for this test
+    rows = [(i, "\n".join(lines[i:])) for i in range(20)] + [(20, None), (21, ""), (None, "line 0\n"), (1, "x\ny\nz")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    repeated = {1: [0, 2], 2: [2500], 3: list(range(2997))}
+    cut = line_dedup.without_lines(documents, spark.createDataFrame(list(repeated.items()), "doc_id long, repeated array<int>"), removed_column="removed")
+    expected = [(i, t and "\n".join(x for n, x in enumerate(t.split("\n")) if n not in repeated.get(i, [])), repeated.get(i, [])) for i, t in rows]
+    assert sorted(map(repr, map(tuple, cut.collect()))) == sorted(map(repr, expected))
+
+
+def test_lines_with_high_numbers_are_marked(spark):
+    documents = spark.createDataFrame([(1, "\n" * 3000 + "a b")], "id long, text string")  # made up for this test
+    sets = line_dedup.full_sets(documents, documents.selectExpr("id", "3000 AS line"), 5)
+    assert [(r.id.id, r.id.line, len(r.shingles)) for r in sets.collect()] == [(1, 3000, 1)]
+
+
+def test_most_texts_stay_where_they_are(spark):
+    documents = spark.createDataFrame([(i, f"a{i}\nb") for i in range(9)], "doc_id long, text string")
+    repeated = spark.createDataFrame([(i, [1]) for i in range(1, 9)], "doc_id long, repeated array<int>")
+    plan = line_dedup.without_lines(documents, repeated)._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Join" not in plan.children().head().toString()
+
+
 def test_counts_of_many_tasks_and_slices_add_up(spark):
     numbers = spark.range(0, 3000, numPartitions=7)
     counts = hashed_counts(numbers.selectExpr("id % 1500 n"), lambda batch: iter([batch["n"].to_numpy()]), 2000)
